@@ -216,3 +216,50 @@ def board_refresh(messages: DataFrame, refresh_seconds: float = REFRESH_SECONDS,
                     F.coalesce(F.transform("_top", lambda e: F.struct(e["tag"].alias("tag"),
                                                                       e["count"].alias("count"))),
                                empty).alias("top_tags")))
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests.
+USABLE_TAG_COUNTS_SQL = """
+SELECT seq, arrived_at, value->>'$.tag' AS tag, CAST(value->>'$.count' AS BIGINT) AS count
+FROM tag_count_messages
+WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
+  AND json_type(value, '$.tag') = 'VARCHAR' AND json_type(value, '$.count') IN ('BIGINT', 'UBIGINT')
+"""
+
+TAG_COUNT_DECODE_SQL = f"""
+WITH u AS ({USABLE_TAG_COUNTS_SQL})
+SELECT m.seq, m.arrived_at, u.seq IS NOT NULL AS usable, u.tag, u.count
+FROM tag_count_messages m LEFT JOIN u ON m.seq = u.seq
+"""
+
+BOARD_STATE_SQL = f"""
+WITH u AS ({USABLE_TAG_COUNTS_SQL})
+SELECT tag, arg_max(count, seq) AS count, min(seq) AS first_seen, max(seq) AS last_seq
+FROM u GROUP BY tag
+"""
+
+BOARD_TOTALS_SQL = f"""
+WITH b AS ({BOARD_STATE_SQL})
+SELECT count(*) AS total_tags, CAST(coalesce(sum(count), 0) AS BIGINT) AS total_occurrences FROM b
+"""
+
+BOARD_TOP_TAGS_SQL = f"""
+WITH b AS ({BOARD_STATE_SQL})
+SELECT CAST(row_number() OVER (ORDER BY count DESC, first_seen) AS INTEGER) AS rank, tag, count
+FROM b ORDER BY count DESC, first_seen LIMIT 10
+"""
+
+BOARD_DRIFT_SQL = f"""
+WITH u AS ({USABLE_TAG_COUNTS_SQL})
+SELECT tag, arg_max(count, seq) AS board_count, CAST(sum(count) AS BIGINT) AS published_total,
+       count(*) AS publications, CAST(sum(count) - arg_max(count, seq) AS BIGINT) AS drift
+FROM u GROUP BY tag
+"""
+
+TAG_PUBLICATION_STATS_SQL = f"""
+WITH u AS ({USABLE_TAG_COUNTS_SQL})
+SELECT tag, count(*) AS publications, max(count) AS max_count, min(arrived_at) AS first_arrived_at,
+       max(arrived_at) AS last_arrived_at,
+       count(DISTINCT CAST(timezone('UTC', arrived_at) AS DATE)) AS active_days
+FROM u GROUP BY tag
+"""

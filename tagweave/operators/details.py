@@ -35,3 +35,24 @@ def detail_fetch_outcomes(details: DataFrame) -> DataFrame:
         F.count(F.when(~F.col("status").isin(200, 404), True)).alias("other"),
         F.max(F.struct("fetched_at", "status"))["status"].alias("last_status"),
         F.max("fetched_at").alias("last_fetched_at"))
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests.
+DETAIL_FETCH_OUTCOMES_SQL = """
+WITH f AS (SELECT id, fetched_at, max(status) AS status FROM article_details GROUP BY id, fetched_at)
+SELECT id, count(*) AS attempts,
+       count(*) FILTER (WHERE status = 200) AS ok,
+       count(*) FILTER (WHERE status = 404) AS not_found,
+       count(*) FILTER (WHERE status NOT IN (200, 404)) AS other,
+       arg_max(status, (fetched_at, status)) AS last_status,
+       max(fetched_at) AS last_fetched_at
+FROM f GROUP BY id
+"""
+
+ARTICLE_DETAIL_ENRICHMENT_SQL = """
+WITH ok AS (
+  SELECT id, arg_max(body, fetched_at) AS body FROM article_details
+  WHERE status = 200 AND body IS NOT NULL GROUP BY id)
+SELECT s.id, ok.body IS NOT NULL AS found, coalesce(ok.body, '{}') AS detail
+FROM stored_articles s LEFT JOIN ok ON s.id = ok.id
+"""

@@ -143,3 +143,54 @@ def delivery_order(pages: DataFrame, deliveries: DataFrame) -> DataFrame:
     return (deliveries.join(run_start, "run_id")
             .withColumn("apply_order", F.struct("_run_start", "run_id", "delivery_no"))
             .drop("_run_start"))
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests.
+PAGE_TABLE_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id, page ORDER BY fetched_at DESC) AS rn FROM feed_pages),
+resolved AS (SELECT * FROM ranked WHERE rn = 1)
+SELECT run_id, page,
+       coalesce(status = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'ARRAY'
+                AND json_array_length(body) > 0, false) AS usable,
+       CASE WHEN status = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'ARRAY'
+            THEN json_array_length(body) ELSE 0 END AS n
+FROM resolved
+"""
+
+PAGE_CUTOFF_SQL = f"""
+WITH t AS ({PAGE_TABLE_SQL}),
+pos AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY page) AS p FROM t),
+flag AS (SELECT run_id, least(CASE WHEN NOT usable THEN page END, CASE WHEN page <> p THEN p END) AS bad FROM pos)
+SELECT run_id, CAST(count(*) AS INTEGER) AS pages_landed, CAST(min(bad) AS INTEGER) AS first_bad_page,
+       CAST(coalesce(min(bad) - 1, count(*)) AS INTEGER) AS pages_used
+FROM flag GROUP BY run_id
+"""
+
+PAGE_PLAN_SQL = f"""
+WITH t AS ({PAGE_TABLE_SQL}),
+pos AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY page) AS p FROM t),
+cut AS (SELECT *, min(CASE WHEN (NOT usable) OR page <> p THEN p END) OVER (PARTITION BY run_id) AS fb FROM pos),
+used AS (SELECT * FROM cut WHERE fb IS NULL OR p < fb)
+SELECT run_id, page, n,
+       coalesce(sum(n) OVER (PARTITION BY run_id ORDER BY page ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+         AS off
+FROM used
+"""
+
+INGEST_PROGRESS_SQL = f"""
+WITH pl AS ({PAGE_PLAN_SQL})
+SELECT run_id, page, CAST(least(off + n, 5000) AS BIGINT) AS delivered
+FROM pl WHERE n > 0 AND off < 5000
+"""
+
+INGEST_CAP_SQL = f"""
+WITH pl AS ({PAGE_PLAN_SQL}),
+r AS (SELECT run_id, sum(n) AS available, max(CASE WHEN n > 0 AND off < 5000 THEN page END) AS last_page
+      FROM pl GROUP BY run_id),
+runs AS (SELECT DISTINCT run_id FROM feed_pages)
+SELECT runs.run_id, CAST(coalesce(available, 0) AS BIGINT) AS available,
+       CAST(least(coalesce(available, 0), 5000) AS BIGINT) AS delivered,
+       coalesce(available, 0) > 5000 AS cap_hit, CAST(last_page AS INTEGER) AS last_page
+FROM runs LEFT JOIN r ON runs.run_id = r.run_id
+"""

@@ -130,3 +130,54 @@ def _utc_literal(value):
     text = value if isinstance(value, str) else value.strftime("%Y-%m-%dT%H:%M:%S.%f")
     wall = F.lit(text).cast("timestamp_ntz")
     return F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall).cast("timestamp")
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests.  The stored
+# tag rules: split at ',\s*', one tag for another string, array elements, or
+# the JSON text of any other value; empty tags dropped.
+STORED_TAGS_SQL = r"""
+WITH d AS (
+  SELECT id, CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS doc
+  FROM stored_articles),
+t AS (SELECT id, json_extract(doc, '$.tags') AS tj, json_type(doc, '$.tags') AS tt FROM d)
+SELECT id,
+  CASE
+    WHEN tj IS NULL OR tt = 'NULL' THEN CAST([] AS VARCHAR[])
+    WHEN tt = 'VARCHAR' THEN
+      CASE WHEN contains(tj->>'$', ',') THEN list_filter(regexp_split_to_array(tj->>'$', ',\s*'), lambda x: x <> '')
+           WHEN tj->>'$' <> '' THEN [tj->>'$']
+           ELSE CAST([] AS VARCHAR[]) END
+    WHEN tt = 'ARRAY' THEN list_filter(json_extract_string(tj, '$[*]'), lambda x: x <> '')
+    ELSE [CAST(tj AS VARCHAR)]
+  END AS tags
+FROM t
+"""
+
+TAG_POPULARITY_SQL = f"""
+WITH s AS ({STORED_TAGS_SQL})
+SELECT tag, count(*) AS count FROM (SELECT unnest(tags) AS tag FROM s) GROUP BY tag
+"""
+
+TAG_RANKING_SQL = f"""
+WITH c AS ({TAG_POPULARITY_SQL})
+SELECT tag, count, CAST(row_number() OVER (ORDER BY count DESC, tag) AS INTEGER) AS rank FROM c
+"""
+
+TOP_100_TAGS_SQL = f"SELECT rank, tag, count FROM ({TAG_RANKING_SQL}) WHERE rank <= 100"
+
+TOP_20_TAGS_SQL = f"SELECT rank, tag, count FROM ({TAG_RANKING_SQL}) WHERE rank <= 20"
+
+DISTINCT_TAG_COUNT_SQL = f"""
+WITH s AS ({STORED_TAGS_SQL})
+SELECT count(*) AS articles, count(*) FILTER (WHERE len(tags) > 0) AS tagged_articles,
+       (SELECT count(*) FROM ({TAG_POPULARITY_SQL})) AS total_tags,
+       CAST(coalesce(sum(len(tags)), 0) AS BIGINT) AS mentions
+FROM s
+"""
+
+TAGS_PER_ARTICLE_SQL = f"""
+WITH s AS ({STORED_TAGS_SQL}),
+a AS (SELECT len(tags) AS n, 1 AS a, 0 AS d FROM s UNION ALL SELECT len(list_distinct(tags)), 0, 1 FROM s)
+SELECT CAST(n AS INTEGER) AS n, CAST(sum(a) AS BIGINT) AS articles, CAST(sum(d) AS BIGINT) AS distinct_n_articles
+FROM a GROUP BY n
+"""

@@ -116,3 +116,19 @@ def snapshot_store_replace(snapshots: DataFrame, store: DataFrame, as_of=None) -
     old_pop = popularity_rows(snapshots).join(new.select("analysis_type"), "analysis_type", "left_anti")
     cols = ["analysis_date", "analysis_type", "total_tags", "tag_counts"]
     return others.select(*cols).unionByName(old_pop.select(*cols)).unionByName(new)
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests.
+LATEST_SNAPSHOT_SQL = """
+WITH p AS (SELECT * FROM tag_snapshots WHERE analysis_type = 'tag_popularity'),
+     best AS (SELECT max(analysis_date) AS d FROM p),
+     best2 AS (SELECT max(total_tags) AS t FROM p, best WHERE analysis_date = best.d)
+SELECT analysis_date, analysis_type, total_tags, tag_counts
+FROM p, best, best2 WHERE p.analysis_date = best.d AND p.total_tags = best2.t
+"""
+
+SNAPSHOT_TAG_COUNTS_SQL = """
+SELECT analysis_date, CAST(i AS INTEGER) AS position, tag_counts[i].tag AS tag, tag_counts[i].count AS count
+FROM (SELECT analysis_date, tag_counts, unnest(range(1, len(tag_counts) + 1)) AS i
+      FROM tag_snapshots WHERE analysis_type = 'tag_popularity')
+"""
