@@ -123,4 +123,6 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
 def tag_pagerank(store: DataFrame) -> DataFrame:
     """Tags scored by weighted PageRank over co-occurrence, with a rank."""
     scores = weighted_pagerank(tag_cooccurrence(store, 1))
-    return R.global_rank(scores, [F.col("score").desc(), F.col("tag").asc()]).select("tag", "score", "rank")
+    # Scores equal up to float noise (symmetric tags) rank by tag.
+    settled = scores.withColumn("_key", F.round("score", 12))
+    return R.global_rank(settled, [F.col("_key").desc(), F.col("tag").asc()]).select("tag", "score", "rank")
