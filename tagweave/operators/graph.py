@@ -81,43 +81,55 @@ def tag_cooccurrence_clusters(store: DataFrame, min_articles: int = 3) -> DataFr
             .select(F.col("node").alias("tag"), F.col("component").alias("cluster"), "size"))
 
 
-def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11,
+def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13,
                       max_iterations: int = 500, check_every: int = 5) -> DataFrame:
     """PageRank of an undirected weighted graph given as (tag_a, tag_b, articles).
 
     score(a) = (1 - d)/N + d * sum_b score(b) * w(a, b) / W(b).  Every node has
-    an edge, so no mass is lost and scores sum to 1.  Iteration stops when the
-    largest change of a round is below ``tolerance``.
+    an edge, so no mass is lost and scores sum to 1.
+
+    The fixed point of ``x = G x + c`` with ``G = d W D^-1`` is found by
+    Chebyshev semi-iteration (Golub and Varga, 1961).  On an undirected graph
+    ``G`` is similar to a symmetric matrix, so its spectrum is real and lies
+    in ``[-d, d]``; the Chebyshev recurrence then contracts the error by about
+    ``d / (1 + sqrt(1 - d^2))`` (0.56 for d = 0.85) per step instead of ``d``,
+    with one sparse product per step and no inner products.  The walk's
+    stationary vector (proportional to weighted degree) is the start point.
+    Iteration stops when the largest change of a step is below ``tolerance``.
     """
     arcs = (edges.select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"), F.col("articles").alias("w"))
             .unionByName(edges.select(F.col("tag_b").alias("src"), F.col("tag_a").alias("dst"),
                                       F.col("articles").alias("w"))))
-    out_weight = Window.partitionBy("src")
-    arcs_p = _checkpoint(arcs.select("src", "dst", (F.col("w") / F.sum("w").over(out_weight)).alias("p")))
-    weights = arcs.groupBy(F.col("src").alias("tag")).agg(F.sum("w").alias("_w"))
-    # Without teleport the walk's stationary scores are proportional to the
-    # weighted degree; starting there leaves only the teleport correction.
+    weights = arcs.groupBy("src").agg(F.sum("w").alias("_w"))
+    arcs_p = _checkpoint(arcs.join(weights, "src").select("src", "dst", (F.col("w") / F.col("_w")).alias("p")))
     total = weights.select(F.sum("_w")).scalar()
-    scores = _checkpoint(weights.select("tag", (F.col("_w") / total).alias("score")))
-    n = scores.count()
+    state = _checkpoint(weights.select(F.col("src").alias("tag"), (F.col("_w") / total).alias("x"))
+                        .withColumn("xp", F.col("x")))
+    n = state.count()
     if n == 0:
-        return scores
+        return state.select("tag", F.col("x").alias("score"))
     base = (1.0 - damping) / n
+    rho2 = damping * damping
+    omega = 1.0
     for i in range(1, max_iterations + 1):
-        spread = (arcs_p.join(scores.withColumnRenamed("tag", "src"), "src")
-                  .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("_in")))
-        new = (scores.join(spread.withColumnRenamed("dst", "tag"), "tag", "left")
-               .select("tag", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"),
-                       F.col("score").alias("_old")))
+        if i == 2:
+            omega = 2.0 / (2.0 - rho2)
+        elif i > 2:
+            omega = 1.0 / (1.0 - rho2 * omega / 4.0)
+        spread = (arcs_p.join(state.withColumnRenamed("tag", "src"), "src")
+                  .groupBy(F.col("dst").alias("tag")).agg(F.sum(F.col("x") * F.col("p")).alias("_gx")))
+        step = F.lit(base) + F.lit(damping) * F.coalesce(F.col("_gx"), F.lit(0.0))
+        new = (state.join(spread, "tag", "left")
+               .select("tag", (F.lit(omega) * (step - F.col("xp")) + F.col("xp")).alias("x"),
+                       F.col("x").alias("xp")))
+        # Each step reads the previous scores twice, so an uncut plan would
+        # double in size every step; the lineage is cut at every step.
+        state = _checkpoint(new)
         if i % check_every == 0:
-            new = _checkpoint(new)
-            delta = new.select(F.max(F.abs(F.col("score") - F.col("_old")))).first()[0]
-            scores = new.drop("_old")
+            delta = state.select(F.max(F.abs(F.col("x") - F.col("xp")))).first()[0]
             if delta is not None and delta < tolerance:
                 break
-        else:
-            scores = new.drop("_old")
-    return scores
+    return state.select("tag", F.col("x").alias("score"))
 
 
 def tag_pagerank(store: DataFrame) -> DataFrame:
