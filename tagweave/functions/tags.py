@@ -104,3 +104,14 @@ def message_tags(doc: Column, distinct: bool = False) -> Column:
 def message_valid(doc: Column) -> Column:
     valid, _ = message_parts(doc)
     return valid
+
+
+def explode_present(values: Column) -> Column:
+    """Generator of one row per element of a computed array; pair with a NOT NULL filter.
+
+    ``explode`` makes Spark infer a ``size(array) > 0`` filter and push it
+    below the projection that computes the array, so the whole tag
+    extraction would run twice per row.  ``explode_outer`` infers nothing;
+    its single NULL row for an empty array is removed by the caller's filter.
+    """
+    return F.explode_outer(values)

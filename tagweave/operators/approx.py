@@ -35,7 +35,8 @@ def approx_distinct_tags(messages: DataFrame, rsd: float = RELATIVE_SD) -> DataF
 def approx_distinct_articles_per_tag(messages: DataFrame, rsd: float = RELATIVE_SD) -> DataFrame:
     """Per tag: exact mentions and estimated distinct article ids."""
     ided = M.with_article_id(messages).where(F.col("id").isNotNull())
-    mentions = ided.select("id", F.explode(TG.message_tags(F.col("doc"))).alias("tag"))
+    mentions = (ided.select("id", TG.explode_present(TG.message_tags(F.col("doc"))).alias("tag"))
+                .where(F.col("tag").isNotNull()))
     return mentions.groupBy("tag").agg(
         F.count(F.lit(1)).alias("mentions"),
         F.approx_count_distinct("id", rsd).cast("long").alias("approx_articles"))

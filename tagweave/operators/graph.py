@@ -36,7 +36,8 @@ def tag_cooccurrence(store: DataFrame, min_articles: int = 1) -> DataFrame:
         F.sequence(F.lit(1), n - 1),
         lambda i: F.transform(F.slice("tags", i + 1, n),
                               lambda b: F.struct(F.element_at("tags", i).alias("tag_a"), b.alias("tag_b")))))
-    exploded = sets.select(F.explode(pairs).alias("p")).select("p.tag_a", "p.tag_b")
+    exploded = (sets.select(TG.explode_present(pairs).alias("p")).where(F.col("p").isNotNull())
+                .select("p.tag_a", "p.tag_b"))
     return (exploded.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("articles"))
             .where(F.col("articles") >= min_articles))
 

@@ -48,7 +48,8 @@ def tag_mentions(messages: DataFrame, distinct: bool = False, keep: tuple[str, .
     Redelivered messages count again; invalid messages give no rows.
     """
     tagged = with_message_tags(messages, distinct)
-    return tagged.select("seq", "arrived_at", *keep, F.explode("tags").alias("tag"))
+    return (tagged.select("seq", "arrived_at", *keep, TG.explode_present("tags").alias("tag"))
+            .where(F.col("tag").isNotNull()))
 
 
 def with_article_id(messages: DataFrame) -> DataFrame:

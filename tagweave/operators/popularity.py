@@ -34,7 +34,7 @@ def stored_article_fields(store: DataFrame) -> DataFrame:
 
 def tag_popularity(store: DataFrame) -> DataFrame:
     """``tag``, ``count``: mentions of each distinct tag over the store."""
-    mentions = stored_tags(store).select(F.explode("tags").alias("tag"))
+    mentions = stored_tags(store).select(TG.explode_present("tags").alias("tag")).where(F.col("tag").isNotNull())
     return mentions.groupBy("tag").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -83,7 +83,7 @@ def tags_per_article(store: DataFrame) -> DataFrame:
 
 def tag_variants(store: DataFrame) -> DataFrame:
     """Raw spellings that the stream's normalisation folds into one tag."""
-    raw = stored_tags(store).select(F.explode("tags").alias("raw"))
+    raw = stored_tags(store).select(TG.explode_present("tags").alias("raw")).where(F.col("raw").isNotNull())
     spelled = (raw.withColumn("normal", TG.normalise(F.col("raw")))
                .where(F.col("normal") != "")
                .groupBy("normal", "raw").agg(F.count(F.lit(1)).alias("n")))
@@ -104,7 +104,8 @@ def published_day_tag_trend(store: DataFrame) -> DataFrame:
     """Mentions and distinct documents per publication day and tag."""
     dated = published_instant(store).where(F.col("published_ts").isNotNull())
     mentions = dated.select("id", TU.utc_date(F.col("published_ts")).alias("day"),
-                            F.explode(TG.stored_tags(F.col("payload"))).alias("tag"))
+                            TG.explode_present(TG.stored_tags(F.col("payload"))).alias("tag"))
+    mentions = mentions.where(F.col("tag").isNotNull())
     per_doc = mentions.groupBy("day", "tag", "id").agg(F.count(F.lit(1)).alias("n"))
     return per_doc.groupBy("day", "tag").agg(F.sum("n").cast("long").alias("count"),
                                              F.count(F.lit(1)).alias("articles"))
@@ -121,8 +122,8 @@ def tag_popularity_window(store: DataFrame, start=None, end=None) -> DataFrame:
         dated = dated.where(F.col("published_ts") >= _utc_literal(start))
     if end is not None:
         dated = dated.where(F.col("published_ts") < _utc_literal(end))
-    counts = (dated.select(F.explode(TG.stored_tags(F.col("payload"))).alias("tag"))
-              .groupBy("tag").agg(F.count(F.lit(1)).alias("count")))
+    counts = (dated.select(TG.explode_present(TG.stored_tags(F.col("payload"))).alias("tag"))
+              .where(F.col("tag").isNotNull()).groupBy("tag").agg(F.count(F.lit(1)).alias("count")))
     return R.global_rank(counts, R.count_desc_tag_asc()).select("tag", "count", "rank")
 
 

@@ -50,8 +50,8 @@ def batch_summary(messages: DataFrame, interval: float = BATCH_SECONDS) -> DataF
         F.count(F.lit(1)).alias("articles"),
         F.count(F.when(~F.col("valid"), True)).alias("rejects"),
         F.sum(F.size("tags")).cast("long").alias("mentions"))
-    unique = (tagged.select("batch_start", F.explode("tags").alias("tag"))
-              .groupBy("batch_start", "tag").agg(F.count(F.lit(1)).alias("_n"))
+    unique = (tagged.select("batch_start", TG.explode_present("tags").alias("tag"))
+              .where(F.col("tag").isNotNull()).groupBy("batch_start", "tag").agg(F.count(F.lit(1)).alias("_n"))
               .groupBy("batch_start").agg(F.count(F.lit(1)).alias("unique_tags")))
     return (per_batch.join(unique, "batch_start", "left")
             .select("batch_start", "articles", "rejects",
@@ -130,8 +130,8 @@ def deduplicated_daily_tags(messages: DataFrame) -> DataFrame:
                           TG.message_tags(F.col("doc"), distinct=True).alias("tags"))
               .groupBy("day", "id")
               .agg(F.min_by("tags", "seq").alias("tags")))
-    return (firsts.select("day", "id", F.explode("tags").alias("tag"))
-            .groupBy("day", "tag").agg(F.count(F.lit(1)).alias("articles")))
+    return (firsts.select("day", "id", TG.explode_present("tags").alias("tag"))
+            .where(F.col("tag").isNotNull()).groupBy("day", "tag").agg(F.count(F.lit(1)).alias("articles")))
 
 
 def tag_burst_detection(messages: DataFrame, factor: float = 3.0, min_count: int = 20,
@@ -195,8 +195,8 @@ def windowed_trending_tags(messages: DataFrame, window_hours: float = 1.0,
     """Tag counts per event-time window with late messages dropped, ranked."""
     kept = with_event_watermark(messages, delay_hours).where(~F.col("late"))
     counts = (kept.select(TU.floor_to(F.col("event_time"), window_hours * 3600).alias("window_start"),
-                          F.explode("tags").alias("tag"))
-              .groupBy("window_start", "tag").agg(F.count(F.lit(1)).alias("count")))
+                          TG.explode_present("tags").alias("tag"))
+              .where(F.col("tag").isNotNull()).groupBy("window_start", "tag").agg(F.count(F.lit(1)).alias("count")))
     w = Window.partitionBy("window_start").orderBy(*R.count_desc_tag_asc())
     return counts.select("window_start", "tag", "count", F.row_number().over(w).cast("int").alias("rank"))
 

@@ -27,6 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagweave.functions import tags as TG
 from tagweave.operators import messages as M
 from tagweave.operators import ranking as R
 from tagweave.operators import trending as TR
@@ -70,8 +71,8 @@ def start_trending_tags(spark: SparkSession, source: str, out_dir: str, checkpoi
     tagged = M.with_message_tags(stream).withWatermark("arrived_at", lateness)
     window = F.window("arrived_at", f"{int(interval)} seconds")
 
-    counts = (tagged.select("arrived_at", F.explode("tags").alias("tag"))
-              .groupBy(window.alias("w"), "tag").agg(F.count(F.lit(1)).alias("count"))
+    counts = (tagged.select("arrived_at", TG.explode_present("tags").alias("tag"))
+              .where(F.col("tag").isNotNull()).groupBy(window.alias("w"), "tag").agg(F.count(F.lit(1)).alias("count"))
               .select(F.col("w.start").alias("batch_start"), "tag", "count"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
