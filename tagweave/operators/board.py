@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tagweave.functions import jsonfields as J
 from tagweave.functions import timeutil as TU
 from tagweave.operators import ranking as R
+from tagweave.session import checkpoint_root
 
 TOP_K = 10
 REFRESH_SECONDS = 2.0
@@ -23,6 +24,11 @@ REFRESH_SECONDS = 2.0
 ENTRY = "struct<tag:string,count:bigint>"
 
 
+def _checkpoint(df: DataFrame) -> DataFrame:
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def decode_tag_counts(messages: DataFrame) -> DataFrame:
     """``seq``, ``arrived_at``, ``usable``, ``tag``, ``count`` per message.
 
@@ -139,8 +145,10 @@ def board_refresh(messages: DataFrame, refresh_seconds: float = REFRESH_SECONDS,
     t_of = lambda ts: us(ts) - F.pmod(us(ts), F.lit(refresh_us)) + F.lit(refresh_us)
     block_of = lambda t: ((t - F.pmod(t, F.lit(block_us))) / F.lit(block_us)).cast("long")
 
-    refresh_times = (messages.select(t_of(F.col("arrived_at")).alias("t")).distinct()
-                     .withColumn("_block", block_of(F.col("t"))))
+    # Both inputs below feed several branches; they are checkpointed once so
+    # the topic is read and decoded a single time.
+    refresh_times = _checkpoint(messages.select(t_of(F.col("arrived_at")).alias("t")).distinct()
+                                .withColumn("_block", block_of(F.col("t"))))
 
     # 1. state per tag at each refresh time where it received messages.
     usable = usable_tag_counts(messages).withColumn("t", t_of(F.col("arrived_at")))
@@ -151,12 +159,13 @@ def board_refresh(messages: DataFrame, refresh_seconds: float = REFRESH_SECONDS,
              .withColumn("first_seen", F.min("_first").over(upto))
              .select("tag", "t", F.col("_best.count").alias("count"), "first_seen"))
     step = Window.partitionBy("tag").orderBy("t")
-    changes = (state.withColumn("_prev_count", F.lag("count").over(step))
-               .withColumn("_prev_first", F.lag("first_seen").over(step))
-               .where(F.col("_prev_count").isNull() | (F.col("_prev_count") != F.col("count"))
-                      | (F.col("_prev_first") != F.col("first_seen"))))
-    segments = (changes.withColumn("t_to", F.lead("t").over(step))
-                .select("tag", "count", "first_seen", F.col("t").alias("t_from"), "t_to"))
+    changes = _checkpoint(
+        state.withColumn("_prev_count", F.lag("count").over(step))
+        .withColumn("_prev_first", F.lag("first_seen").over(step))
+        .where(F.col("_prev_count").isNull() | (F.col("_prev_count") != F.col("count"))
+               | (F.col("_prev_first") != F.col("first_seen")))
+        .withColumn("t_to", F.lead("t").over(step)))
+    segments = changes.select("tag", "count", "first_seen", F.col("t").alias("t_from"), "t_to")
 
     # 2. totals.
     deltas = changes.groupBy("t").agg(

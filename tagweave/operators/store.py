@@ -24,9 +24,6 @@ from pyspark.sql import functions as F
 from tagweave.functions import jsonfields as J
 from tagweave.operators import messages as M
 
-FIELD = "struct<key:string,value:variant>"
-
-
 def _fields(doc) -> F.Column:
     """``array<struct<key, value:variant>>`` of the top-level fields of an object."""
     return F.try_variant_get(doc, "$", "map<string,variant>")
@@ -54,19 +51,54 @@ def field_rows(docs: DataFrame, order_col: str) -> DataFrame:
             .select("id", "ord", "key", J.json_text(F.col("value")).alias("value_json")))
 
 
-def assemble(field_values: DataFrame) -> DataFrame:
-    """Latest value per (id, key), then one JSON document per id.
+def latest_fields(docs: DataFrame, order_col: str) -> DataFrame:
+    """Per (id, key): the value of the latest document setting it, and that order.
 
-    Input rows: ``id``, ``ord``, ``key``, ``value_json``.  Output: ``id``,
-    ``last_ord``, ``payload``.
+    ``max_by`` aggregates partially in every map task, so an id delivered
+    very often is reduced before the shuffle.  The NULL key carries the
+    greatest order of any document of the id.
     """
-    latest = field_values.groupBy("id", "key").agg(
+    return field_rows(docs, order_col).groupBy("id", "key").agg(
         F.max_by("value_json", "ord").alias("value_json"), F.max("ord").alias("ord"))
-    entries = F.filter(F.collect_list(F.struct("key", F.parse_json("value_json").alias("value"))),
-                       lambda e: e["key"].isNotNull())
-    return (latest.groupBy("id").agg(F.max("ord").alias("last_ord"),
-                                     F.map_from_entries(entries).alias("_fields"))
-            .select("id", "last_ord", F.to_json("_fields").alias("payload")))
+
+
+def _overlay(stored_text, updates):
+    """Stored document text with ``updates`` (array of key/value_json) laid over it."""
+    stored = F.coalesce(_fields(J.strict_object(stored_text)), F.create_map().cast("map<string,variant>"))
+    keys = F.transform(updates, lambda e: e["key"])
+    kept = F.map_filter(stored, lambda k, v: ~F.array_contains(keys, k))
+    fresh = F.map_from_entries(F.transform(updates, lambda e: F.struct(e["key"], F.parse_json(e["value_json"]))))
+    return F.to_json(F.map_concat(kept, fresh))
+
+
+def merge_latest(store: DataFrame, latest: DataFrame, applies) -> DataFrame:
+    """Lay the latest delivered fields over the stored documents.
+
+    ``store`` has ``id``, ``base_ord`` (order of the stored state, NULL when
+    everything applies) and ``payload``; ``latest`` comes from
+    :func:`latest_fields`.  ``applies(ord, base_ord)`` says whether a field
+    written at ``ord`` is newer than the stored document.  One aggregation by
+    id brings both sides together, with at most one row per field per id.
+    Returns ``id``, ``payload``, ``applied`` (greatest applied order, NULL if
+    none) and ``base_ord``.
+    """
+    ord_type = latest.schema["ord"].dataType.simpleString()
+    stored = store.select(
+        "id", F.struct(F.col("base_ord").cast(ord_type).alias("o"), F.col("payload").alias("p")).alias("_stored"),
+        F.lit(None).cast(f"struct<key:string,value_json:string,o:{ord_type}>").alias("_entry"))
+    entries = latest.select(
+        "id", F.lit(None).cast(f"struct<o:{ord_type},p:string>").alias("_stored"),
+        F.struct("key", "value_json", F.col("ord").alias("o")).alias("_entry"))
+    per_id = stored.unionByName(entries).groupBy("id").agg(
+        F.max("_stored").alias("_stored"), F.collect_list("_entry").alias("_entries"))
+    base_ord = F.col("_stored.o")
+    fresh = F.filter("_entries", lambda e: applies(e["o"], base_ord))
+    updates = F.filter(fresh, lambda e: e["key"].isNotNull())
+    touched = F.size(fresh) > 0
+    payload = F.when(touched, _overlay(F.col("_stored.p"), updates)).otherwise(F.col("_stored.p"))
+    return per_id.select("id", payload.alias("payload"),
+                         F.when(touched, F.array_max(F.transform(fresh, lambda e: e["o"]))).alias("applied"),
+                         base_ord.alias("base_ord"))
 
 
 def applicable_deliveries(store: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -80,19 +112,17 @@ def applicable_deliveries(store: DataFrame, deliveries: DataFrame) -> DataFrame:
 def merge_store(store: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Apply deliveries (``id``, ``seq``, ``doc``) to the store; see module doc.
 
-    Returns ``id``, ``last_seq``, ``payload`` for every id in the store or in
-    an applicable delivery.
+    A delivery applies when its seq is above the stored ``last_seq`` of its
+    id.  Deliveries apply in seq order, so a field's final value is that of
+    its greatest-seq delivery, provided that delivery applies.  The per-field
+    latest values are therefore computed first (hot ids collapse map-side)
+    and compared with ``last_seq`` in the per-id step, with no separate join.
+    Returns ``id``, ``last_seq``, ``payload``.
     """
-    applied = applicable_deliveries(store, deliveries)
-    touched = applied.select("id").distinct()
-    flagged = store.join(touched.withColumn("_touched", F.lit(True)), "id", "left")
-    untouched = (flagged.where(F.col("_touched").isNull())
-                 .select("id", "last_seq", "payload"))
-    old = (flagged.where(F.col("_touched"))
-           .select("id", "last_seq", J.strict_object(F.col("payload")).alias("doc")))
-    rows = field_rows(old, "last_seq").unionByName(field_rows(applied, "seq"))
-    merged = assemble(rows).select("id", F.col("last_ord").alias("last_seq"), "payload")
-    return untouched.unionByName(merged)
+    latest = latest_fields(deliveries, "seq")
+    base = store.select("id", F.col("last_seq").alias("base_ord"), "payload")
+    merged = merge_latest(base, latest, lambda o, b: b.isNull() | (o > b))
+    return merged.select("id", F.coalesce("applied", "base_ord").alias("last_seq"), "payload")
 
 
 def article_store_merge(store: DataFrame, messages: DataFrame) -> DataFrame:
@@ -153,18 +183,9 @@ def feed_store_upsert(store: DataFrame, ordered_deliveries: DataFrame) -> DataFr
     Every delivery applies (the feed has no per-id sequence to compare), in
     ``apply_order``.  Returns ``id``, ``payload``, ``changed``.
     """
-    with_doc = (ordered_deliveries.where(F.col("id").isNotNull())
-                .select("id", "apply_order", J.strict_object(F.col("value")).alias("doc")))
-    touched = with_doc.select("id").distinct()
-    flagged = store.join(touched.withColumn("_touched", F.lit(True)), "id", "left")
-    untouched = flagged.where(F.col("_touched").isNull()).select("id", "payload", F.lit(False).alias("changed"))
-    # The stored document sorts before every delivery.
-    base_order = F.struct(F.timestamp_micros(F.lit(-(2 ** 62))).alias("_run_start"),
-                          F.lit(-(2 ** 63)).cast("long").alias("run_id"),
-                          F.lit(0).cast("int").alias("delivery_no"))
-    old = (flagged.where(F.col("_touched"))
-           .select("id", base_order.alias("apply_order"), J.strict_object(F.col("payload")).alias("doc")))
-    rows = field_rows(old, "apply_order").unionByName(field_rows(with_doc, "apply_order"))
-    merged = assemble(rows).select("id", "payload", F.lit(True).alias("changed"))
-    return untouched.unionByName(merged)
-
+    docs = (ordered_deliveries.where(F.col("id").isNotNull())
+            .select("id", "apply_order", J.strict_object(F.col("value")).alias("doc")))
+    latest = latest_fields(docs, "apply_order")
+    base = store.select("id", F.lit(None).alias("base_ord"), "payload")
+    merged = merge_latest(base, latest, lambda o, b: F.lit(True))
+    return merged.select("id", "payload", F.col("applied").isNotNull().alias("changed"))

@@ -40,23 +40,24 @@ def batch_top_tags(messages: DataFrame, interval: float = BATCH_SECONDS, k: int
 def batch_summary(messages: DataFrame, interval: float = BATCH_SECONDS) -> DataFrame:
     """Per batch: messages, rejects, distinct tags and mentions.
 
-    Message-level figures are one aggregate; the distinct-tag figure comes
-    from the (batch, tag) counts, which are already one row per pair.  Both
-    sides are aggregated before they are joined on the batch key.
+    One scan: each message is exploded with positions (``posexplode_outer``,
+    so untagged messages keep one row), aggregated per (batch, tag) while
+    counting each message at its first position, then per batch.  Both
+    aggregations reduce map-side before their shuffles.
     """
-    tagged = M.with_message_tags(messages).withColumn(
-        "batch_start", TU.floor_to(F.col("arrived_at"), interval))
-    per_batch = tagged.groupBy("batch_start").agg(
-        F.count(F.lit(1)).alias("articles"),
-        F.count(F.when(~F.col("valid"), True)).alias("rejects"),
-        F.sum(F.size("tags")).cast("long").alias("mentions"))
-    unique = (tagged.select("batch_start", TG.explode_present("tags").alias("tag"))
-              .where(F.col("tag").isNotNull()).groupBy("batch_start", "tag").agg(F.count(F.lit(1)).alias("_n"))
-              .groupBy("batch_start").agg(F.count(F.lit(1)).alias("unique_tags")))
-    return (per_batch.join(unique, "batch_start", "left")
-            .select("batch_start", "articles", "rejects",
-                    F.coalesce("unique_tags", F.lit(0)).cast("long").alias("unique_tags"),
-                    "mentions"))
+    tagged = M.with_message_tags(messages).select(
+        TU.floor_to(F.col("arrived_at"), interval).alias("batch_start"), "valid",
+        F.posexplode_outer("tags").alias("pos", "tag"))
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    per_tag = tagged.groupBy("batch_start", "tag").agg(
+        F.count(F.when(first, True)).alias("_messages"),
+        F.count(F.when(first & ~F.col("valid"), True)).alias("_rejects"),
+        F.count("tag").alias("_mentions"))
+    return per_tag.groupBy("batch_start").agg(
+        F.sum("_messages").cast("long").alias("articles"),
+        F.sum("_rejects").cast("long").alias("rejects"),
+        F.count("tag").alias("unique_tags"),
+        F.sum("_mentions").cast("long").alias("mentions"))
 
 
 def daily_top_tags(messages: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -254,3 +254,29 @@ def test_pagerank_matches_power_iteration(spark, sf001):
     for a, b in zip(ranked, ranked[1:]):
         sa, sb = score[index[a]], score[index[b]]
         assert sa > sb or abs(sa - sb) < 1e-9
+
+
+def test_feed_store_upsert_matches_replay(spark, base):
+    pages = tables.feed_pages(spark, base)
+    store = tables.stored_articles(spark, base)
+    rows = pages.collect()
+    run_start = {}
+    for r in rows:
+        run_start[r.run_id] = min(run_start.get(r.run_id, r.fetched_at), r.fetched_at)
+    deliveries = sorted(_feed_replay(rows), key=lambda d: (run_start[d[0]], d[0], d[3]))
+    docs = {r.id: [r.payload, False] for r in store.collect()}
+    for _, _, _, _, rid, item in deliveries:
+        if rid is None:
+            continue
+        cur = docs.get(rid)
+        if cur is None:
+            base_doc = {}
+        elif cur[1]:
+            base_doc = cur[0]
+        else:
+            base_doc = _strict_object(cur[0]) or {}
+        docs[rid] = [_apply(base_doc, item), True]
+    expected = {k: (v[0] if v[1] else json.loads(v[0]), v[1]) for k, v in docs.items()}
+    ordered = I.delivery_order(pages, I.ingest_feed_run(pages))
+    got = {r.id: (json.loads(r.payload), r.changed) for r in ST.feed_store_upsert(store, ordered).collect()}
+    assert got == expected
