@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tagweave.functions import jsonfields as J
 from tagweave.functions import timeutil as TU
 from tagweave.operators import ranking as R
-from tagweave.session import checkpoint_root
+from tagweave.session import checkpointed
 
 TOP_K = 10
 REFRESH_SECONDS = 2.0
@@ -24,10 +24,6 @@ REFRESH_SECONDS = 2.0
 ENTRY = "struct<tag:string,count:bigint>"
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
 
 def decode_tag_counts(messages: DataFrame) -> DataFrame:
     """``seq``, ``arrived_at``, ``usable``, ``tag``, ``count`` per message.
@@ -147,7 +143,7 @@ def board_refresh(messages: DataFrame, refresh_seconds: float = REFRESH_SECONDS,
 
     # Both inputs below feed several branches; they are checkpointed once so
     # the topic is read and decoded a single time.
-    refresh_times = _checkpoint(messages.select(t_of(F.col("arrived_at")).alias("t")).distinct()
+    refresh_times = checkpointed(messages.select(t_of(F.col("arrived_at")).alias("t")).distinct()
                                 .withColumn("_block", block_of(F.col("t"))))
 
     # 1. state per tag at each refresh time where it received messages.
@@ -159,7 +155,7 @@ def board_refresh(messages: DataFrame, refresh_seconds: float = REFRESH_SECONDS,
              .withColumn("first_seen", F.min("_first").over(upto))
              .select("tag", "t", F.col("_best.count").alias("count"), "first_seen"))
     step = Window.partitionBy("tag").orderBy("t")
-    changes = _checkpoint(
+    changes = checkpointed(
         state.withColumn("_prev_count", F.lag("count").over(step))
         .withColumn("_prev_first", F.lag("first_seen").over(step))
         .where(F.col("_prev_count").isNull() | (F.col("_prev_count") != F.col("count"))

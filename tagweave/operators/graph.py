@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tagweave.functions import tags as TG
 from tagweave.operators import popularity as P
 from tagweave.operators import ranking as R
-from tagweave.session import checkpoint_root
+from tagweave.session import checkpointed
 
 
 def document_tag_sets(store: DataFrame) -> DataFrame:
@@ -42,10 +42,6 @@ def tag_cooccurrence(store: DataFrame, min_articles: int = 1) -> DataFrame:
             .where(F.col("articles") >= min_articles))
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
 
 def connected_components(edges: DataFrame, src: str = "tag_a", dst: str = "tag_b",
                          max_iterations: int = 100) -> DataFrame:
@@ -57,8 +53,8 @@ def connected_components(edges: DataFrame, src: str = "tag_a", dst: str = "tag_b
     """
     both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
             .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))))
-    both = _checkpoint(both)
-    labels = _checkpoint(both.select(F.col("a").alias("node")).distinct()
+    both = checkpointed(both)
+    labels = checkpointed(both.select(F.col("a").alias("node")).distinct()
                          .withColumn("component", F.col("node")))
     for _ in range(max_iterations):
         offered = (both.join(labels.withColumnRenamed("node", "b"), "b")
@@ -66,7 +62,7 @@ def connected_components(edges: DataFrame, src: str = "tag_a", dst: str = "tag_b
         updated = (labels.join(offered.withColumnRenamed("a", "node"), "node", "left")
                    .select("node", F.least("component", F.coalesce("_offer", "component")).alias("component"),
                            (F.coalesce(F.col("_offer") < F.col("component"), F.lit(False))).alias("_moved")))
-        updated = _checkpoint(updated)
+        updated = checkpointed(updated)
         if updated.where("_moved").isEmpty():
             return updated.drop("_moved")
         labels = updated.drop("_moved")
@@ -102,9 +98,9 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
             .unionByName(edges.select(F.col("tag_b").alias("src"), F.col("tag_a").alias("dst"),
                                       F.col("articles").alias("w"))))
     weights = arcs.groupBy("src").agg(F.sum("w").alias("_w"))
-    arcs_p = _checkpoint(arcs.join(weights, "src").select("src", "dst", (F.col("w") / F.col("_w")).alias("p")))
+    arcs_p = checkpointed(arcs.join(weights, "src").select("src", "dst", (F.col("w") / F.col("_w")).alias("p")))
     total = weights.select(F.sum("_w")).scalar()
-    state = _checkpoint(weights.select(F.col("src").alias("tag"), (F.col("_w") / total).alias("x"))
+    state = checkpointed(weights.select(F.col("src").alias("tag"), (F.col("_w") / total).alias("x"))
                         .withColumn("xp", F.col("x")))
     n = state.count()
     if n == 0:
@@ -125,7 +121,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
                        F.col("x").alias("xp")))
         # Each step reads the previous scores twice, so an uncut plan would
         # double in size every step; the lineage is cut at every step.
-        state = _checkpoint(new)
+        state = checkpointed(new)
         if i % check_every == 0:
             delta = state.select(F.max(F.abs(F.col("x") - F.col("xp")))).first()[0]
             if delta is not None and delta < tolerance:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagweave.session import checkpoint_root
+from tagweave.session import checkpointed
 
 
 def count_desc_tag_asc(count: str = "count", tag: str = "tag") -> list[Column]:
@@ -45,12 +45,10 @@ def global_rank(df: DataFrame, order: list[Column], rank: str = "rank") -> DataF
 
     ``order`` must be total (no ties) for the ranks to be deterministic.
     """
-    checkpoint_root(df.sparkSession)
     columns = df.columns
-    staged = (df.orderBy(*order)
-              .select("*", F.spark_partition_id().alias("_part"),
-                      F.monotonically_increasing_id().alias("_mono"))
-              .checkpoint(eager=True))
+    staged = checkpointed(df.orderBy(*order)
+                          .select("*", F.spark_partition_id().alias("_part"),
+                                  F.monotonically_increasing_id().alias("_mono")))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
                .select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")))

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from tagweave.functions import jsonfields as J
 from tagweave.operators import messages as M
+from tagweave.session import checkpointed
+
 
 def _fields(doc) -> F.Column:
     """``array<struct<key, value:variant>>`` of the top-level fields of an object."""
@@ -157,18 +159,25 @@ def redelivery_stats(messages: DataFrame) -> DataFrame:
 def article_change_log(store: DataFrame, messages: DataFrame) -> DataFrame:
     """Fields each applicable delivery actually changed, with old and new JSON.
 
-    Field values are compared as canonical JSON text (``to_json`` of the
-    parsed value, which orders object keys), so formatting differences are
-    not changes.
+    Delivery fields are parsed once into a checkpointed table; applicability
+    (seq above the stored ``last_seq``) is a join with the store's narrow
+    (id, last_seq) columns, and only the stored documents of touched ids are
+    parsed.  Field values are compared as canonical JSON text (``to_json`` of
+    the parsed value, which orders object keys), so formatting differences
+    are not changes.
     """
     deliveries, _ = parse_deliveries(messages)
-    applied = applicable_deliveries(store, deliveries)
-    touched = applied.select("id").distinct()
+    known = store.select("id", F.col("last_seq").alias("_stored_seq"))
+    fields = checkpointed(
+        field_rows(deliveries, "seq").where(F.col("key").isNotNull())
+        .join(known, "id", "left")
+        .where(F.col("_stored_seq").isNull() | (F.col("ord") > F.col("_stored_seq")))
+        .drop("_stored_seq"))
+    touched = fields.select("id").distinct()
     old = (store.join(touched, "id", "left_semi")
            .select("id", "last_seq", J.strict_object(F.col("payload")).alias("doc")))
-    rows = (field_rows(old, "last_seq").withColumn("_new", F.lit(False))
-            .unionByName(field_rows(applied, "seq").withColumn("_new", F.lit(True)))
-            .where(F.col("key").isNotNull()))
+    rows = (field_rows(old, "last_seq").where(F.col("key").isNotNull()).withColumn("_new", F.lit(False))
+            .unionByName(fields.withColumn("_new", F.lit(True))))
     w = Window.partitionBy("id", "key").orderBy("ord")
     changes = (rows.withColumn("old_json", F.lag("value_json").over(w))
                .where(F.col("_new") & (F.col("old_json").isNull()

@@ -18,11 +18,13 @@ from tagweave.functions import tags as TG
 from tagweave.functions import timeutil as TU
 from tagweave.operators import messages as M
 from tagweave.operators import ranking as R
+from tagweave.session import checkpointed
 
 BATCH_SECONDS = 5.0
 TOP_K = 10
 
 
+
 def batch_tag_counts(messages: DataFrame, interval: float = BATCH_SECONDS) -> DataFrame:
     """``batch_start``, ``tag``, ``count``: mentions per batch interval and tag."""
     mentions = M.tag_mentions(messages)
@@ -176,9 +178,12 @@ def with_event_watermark(messages: DataFrame, delay_hours: float = 6.0,
     block), so no task holds the whole topic.
     """
     tagged = M.with_message_tags(messages)
-    dated = (tagged.withColumn("event_time", publication_time(F.col("doc")))
-             .where(F.col("event_time").isNotNull())
-             .withColumn("_block", F.floor(F.col("seq") / F.lit(block_size))))
+    # The dated rows feed both the block maxima and the per-row watermark, so
+    # they are parsed once and checkpointed.
+    dated = checkpointed(tagged.withColumn("event_time", publication_time(F.col("doc")))
+                        .where(F.col("event_time").isNotNull())
+                        .select("seq", "arrived_at", "value", "tags", "event_time",
+                                F.floor(F.col("seq") / F.lit(block_size)).alias("_block")))
     block_max = dated.groupBy("_block").agg(F.max("event_time").alias("_bmax"))
     earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     block_prefix = block_max.select("_block", F.max("_bmax").over(earlier).alias("_before"))

@@ -61,3 +61,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") and not path.startswith("file://") else path
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds several branches of a plan, or
+    where an iterative job would otherwise grow its plan without bound.  The
+    data goes to the shared checkpoint folder, so it survives lost executors.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
