@@ -21,6 +21,7 @@ from tagweave.operators import messages as M
 from tagweave.operators import popularity as P
 from tagweave.operators import snapshots as S
 from tagweave.operators import store as ST
+from tagweave.operators import suggest as SG
 from tagweave.operators import trending as TR
 from tagweave.sources import csvfiles
 from tagweave.sources import tables as tb
@@ -121,6 +122,16 @@ def tag_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.tag_pagerank(tb.stored_articles(spark, base_dir))
 
 
+def tag_suggestion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top 3 suggested tags for each untagged stored article."""
+    return SG.tag_suggestion(tb.stored_articles(spark, base_dir))
+
+
+def tag_suggestion_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out hit rate of the tag suggester and of the popular-tags baseline."""
+    return SG.held_out_evaluation(tb.stored_articles(spark, base_dir))
+
+
 def tag_counts_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the ranking as a Tag,Count CSV file set and return its lines."""
     ranking = P.tag_ranking(tb.stored_articles(spark, base_dir))
@@ -220,6 +231,11 @@ def deduplicated_daily_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     return TR.deduplicated_daily_tags(tb.article_messages(spark, base_dir))
 
 
+def late_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages the event-time watermark drops as late, kept for inspection."""
+    return TR.late_messages(tb.article_messages(spark, base_dir))
+
+
 def approx_distinct_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     return AX.approx_distinct_tags(tb.article_messages(spark, base_dir))
 
@@ -290,6 +306,11 @@ def feed_store_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return ST.feed_store_upsert(tb.stored_articles(spark, base_dir), ordered)
 
 
+def rejected_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Resolved 200 landings whose body is not a JSON array (quarantined)."""
+    return I.rejected_pages(tb.feed_pages(spark, base_dir))
+
+
 def article_detail_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.article_detail_enrichment(tb.stored_articles(spark, base_dir), tb.article_details(spark, base_dir))
 
