@@ -23,6 +23,7 @@ from tagweave.operators import snapshots as S
 from tagweave.operators import store as ST
 from tagweave.operators import suggest as SG
 from tagweave.operators import trending as TR
+from tagweave.plans import jobs, versions
 from tagweave.sources import csvfiles
 from tagweave.sources import tables as tb
 from tagweave.session import work_dir
@@ -96,7 +97,6 @@ def popularity_snapshot(spark: SparkSession, base_dir: str, as_of=None) -> DataF
 
 def tag_popularity_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Run the popularity job into a fresh snapshot folder; return the ranked counts."""
-    from tagweave.plans import jobs
     out = work_dir(spark, "popularity")
     return jobs.run_popularity_job(spark, tb.stored_articles(spark, base_dir),
                                    os.path.join(out, "snapshots"), as_of=as_of).ranked
@@ -160,7 +160,7 @@ def snapshot_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def snapshot_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.snapshot_dashboard(tb.tag_snapshots(spark, base_dir))
+    return jobs.dashboard(spark, tb.tag_snapshots(spark, base_dir))
 
 
 def snapshot_rank_changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -168,8 +168,12 @@ def snapshot_rank_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def snapshot_store_replace(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    return S.snapshot_store_replace(tb.tag_snapshots(spark, base_dir),
-                                    tb.stored_articles(spark, base_dir), as_of)
+    """Copy the snapshot table to a fresh folder, run one snapshot replacement, return the table."""
+    target = os.path.join(work_dir(spark, "snapshots"), "table")
+    before = tb.tag_snapshots(spark, base_dir)
+    jobs.write_snapshot(before.select("analysis_date", "total_tags", "tag_counts", "analysis_type"), target)
+    jobs.replace_snapshot(spark, target, tb.stored_articles(spark, base_dir), as_of)
+    return jobs.read_snapshots(spark, target)
 
 
 # -- article topic: tags, trending, statistics ------------------------------------
@@ -259,7 +263,11 @@ def tag_trend_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- article store merge -------------------------------------------------------------
 
 def article_store_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ST.article_store_merge(tb.stored_articles(spark, base_dir), tb.article_messages(spark, base_dir))
+    """Merge the topic into a copy of the store as a new version; return that version."""
+    root = os.path.join(work_dir(spark, "store"), "articles")
+    jobs.run_store_merge_job(spark, root, tb.article_messages(spark, base_dir),
+                             initial_store=tb.stored_articles(spark, base_dir))
+    return versions.read_latest(spark, root, jobs.STORE_VERSION_SCHEMA)
 
 
 def latest_delivery_per_article(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -285,7 +293,8 @@ def page_cutoff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_feed_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    return I.ingest_feed_run(tb.feed_pages(spark, base_dir))
+    """Write the delivery log, quarantine and topic; return the log as written."""
+    return jobs.run_feed_ingest(spark, tb.feed_pages(spark, base_dir), work_dir(spark, "ingest"))
 
 
 def ingest_progress(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -297,13 +306,17 @@ def ingest_cap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def article_message_encode(spark: SparkSession, base_dir: str) -> DataFrame:
-    return I.article_message_encode(I.ingest_feed_run(tb.feed_pages(spark, base_dir)))
+    """Publish every kept delivery to a topic folder; return the messages as written."""
+    out = work_dir(spark, "ingest")
+    jobs.run_feed_ingest(spark, tb.feed_pages(spark, base_dir), out)
+    return jobs.read_article_topic(spark, out)
 
 
 def feed_store_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    pages = tb.feed_pages(spark, base_dir)
-    ordered = I.delivery_order(pages, I.ingest_feed_run(pages))
-    return ST.feed_store_upsert(tb.stored_articles(spark, base_dir), ordered)
+    """Run the whole ingest job into a fresh folder; return the new store version."""
+    run = jobs.run_ingest_job(spark, tb.feed_pages(spark, base_dir), tb.stored_articles(spark, base_dir),
+                              work_dir(spark, "ingest"))
+    return spark.read.parquet(run.store_path).select("id", "payload", "changed")
 
 
 def rejected_pages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from tagweave.operators import store as ST
 from tagweave.operators import trending as TR
 from tagweave.plans import versions
 from tagweave.sources import tables as tb
-from tagweave.sources import topics
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +42,8 @@ def write_snapshot(snapshot: DataFrame, snapshot_dir: str) -> None:
 
 
 def read_snapshots(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    return spark.read.parquet(snapshot_dir).select(*[c.name for c in tb.TAG_SNAPSHOTS.fields])
+    return (spark.read.schema(tb.TAG_SNAPSHOTS).parquet(snapshot_dir)
+            .select("analysis_date", "analysis_type", "total_tags", "tag_counts"))
 
 
 def run_popularity_job(spark: SparkSession, store: DataFrame, snapshot_dir: str,
@@ -78,28 +78,53 @@ class IngestRun:
     store_path: str | None
 
 
-def run_ingest_job(spark: SparkSession, pages: DataFrame, store: DataFrame, out_dir: str,
-                   cap: int = I.DELIVERY_CAP) -> IngestRun:
-    """Turn landed pages into deliveries, publish them and upsert the store.
+DELIVERY_SCHEMA = "run_id BIGINT, page INT, pos INT, delivery_no INT, id BIGINT, value STRING"
+TOPIC_SCHEMA = "run_id BIGINT, delivery_no INT, key STRING, value STRING"
+
+
+def run_feed_ingest(spark: SparkSession, pages: DataFrame, out_dir: str, cap: int = I.DELIVERY_CAP) -> DataFrame:
+    """Turn landed pages into the delivery log, quarantine and article topic.
 
     Writes, below ``out_dir``:
 
-    * ``deliveries``     - the delivery log, partitioned by run; rerunning a
-      run replaces that run's partition;
-    * ``quarantine/pages`` and ``quarantine/deliveries`` - 200 pages whose
-      body is not a JSON array, and deliveries without an integer id;
-    * ``topic/articles`` - every delivery as an unkeyed JSON message;
-    * ``store``          - the merged store as a new committed version.
+    * ``deliveries``        - the delivery log, partitioned by run; rerunning a
+      run replaces that run's partition (dynamic partition overwrite);
+    * ``quarantine/pages``  - 200 landings whose body is not a JSON array;
+    * ``quarantine/deliveries`` - deliveries without an integer id;
+    * ``topic/articles``    - every delivery as an unkeyed JSON message.
+
+    Returns the delivery log as written.
     """
     log_dir = os.path.join(out_dir, "deliveries")
     deliveries = I.ingest_feed_run(pages, cap)
     (deliveries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(log_dir))
-    logged = spark.read.parquet(log_dir)
+    logged = spark.read.schema(DELIVERY_SCHEMA).parquet(log_dir).select(
+        "run_id", "page", "pos", "delivery_no", "id", "value")
     I.rejected_pages(pages).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", "pages"))
     logged.where(F.col("id").isNull()).write.mode("overwrite").parquet(
         os.path.join(out_dir, "quarantine", "deliveries"))
-    topics.publish(I.article_message_encode(logged), os.path.join(out_dir, "topic", "articles"))
+    topic_dir = os.path.join(out_dir, "topic", "articles")
+    (I.article_message_encode(logged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id").parquet(topic_dir))
+    return logged
+
+
+def read_article_topic(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The article messages written by :func:`run_feed_ingest`."""
+    return (spark.read.schema(TOPIC_SCHEMA).parquet(os.path.join(out_dir, "topic", "articles"))
+            .select("run_id", "delivery_no", "key", "value"))
+
+
+def run_ingest_job(spark: SparkSession, pages: DataFrame, store: DataFrame, out_dir: str,
+                   cap: int = I.DELIVERY_CAP) -> IngestRun:
+    """Whole ingest: :func:`run_feed_ingest`, then upsert the store.
+
+    The merged store (``id``, ``payload``, ``changed``) is written below
+    ``out_dir/store`` as a new committed version; the store being read is
+    never overwritten.
+    """
+    logged = run_feed_ingest(spark, pages, out_dir, cap)
     ordered = I.delivery_order(pages, logged)
     merged = ST.feed_store_upsert(store, ordered)
     store_root = os.path.join(out_dir, "store")
@@ -125,3 +150,26 @@ def run_store_merge_job(spark: SparkSession, store_root: str, messages: DataFram
     merged = ST.merge_store(base, deliveries)
     version = (versions.latest_version(spark, store_root) or 0) + 1
     return versions.write_version(merged, store_root, version)
+
+
+def replace_snapshot(spark: SparkSession, snapshot_dir: str, store: DataFrame, as_of=None) -> bool:
+    """Write a new tag_popularity snapshot into a snapshot table, if the store has articles.
+
+    Only the ``tag_popularity`` partition is replaced; other analysis types
+    stay.  With an empty store nothing is written and ``False`` is returned.
+    """
+    if store.isEmpty():
+        log.info("no stored articles; the snapshot table is unchanged")
+        return False
+    snapshot = S.popularity_snapshot(store, as_of).select("analysis_date", "total_tags", "tag_counts",
+                                                          "analysis_type")
+    write_snapshot(snapshot, snapshot_dir)
+    return True
+
+
+def dashboard(spark: SparkSession, snapshots: DataFrame, k: int = 20) -> DataFrame:
+    """The dashboard rows; logs a notice instead of failing when no snapshot exists."""
+    rows = S.snapshot_dashboard(snapshots, k)
+    if rows.isEmpty():
+        log.warning("no tag_popularity snapshot with tags exists; the dashboard is empty")
+    return rows
