@@ -75,9 +75,29 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one of the service's tables with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks before CPU-heavy work.
+
+    Parsing JSON messages costs far more than reading them.  A table stored
+    as a few large row groups would otherwise be parsed by a few tasks while
+    the other cores wait.  When the scan already has enough partitions - any
+    large table - nothing changes and no shuffle is added.  ``min_partitions``
+    defaults to the cluster's default parallelism.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, spread_out: bool = True) -> DataFrame:
+    """Read one of the service's tables with its declared schema.
+
+    With ``spread_out`` (the default) a scan with fewer partitions than the
+    cluster's cores is spread first (see :func:`spread`).
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    return spread(df) if spread_out else df
 
 
 def article_messages(spark: SparkSession, base_dir: str) -> DataFrame:
