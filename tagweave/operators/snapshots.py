@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tagweave.functions import timeutil as TU
 from tagweave.operators import popularity as P
+from tagweave.operators import ranking as R
 
 POPULARITY = "tag_popularity"
 ENTRY = "struct<tag:string,count:bigint>"
@@ -93,8 +94,12 @@ def snapshot_rank_changes(snapshots: DataFrame) -> DataFrame:
     present = last_two.select(F.count(F.lit(1))).scalar()
     counts = (pairs.groupBy("_which", F.col("e.tag").alias("tag"))
               .agg(F.sum("e.count").cast("long").alias("count")))
-    w = Window.partitionBy("_which").orderBy(F.col("count").desc(), F.col("tag").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    # Rank within each snapshot without one task per snapshot: a global rank
+    # over (snapshot, count desc, tag) minus the size of the newer snapshot.
+    newer = counts.where("_which = 1").select(F.count(F.lit(1))).scalar()
+    ranked = (R.global_rank(counts, [F.col("_which").asc(), F.col("count").desc(), F.col("tag").asc()], "_pos")
+              .withColumn("rank", F.when(F.col("_which") == 1, F.col("_pos"))
+                          .otherwise(F.col("_pos") - newer).cast("int")))
     new = ranked.where("_which = 1").select("tag", F.col("count").alias("new_count"), F.col("rank").alias("new_rank"))
     old = ranked.where("_which = 2").select("tag", F.col("count").alias("old_count"), F.col("rank").alias("old_rank"))
     both = old.join(new, "tag", "full_outer").where(present >= 2)

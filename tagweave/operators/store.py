@@ -178,14 +178,37 @@ def article_change_log(store: DataFrame, messages: DataFrame) -> DataFrame:
            .select("id", "last_seq", J.strict_object(F.col("payload")).alias("doc")))
     rows = (field_rows(old, "last_seq").where(F.col("key").isNotNull()).withColumn("_new", F.lit(False))
             .unionByName(fields.withColumn("_new", F.lit(True))))
-    w = Window.partitionBy("id", "key").orderBy("ord")
-    changes = (rows.withColumn("old_json", F.lag("value_json").over(w))
-               .where(F.col("_new") & (F.col("old_json").isNull()
-                                       | (F.col("old_json") != F.col("value_json")))))
+    with_old = previous_value(rows, ["id", "key"], "ord", "value_json", "old_json")
+    changes = with_old.where(F.col("_new") & (F.col("old_json").isNull()
+                                              | (F.col("old_json") != F.col("value_json"))))
     return changes.select("id", F.col("ord").alias("seq"), F.col("key").alias("field"),
                           "old_json", F.col("value_json").alias("new_json"))
 
 
+def previous_value(rows: DataFrame, keys: list[str], order: str, value: str, out: str,
+                   bucket_width: int = 100_000) -> DataFrame:
+    """``lag(value)`` over ``keys`` ordered by ``order``, without one task per key.
+
+    A plain window would put every row of a key into one task, and one
+    article may hold a large share of all deliveries.  Rows are split into
+    buckets of ``bucket_width`` consecutive order values: the lag inside a
+    bucket is a window over that bucket alone, and the first row of a bucket
+    takes the last value of the nearest earlier bucket of its key, found in a
+    table with one row per (key, bucket).
+    """
+    bucket = F.floor(F.col(order) / F.lit(bucket_width))
+    staged = rows.withColumn("_bucket", bucket)
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(order)
+    lasts = staged.groupBy(*keys, "_bucket").agg(F.max_by(value, order).alias("_last"))
+    before = Window.partitionBy(*keys).orderBy("_bucket")
+    carried = lasts.select(*keys, "_bucket", F.lag("_last").over(before).alias("_carry"))
+    return (staged.withColumn("_lag", F.lag(value).over(inside))
+            .withColumn("_first", F.row_number().over(inside) == 1)
+            .join(carried, [*keys, "_bucket"])
+            .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag")))
+            .drop("_bucket", "_lag", "_first", "_carry"))
+
+
 def feed_store_upsert(store: DataFrame, ordered_deliveries: DataFrame) -> DataFrame:
     """Apply feed deliveries (``id``, ``apply_order``, ``value``) to the store.
 

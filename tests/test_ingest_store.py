@@ -90,3 +90,15 @@ def test_detail_lookup(spark):
     assert got == {1: (True, '{"id":1}'), 2: (False, "{}"), 3: (False, "{}")}
     outcomes = {r.id: (r.attempts, r.ok, r.not_found) for r in D.detail_fetch_outcomes(details).collect()}
     assert outcomes == {1: (1, 1, 0), 2: (1, 0, 1)}
+
+
+def test_previous_value_across_buckets(spark):
+    rows = [("a", "k", seq, f"v{seq % 3}") for seq in range(0, 50, 3)] + [("b", "k", 7, "x")]
+    df = spark.createDataFrame(rows, "id STRING, key STRING, ord BIGINT, value_json STRING")
+    got = {(r.id, r.ord): r.old for r in ST.previous_value(df, ["id", "key"], "ord", "value_json", "old",
+                                                          bucket_width=10).collect()}
+    expected, last = {}, {}
+    for rid, _, ord_, value in sorted(rows, key=lambda r: (r[0], r[2])):
+        expected[(rid, ord_)] = last.get(rid)
+        last[rid] = value
+    assert got == expected
