@@ -107,3 +107,19 @@ def test_store_upsert_stream(spark, sf001, scratch, per_trigger):
     expected = {r.id: (r.last_seq, json.loads(r.payload)) for r in
                 ST.article_store_merge(store, tables.article_messages(spark, sf001)).collect()}
     assert got == expected
+
+
+def test_sliding_and_daily_streams_equal_replay(spark, sf001, scratch):
+    from tagweave.streaming import windows as SW
+    files = _split(tables.table_path(sf001, "article_messages"), scratch)
+    topic = os.path.join(scratch, "topic")
+    _release(files, topic, PARTS)
+    messages = tables.article_messages(spark, sf001)
+    sliding = SW.run_sliding_to_completion(spark, topic, os.path.join(scratch, "s_out"),
+                                           os.path.join(scratch, "s_ck"), max_files_per_trigger=1)
+    cols = ["window_start", "rank", "tag", "count"]
+    assert _rows(sliding, cols) == _rows(TR.sliding_trending_tags(messages), cols)
+    daily = SW.run_daily_to_completion(spark, topic, os.path.join(scratch, "d_out"),
+                                       os.path.join(scratch, "d_ck"), max_files_per_trigger=2)
+    cols = ["day", "tag", "articles"]
+    assert _rows(daily, cols) == _rows(TR.deduplicated_daily_tags(messages), cols)
