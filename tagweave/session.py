@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -37,7 +40,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder the cluster names for checkpoints.
 
     The folder comes from the running context (``setCheckpointDir``) or the
-    ``spark.checkpoint.dir`` setting.  Jobs never fall back to a machine-local
+    ``spark.checkpoint.dir`` setting; when neither is set, a folder inside the
+    session's warehouse is used.  Jobs never pick a machine-local temporary
     folder: on a cluster only a shared file system survives lost executors.
     """
     sc = spark.sparkContext
@@ -45,12 +49,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    raise RuntimeError(
-        "No checkpoint folder: set spark.checkpoint.dir to a shared folder "
-        "(or call sparkContext.setCheckpointDir) before running this job")
+    if not configured:
+        # Unset: fall back to a folder inside the session's warehouse, the
+        # storage location the session is configured to share.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = warehouse.rstrip("/") + "/_tagweave_checkpoints"
+        log.warning("spark.checkpoint.dir is not set; using %s", configured)
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
