@@ -171,6 +171,8 @@ def with_event_watermark(messages: DataFrame, delay_hours: float = 6.0,
                          block_size: int = 1_000_000) -> DataFrame:
     """Add ``event_time``, ``watermark`` and ``late`` to valid, dated messages.
 
+    Invalid messages are quarantined by the stream and take no part.
+
     The watermark of a message is the greatest event time among messages with
     a smaller ``seq``, minus the delay.  That prefix maximum is computed per
     block of ``block_size`` consecutive seq values (a window inside each
@@ -180,7 +182,7 @@ def with_event_watermark(messages: DataFrame, delay_hours: float = 6.0,
     tagged = M.with_message_tags(messages)
     # The dated rows feed both the block maxima and the per-row watermark, so
     # they are parsed once and checkpointed.
-    dated = checkpointed(tagged.withColumn("event_time", publication_time(F.col("doc")))
+    dated = checkpointed(tagged.where("valid").withColumn("event_time", publication_time(F.col("doc")))
                         .where(F.col("event_time").isNotNull())
                         .select("seq", "arrived_at", "value", "tags", "event_time",
                                 F.floor(F.col("seq") / F.lit(block_size)).alias("_block")))

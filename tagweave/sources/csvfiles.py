@@ -2,9 +2,8 @@
 
 Fields are quoted when they hold a comma, a quote, a line break or leading or
 trailing space, with quotes doubled.  Spark's CSV writer does not quote edge
-spaces, so the ``Tag`` field is quoted by an expression and the writer's own
-quoting is switched off.  Reading uses a declared schema so numeric-looking
-tags such as ``0042`` stay text.
+spaces, so lines are built by expression and written as text.  Reading uses
+a declared schema so numeric-looking tags such as ``0042`` stay text.
 """
 
 from __future__ import annotations
@@ -27,14 +26,16 @@ def csv_field(text: Column) -> Column:
 def write_tag_counts_csv(ranking: DataFrame, path: str) -> None:
     """Write (tag, count) rows in rank order as a ``Tag,Count`` CSV file set.
 
-    Rows are range-partitioned by rank, so part files follow rank order and
-    each part carries the header line.
+    Lines are built by expression and written as text, so quoting follows the
+    rules above exactly.  Rows are range-partitioned by rank, so part files
+    follow rank order, and the header line is put in front of the first line
+    of every part file, as Spark's own CSV writer does.  The sort key is
+    unique, so a retried task rewrites the same lines.
     """
-    lines = ranking.orderBy("rank").select(csv_field(F.col("tag")).alias("Tag"), F.col("count").alias("Count"))
-    (lines.write.mode("errorifexists")
-     .option("header", True).option("quote", "").option("escape", "")
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+    line = F.concat(csv_field(F.col("tag")), F.lit(","), F.col("count").cast("string"))
+    first_in_part = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    text = F.when(first_in_part, F.concat(F.lit("Tag,Count\n"), line)).otherwise(line)
+    ranking.orderBy("rank").select(text.alias("value")).write.mode("errorifexists").text(path)
 
 
 def read_tag_counts_csv(spark: SparkSession, path: str) -> DataFrame:

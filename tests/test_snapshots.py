@@ -64,3 +64,18 @@ def test_dashboard_and_rank_changes(spark):
     moves = {r.tag: (r.old_count, r.new_count, r.old_rank, r.new_rank, r.change)
              for r in S.snapshot_rank_changes(snaps).collect()}
     assert moves == {"a": (5, 9, 2, 1, 4), "b": (7, 1, 1, 3, -6), "c": (0, 2, None, 2, 2)}
+
+
+def test_csv_round_trip_keeps_awkward_tags(spark, scratch):
+    from tagweave.sources import csvfiles
+    # Made-up tags covering every quoting case of the file format.
+    tags = [" lead", "trail ", 'q"uote', "a,b", "line\nbreak", "0042", "2031", "Spark ", "plain", "tab\tin"]
+    ranking = spark.createDataFrame([(t, 100 - i, i + 1) for i, t in enumerate(tags)],
+                                    "tag STRING, count BIGINT, rank INT")
+    path = os.path.join(scratch, "csv")
+    csvfiles.write_tag_counts_csv(ranking, path)
+    back = csvfiles.read_tag_counts_csv(spark, path)
+    assert sorted((r.Tag, r.Count) for r in back.collect()) == sorted((t, 100 - i) for i, t in enumerate(tags))
+    text = "".join(open(os.path.join(path, f)).read() for f in sorted(os.listdir(path)) if f.startswith("part-"))
+    assert text.startswith("Tag,Count\n")
+    assert '" lead",100' in text and '"q""uote",98' in text and "\n0042,95\n" in text
