@@ -1,16 +1,18 @@
 """Streaming upsert of the article store from the article topic.
 
-Each micro-batch is merged field by field into the latest committed store
-version and written as the next version (``v = batch_id + 1``; ``v=0`` is the
-initial store).  The commit is the append of one row to the store's commit
-log, so readers never see a half-written store.  A micro-batch that Spark
-replays after a failure finds its version already committed and does nothing;
-a batch that failed before its commit is recomputed from the same base.
-Because applied deliveries have ``seq`` no greater than the stored
-``last_seq``, the final store does not depend on how messages were batched.
-
-Every micro-batch rewrites the whole store; bucketing the store by id and
-rewriting only touched buckets is the next step for very large stores.
+The store is kept in ``buckets`` hash buckets of the article id.  Each
+micro-batch merges its deliveries field by field (see ``operators.store``)
+into only the buckets its ids fall in, and writes those buckets as version
+``batch_id + 1``; untouched buckets are not read or rewritten.  A version is
+committed by appending one row - its number, folder and the buckets it
+rewrote - to the store's commit log; a reader takes, for every bucket, the
+newest committed version that wrote it.  Version 0 is the initial store.
+
+A micro-batch that Spark replays after a failure finds its version already
+committed and does nothing; one that failed before its commit is recomputed
+from the same committed state and overwrites its uncommitted folder.  Because
+applied deliveries have ``seq`` no greater than the stored ``last_seq``, the
+final store does not depend on how messages were batched.
 """
 
 from __future__ import annotations
@@ -18,37 +20,96 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tagweave.operators import store as ST
-from tagweave.plans import versions
 from tagweave.sources import tables as tb
 from tagweave.streaming import common
 
 STORE_SCHEMA = "id BIGINT, last_seq BIGINT, payload STRING"
+COMMIT_SCHEMA = "version BIGINT, path STRING, buckets ARRAY<INT>"
+BUCKETS = 64
+
+
+def bucket_of(id_col, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(id_col), F.lit(buckets)).cast("int")
+
+
+def _commits(spark: SparkSession, root: str) -> DataFrame:
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).parquet(os.path.join(root, "_commits"))
+    except AnalysisException:
+        return spark.createDataFrame([], COMMIT_SCHEMA)
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    return _commits(spark, root).select(F.max("version")).first()[0]
+
+
+def _bucket_paths(spark: SparkSession, root: str, buckets: list[int] | None = None) -> list[str]:
+    """Folder of the newest committed version of each bucket (optionally a subset).
+
+    The commit log has one row per version, so this small table is read on
+    the driver; its size grows with versions, not with data.
+    """
+    rows = (_commits(spark, root).select("version", "path", F.explode("buckets").alias("bucket"))
+            .groupBy("bucket").agg(F.max_by("path", "version").alias("path"))
+            .collect())
+    wanted = None if buckets is None else set(buckets)
+    return [os.path.join(r.path, f"bucket={r.bucket}") for r in rows if wanted is None or r.bucket in wanted]
+
+
+def _write_version(df: DataFrame, root: str, version: int, buckets: int) -> None:
+    spark = df.sparkSession
+    path = os.path.join(root, f"v={version}")
+    staged = df.withColumn("bucket", bucket_of(F.col("id"), buckets))
+    staged.write.mode("overwrite").partitionBy("bucket").parquet(path)
+    written = [r.bucket for r in spark.read.parquet(path).select("bucket").distinct().collect()]
+    commit = spark.createDataFrame([(version, path, sorted(written))], COMMIT_SCHEMA)
+    commit.coalesce(1).write.mode("append").parquet(os.path.join(root, "_commits"))
+
+
+def _read(spark: SparkSession, paths: list[str]) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], STORE_SCHEMA)
+    return spark.read.schema(STORE_SCHEMA).parquet(*paths)
 
 
 def start_store_upsert(spark: SparkSession, source: str, store_root: str, checkpoint: str,
                        initial_store: DataFrame, available_now: bool = False,
-                       max_files_per_trigger: int | None = None, trigger_seconds: float = 5.0):
-    if versions.latest_version(spark, store_root) is None:
-        versions.write_version(initial_store.select("id", "last_seq", "payload"), store_root, 0)
+                       max_files_per_trigger: int | None = None, trigger_seconds: float = 5.0,
+                       buckets: int = BUCKETS):
+    if latest_version(spark, store_root) is None:
+        _write_version(initial_store.select("id", "last_seq", "payload"), store_root, 0, buckets)
     stream = common.topic_stream(spark, source, tb.ARTICLE_MESSAGES, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         target = batch_id + 1
-        current = versions.latest_version(spark, store_root)
+        current = latest_version(spark, store_root)
         if current is not None and current >= target:
             return
-        base = spark.read.schema(STORE_SCHEMA).parquet(versions.version_path(store_root, current))
         deliveries, rejects = ST.parse_deliveries(batch)
         common.write_batch(rejects, os.path.join(store_root, "_quarantine"), batch_id)
-        versions.write_version(ST.merge_store(base, deliveries), store_root, target)
+        deliveries = deliveries.withColumn("_bucket", bucket_of(F.col("id"), buckets)).persist()
+        try:
+            touched = [r._bucket for r in deliveries.select("_bucket").distinct().collect()]
+            if not touched:
+                spark.createDataFrame([(target, "", [])], COMMIT_SCHEMA).coalesce(1).write.mode("append") \
+                    .parquet(os.path.join(store_root, "_commits"))
+                return
+            base = _read(spark, _bucket_paths(spark, store_root, touched))
+            merged = ST.merge_store(base, deliveries.drop("_bucket"))
+            _write_version(merged, store_root, target, buckets)
+        finally:
+            deliveries.unpersist()
 
-    writer = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge))
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=f"{trigger_seconds} seconds")
     return writer.start()
 
 
 def current_store(spark: SparkSession, store_root: str) -> DataFrame:
-    return versions.read_latest(spark, store_root, STORE_SCHEMA)
+    """The store as of the latest commit: every bucket at its newest version."""
+    return _read(spark, _bucket_paths(spark, store_root))
