@@ -117,14 +117,21 @@ def merge_store(store: DataFrame, deliveries: DataFrame) -> DataFrame:
     A delivery applies when its seq is above the stored ``last_seq`` of its
     id.  Deliveries apply in seq order, so a field's final value is that of
     its greatest-seq delivery, provided that delivery applies.  The per-field
-    latest values are therefore computed first (hot ids collapse map-side)
-    and compared with ``last_seq`` in the per-id step, with no separate join.
+    latest values are therefore computed first (hot ids collapse map-side),
+    checkpointed, and compared with ``last_seq`` in the per-id step.  Only
+    stored documents of ids with deliveries enter that step; the rest pass
+    through a left-anti join unchanged, and when the touched ids are few the
+    adaptive planner broadcasts them so the store is not shuffled at all.
     Returns ``id``, ``last_seq``, ``payload``.
     """
-    latest = latest_fields(deliveries, "seq")
-    base = store.select("id", F.col("last_seq").alias("base_ord"), "payload")
+    latest = checkpointed(latest_fields(deliveries, "seq"))
+    touched = latest.select("id").distinct()
+    base = (store.join(touched, "id", "left_semi")
+            .select("id", F.col("last_seq").alias("base_ord"), "payload"))
     merged = merge_latest(base, latest, lambda o, b: b.isNull() | (o > b))
-    return merged.select("id", F.coalesce("applied", "base_ord").alias("last_seq"), "payload")
+    untouched = store.join(touched, "id", "left_anti").select("id", "last_seq", "payload")
+    return merged.select("id", F.coalesce("applied", "base_ord").alias("last_seq"), "payload") \
+        .unionByName(untouched)
 
 
 def article_store_merge(store: DataFrame, messages: DataFrame) -> DataFrame:
