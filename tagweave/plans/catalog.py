@@ -152,18 +152,22 @@ def tag_counts_csv_import(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- snapshots -------------------------------------------------------------------
 
 def latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest stored tag_popularity snapshot (ties on date go to the larger total)."""
     return S.latest_snapshot(tb.tag_snapshots(spark, base_dir))
 
 
 def snapshot_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored tag_popularity snapshots unnested to one row per entry, in stored order."""
     return S.snapshot_tag_counts(tb.tag_snapshots(spark, base_dir))
 
 
 def snapshot_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top 20 tags of the latest snapshot with display rank, caption time and total."""
     return jobs.dashboard(spark, tb.tag_snapshots(spark, base_dir))
 
 
 def snapshot_rank_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each tag's count and rank moved between the two newest snapshots."""
     return S.snapshot_rank_changes(tb.tag_snapshots(spark, base_dir))
 
 
@@ -179,59 +183,73 @@ def snapshot_store_replace(spark: SparkSession, base_dir: str, as_of=None) -> Da
 # -- article topic: tags, trending, statistics ------------------------------------
 
 def message_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validity and normalised tags of every article message (both tag fields)."""
     return M.message_tags(tb.article_messages(spark, base_dir))
 
 
 def message_tags_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Message tags with each tag kept once per message."""
     return M.message_tags(tb.article_messages(spark, base_dir), distinct=True)
 
 
 def rejected_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Article messages the trending stream cannot use, kept whole."""
     return M.rejected_messages(tb.article_messages(spark, base_dir))
 
 
 def batch_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tag mentions per 5-second arrival interval."""
     return TR.batch_tag_counts(tb.article_messages(spark, base_dir))
 
 
 def batch_top_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top 10 tags of each 5-second arrival interval."""
     return TR.batch_top_tags(tb.article_messages(spark, base_dir))
 
 
 def batch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages, rejects, distinct tags and mentions per 5-second interval."""
     return TR.batch_summary(tb.article_messages(spark, base_dir))
 
 
 def daily_top_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top 10 tags of each UTC day of arrival."""
     return TR.daily_top_tags(tb.article_messages(spark, base_dir))
 
 
 def trending_tag_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published top tags encoded as tag-count topic messages."""
     return TR.trending_tag_messages(tb.article_messages(spark, base_dir))
 
 
 def report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Printed report lines: the store's top 100 and each interval's top 10."""
     top = P.top_tags(tb.stored_articles(spark, base_dir), 100)
     return TR.report_lines(top, TR.batch_top_tags(tb.article_messages(spark, base_dir)))
 
 
 def tag_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last arrival, first seq, active days and mentions per tag."""
     return TR.tag_first_seen(tb.article_messages(spark, base_dir))
 
 
 def tag_burst_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which a tag's mentions jump above its recent daily mean."""
     return TR.tag_burst_detection(tb.article_messages(spark, base_dir))
 
 
 def sliding_trending_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top 10 tags of each one-hour window sliding every 5 minutes."""
     return TR.sliding_trending_tags(tb.article_messages(spark, base_dir))
 
 
 def windowed_trending_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tag counts and ranks per hourly publication-time window, late messages dropped."""
     return TR.windowed_trending_tags(tb.article_messages(spark, base_dir))
 
 
 def deduplicated_daily_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct articles per UTC day and tag, one message per article and day."""
     return TR.deduplicated_daily_tags(tb.article_messages(spark, base_dir))
 
 
@@ -241,22 +259,27 @@ def late_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct tags and exact mentions per UTC day."""
     return AX.approx_distinct_tags(tb.article_messages(spark, base_dir))
 
 
 def approx_distinct_articles_per_tag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact mentions and approximate distinct articles per tag."""
     return AX.approx_distinct_articles_per_tag(tb.article_messages(spark, base_dir))
 
 
 def approx_heavy_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tags holding at least 1% of all mentions."""
     return AX.approx_heavy_tags(tb.article_messages(spark, base_dir))
 
 
 def sampled_tag_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of mentions per popular tag estimated from a 10% message sample."""
     return AX.sampled_tag_shares(tb.article_messages(spark, base_dir))
 
 
 def tag_trend_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next-day mention forecast for the 10 most-mentioned tags."""
     return FC.tag_trend_forecast(tb.article_messages(spark, base_dir))
 
 
@@ -271,24 +294,29 @@ def article_store_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_delivery_per_article(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole last delivery of every article id."""
     return ST.latest_delivery_per_article(tb.article_messages(spark, base_dir))
 
 
 def redelivery_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deliveries, exact repeats and delivery span per article id."""
     return ST.redelivery_stats(tb.article_messages(spark, base_dir))
 
 
 def article_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields each applicable delivery changed, with old and new JSON."""
     return ST.article_change_log(tb.stored_articles(spark, base_dir), tb.article_messages(spark, base_dir))
 
 
 # -- feed ingest and details ---------------------------------------------------------
 
 def paged_article_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every element of every readable landed page, without cut-off or cap."""
     return I.paged_article_scan(tb.feed_pages(spark, base_dir))
 
 
 def page_cutoff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ingest run: pages landed, first unusable page and pages used."""
     return I.page_cutoff(tb.feed_pages(spark, base_dir))
 
 
@@ -298,10 +326,12 @@ def ingest_feed_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running delivery count after each contributing page of each run."""
     return I.ingest_progress(tb.feed_pages(spark, base_dir))
 
 
 def ingest_cap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run: deliveries offered, delivered under the cap, and the last page used."""
     return I.ingest_cap(tb.feed_pages(spark, base_dir))
 
 
@@ -325,42 +355,52 @@ def rejected_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def article_detail_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest successful detail of every stored article, or an empty record."""
     return D.article_detail_enrichment(tb.stored_articles(spark, base_dir), tb.article_details(spark, base_dir))
 
 
 def detail_fetch_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Detail fetch attempts, outcomes and latest status per article."""
     return D.detail_fetch_outcomes(tb.article_details(spark, base_dir))
 
 
 # -- tag-count topic and the live board --------------------------------------------
 
 def tag_count_decode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every tag-count message decoded, with a flag for messages the board cannot use."""
     return B.decode_tag_counts(tb.tag_count_messages(spark, base_dir))
 
 
 def board_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest published count, first and last seq of every board tag."""
     return B.board_state(tb.tag_count_messages(spark, base_dir))
 
 
 def board_top_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The board's 10 highest counts, ties to the tag seen first."""
     return B.board_top_tags(B.board_state(tb.tag_count_messages(spark, base_dir)))
 
 
 def board_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of board tags and the sum of their latest counts."""
     return B.board_totals(B.board_state(tb.tag_count_messages(spark, base_dir)))
 
 
 def board_payload(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """The one-row payload the live board pushes to its viewers."""
     return B.board_payload(B.board_state(tb.tag_count_messages(spark, base_dir)), as_of)
 
 
 def board_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Board totals and top 10 at every 2-second refresh with new messages."""
     return B.board_refresh(tb.tag_count_messages(spark, base_dir))
 
 
 def board_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Difference between each tag's board count and all counts published for it."""
     return B.board_drift(tb.tag_count_messages(spark, base_dir))
 
 
 def tag_publication_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often, when and how high the trending job published each tag."""
     return B.tag_publication_stats(tb.tag_count_messages(spark, base_dir))
