@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
-def topic_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+def topic_stream(spark: SparkSession, path, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a topic folder of Parquet files as a stream with a declared schema.
 
     ``path`` may also name a single Parquet file; it is then read through a
-    one-file glob, since the file source watches folders.
+    one-file glob, since the file source watches folders.  A streaming
+    DataFrame (for example from :func:`kafka_stream`) is returned as it is.
     """
+    if isinstance(path, DataFrame):
+        return path
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -32,6 +32,7 @@ from tagweave.operators import messages as M
 from tagweave.operators import ranking as R
 from tagweave.operators import trending as TR
 from tagweave.sources import tables as tb
+from tagweave.sources import topics
 from tagweave.streaming import common
 
 LATENESS = "3 hours"
@@ -53,11 +54,14 @@ def _publish_rows(counts: DataFrame, k: int) -> DataFrame:
                          TR.tag_count_value(F.col("tag"), F.col("count")).alias("value"))
 
 
-def _write_interval_outputs(counts: DataFrame, out_dir: str, batch_id, k: int) -> None:
+def _write_interval_outputs(counts: DataFrame, out_dir: str, batch_id, k: int,
+                            kafka: tuple[str, str] | None = None) -> None:
     published = _publish_rows(counts, k)
     common.write_batch(published, os.path.join(out_dir, "published"), batch_id)
-    common.write_batch(published.select("batch_start", "rank", F.col("tag").alias("key"), "value"),
-                       os.path.join(out_dir, "topic", "tag_counts"), batch_id)
+    messages = published.select("batch_start", "rank", F.col("tag").alias("key"), "value")
+    common.write_batch(messages, os.path.join(out_dir, "topic", "tag_counts"), batch_id)
+    if kafka is not None:
+        topics.publish_to_kafka(messages.orderBy("batch_start", "rank"), *kafka)
     totals = counts.groupBy("batch_start").agg(F.count(F.lit(1)).alias("unique_tags"),
                                                F.sum("count").cast("long").alias("mentions"))
     common.write_batch(totals, os.path.join(out_dir, "batch_tags"), batch_id)
@@ -65,8 +69,9 @@ def _write_interval_outputs(counts: DataFrame, out_dir: str, batch_id, k: int) -
 
 def start_trending_tags(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                         interval: float = TR.BATCH_SECONDS, k: int = TR.TOP_K, lateness: str = LATENESS,
-                        available_now: bool = False, max_files_per_trigger: int | None = None
-                        ) -> TrendingQueries:
+                        available_now: bool = False, max_files_per_trigger: int | None = None,
+                        kafka: tuple[str, str] | None = None) -> TrendingQueries:
+    """Start the three trending queries; ``kafka`` = (servers, topic) also publishes there."""
     stream = common.topic_stream(spark, source, tb.ARTICLE_MESSAGES, max_files_per_trigger)
     tagged = M.with_message_tags(stream).withWatermark("arrived_at", lateness)
     window = F.window("arrived_at", f"{int(interval)} seconds")
@@ -78,7 +83,7 @@ def start_trending_tags(spark: SparkSession, source: str, out_dir: str, checkpoi
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            _write_interval_outputs(batch, out_dir, batch_id, k)
+            _write_interval_outputs(batch, out_dir, batch_id, k, kafka)
         finally:
             batch.unpersist()
 
