@@ -75,18 +75,25 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks before CPU-heavy work.
-
-    Parsing JSON messages costs far more than reading them.  A table stored
-    as a few large row groups would otherwise be parsed by a few tasks while
-    the other cores wait.  When the scan already has enough partitions - any
-    large table - nothing changes and no shuffle is added.  ``min_partitions``
-    defaults to the cluster's default parallelism.
+SPREAD_MAX_BYTES = 1 << 30  # scans above this size are never reshuffled
+
+
+def spread(df: DataFrame, min_partitions: int | None = None, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Spread a small scan over at least ``min_partitions`` tasks before CPU-heavy work.
+
+    Parsing JSON messages costs far more than reading them.  A small table
+    stored as one or two row groups would otherwise be parsed by one or two
+    tasks while the other cores wait; shuffling it is cheap.  A scan that
+    already has enough partitions, or whose estimated size exceeds
+    ``max_bytes``, is left alone, so large tables are never reshuffled.
+    ``min_partitions`` defaults to the cluster's default parallelism.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(size)) > max_bytes:
+        return df
     return df.repartition(target)
 
 

@@ -49,3 +49,12 @@ def test_top_k_is_bounded(spark, sf0001):
 def test_status_filter_reaches_the_scan(spark, sf0001):
     plan = _plan(catalog.article_detail_enrichment(spark, sf0001))
     assert "EqualTo(status,200)" in plan
+
+
+def test_spread_only_small_few_partition_scans(spark, sf001):
+    from tagweave.sources import tables
+    raw = tables.read_table(spark, sf001, "article_messages", spread_out=False)
+    target = spark.sparkContext.defaultParallelism
+    assert tables.spread(raw, min_partitions=target).rdd.getNumPartitions() >= min(target, 2)
+    assert tables.spread(raw, max_bytes=10).rdd.getNumPartitions() == raw.rdd.getNumPartitions()
+    assert tables.spread(raw, min_partitions=1).rdd.getNumPartitions() == raw.rdd.getNumPartitions()
