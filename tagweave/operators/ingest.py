@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagweave.functions import jsonfields as J
+from tagweave.session import checkpointed
 
 DELIVERY_CAP = 5000
 
@@ -50,7 +51,11 @@ def page_plan(pages: DataFrame, cap: int = DELIVERY_CAP) -> DataFrame:
     Only pages before the run's first unusable or missing page are used.  The
     window is partitioned by run and holds one row per landed page.
     """
-    table = page_table(pages)
+    return plan_pages(page_table(pages), cap)
+
+
+def plan_pages(table: DataFrame, cap: int = DELIVERY_CAP) -> DataFrame:
+    """:func:`page_plan` from a page table (run_id, page, usable, n)."""
     w = Window.partitionBy("run_id").orderBy("page")
     cut = (table.withColumn("_pos", F.row_number().over(w))
            .withColumn("_bad", (~F.col("usable")) | (F.col("page") != F.col("_pos")))
@@ -91,17 +96,24 @@ def paged_article_scan(pages: DataFrame) -> DataFrame:
 
 
 def ingest_feed_run(pages: DataFrame, cap: int = DELIVERY_CAP) -> DataFrame:
-    """The kept deliveries of each run in order, at most ``cap`` per run."""
-    plan = page_plan(pages, cap).where(F.col("kept") > 0)
+    """The kept deliveries of each run in order, at most ``cap`` per run.
+
+    Page bodies are parsed once: their elements are exploded into a
+    checkpointed table (one marker row for an unusable page), the per-page
+    plan is aggregated from it, and the elements are joined to the plan.
+    """
     resolved = _elements(resolve_landings(pages)).select("run_id", "page", "items")
-    joined = resolved.join(plan, ["run_id", "page"])
-    exploded = joined.select("run_id", "page", "offset", "kept", F.posexplode("items"))
-    kept = exploded.where(F.col("pos") < F.col("kept"))
+    elements = checkpointed(
+        resolved.select("run_id", "page", F.posexplode_outer("items"))
+        .select("run_id", "page", F.col("pos").cast("int").alias("pos"),
+                J.integer_field(F.col("col"), "id").alias("id"), J.json_text(F.col("col")).alias("value")))
+    table = elements.groupBy("run_id", "page").agg(F.count("pos").alias("n")).withColumn("usable", F.col("n") > 0)
+    plan = plan_pages(table, cap).where(F.col("kept") > 0)
+    kept = (elements.where(F.col("pos").isNotNull()).join(plan, ["run_id", "page"])
+            .where(F.col("pos") < F.col("kept")))
     return kept.select(
-        "run_id", "page", F.col("pos").cast("int").alias("pos"),
-        (F.col("offset") + F.col("pos") + 1).cast("int").alias("delivery_no"),
-        J.integer_field(F.col("col"), "id").alias("id"),
-        J.json_text(F.col("col")).alias("value"))
+        "run_id", "page", "pos", (F.col("offset") + F.col("pos") + 1).cast("int").alias("delivery_no"),
+        "id", "value")
 
 
 def rejected_pages(pages: DataFrame) -> DataFrame:
