@@ -137,3 +137,15 @@ SELECT analysis_date, CAST(i AS INTEGER) AS position, tag_counts[i].tag AS tag,
 FROM (SELECT analysis_date, tag_counts, unnest(range(1, len(tag_counts) + 1)) AS i
       FROM tag_snapshots WHERE analysis_type = 'tag_popularity')
 """
+
+SNAPSHOT_DASHBOARD_SQL = f"""
+WITH latest AS ({LATEST_SNAPSHOT_SQL}),
+entries AS (
+  SELECT analysis_date, total_tags, e.tag AS tag, e.count AS count
+  FROM (SELECT analysis_date, total_tags, unnest(tag_counts) AS e FROM latest)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY analysis_date, total_tags ORDER BY count DESC, tag) AS r FROM entries)
+SELECT CAST(r AS INTEGER) AS rank, tag, count,
+       strftime(timezone('UTC', analysis_date), '%Y-%m-%d %H:%M:%S') || ' UTC' AS updated, total_tags
+FROM ranked WHERE r <= 20
+"""

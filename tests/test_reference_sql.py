@@ -19,6 +19,7 @@ CASES = {
     "article_detail_enrichment": details.ARTICLE_DETAIL_ENRICHMENT_SQL,
     "latest_snapshot": snapshots.LATEST_SNAPSHOT_SQL,
     "snapshot_tag_counts": snapshots.SNAPSHOT_TAG_COUNTS_SQL,
+    "snapshot_dashboard": snapshots.SNAPSHOT_DASHBOARD_SQL,
     "page_cutoff": ingest.PAGE_CUTOFF_SQL,
     "ingest_progress": ingest.INGEST_PROGRESS_SQL,
     "ingest_cap": ingest.INGEST_CAP_SQL,
