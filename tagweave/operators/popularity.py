@@ -182,3 +182,21 @@ a AS (SELECT len(tags) AS n, 1 AS a, 0 AS d FROM s UNION ALL SELECT len(list_dis
 SELECT CAST(n AS INTEGER) AS n, CAST(sum(a) AS BIGINT) AS articles, CAST(sum(d) AS BIGINT) AS distinct_n_articles
 FROM a GROUP BY n
 """
+
+PUBLISHED_DAY_TAG_TREND_SQL = rf"""
+WITH s AS ({STORED_TAGS_SQL}),
+p AS (
+  SELECT id, CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT'
+                       AND json_type(payload, '$.published_at') = 'VARCHAR'
+                  THEN payload->>'$.published_at' END AS pub
+  FROM stored_articles),
+d AS (
+  SELECT id, CASE
+      WHEN regexp_full_match(pub, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}Z')
+        THEN CAST(try_strptime(pub, '%Y-%m-%dT%H:%M:%SZ') AS DATE)
+      WHEN regexp_full_match(pub, '\d{{4}}-\d{{2}}-\d{{2}}') THEN CAST(try_strptime(pub, '%Y-%m-%d') AS DATE)
+    END AS day
+  FROM p),
+m AS (SELECT d.day, s.id, unnest(s.tags) AS tag FROM s JOIN d ON s.id = d.id WHERE d.day IS NOT NULL)
+SELECT day, tag, count(*) AS count, count(DISTINCT id) AS articles FROM m GROUP BY day, tag
+"""

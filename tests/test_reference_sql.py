@@ -30,6 +30,7 @@ CASES = {
     "top_20_tags": popularity.TOP_20_TAGS_SQL,
     "distinct_tag_count": popularity.DISTINCT_TAG_COUNT_SQL,
     "tags_per_article": popularity.TAGS_PER_ARTICLE_SQL,
+    "published_day_tag_trend": popularity.PUBLISHED_DAY_TAG_TREND_SQL,
 }
 
 
