@@ -31,6 +31,27 @@ from tagweave.session import work_dir
 # Publication window used by the windowed popularity query when none is given.
 POPULARITY_WINDOW = ("2026-02-01", "2026-03-01")
 
+# Reference SQL (DuckDB) for tag_popularity_window over the default window.
+TAG_POPULARITY_WINDOW_SQL = rf"""
+WITH s AS ({P.STORED_TAGS_SQL}),
+p AS (
+  SELECT id, CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT'
+                       AND json_type(payload, '$.published_at') = 'VARCHAR'
+                  THEN payload->>'$.published_at' END AS pub
+  FROM stored_articles),
+t AS (
+  SELECT id, CASE
+      WHEN regexp_full_match(pub, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}Z')
+        THEN try_strptime(pub, '%Y-%m-%dT%H:%M:%SZ')
+      WHEN regexp_full_match(pub, '\d{{4}}-\d{{2}}-\d{{2}}') THEN try_strptime(pub, '%Y-%m-%d')
+    END AS ts
+  FROM p),
+m AS (SELECT unnest(s.tags) AS tag FROM s JOIN t ON s.id = t.id
+      WHERE t.ts >= TIMESTAMP '{POPULARITY_WINDOW[0]}' AND t.ts < TIMESTAMP '{POPULARITY_WINDOW[1]}')
+SELECT tag, count(*) AS count, CAST(row_number() OVER (ORDER BY count(*) DESC, tag) AS INTEGER) AS rank
+FROM m GROUP BY tag
+"""
+
 
 # -- article store and the batch popularity path ---------------------------------
 

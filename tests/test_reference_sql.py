@@ -31,6 +31,7 @@ CASES = {
     "distinct_tag_count": popularity.DISTINCT_TAG_COUNT_SQL,
     "tags_per_article": popularity.TAGS_PER_ARTICLE_SQL,
     "published_day_tag_trend": popularity.PUBLISHED_DAY_TAG_TREND_SQL,
+    "tag_popularity_window": catalog.TAG_POPULARITY_WINDOW_SQL,
 }
 
 
