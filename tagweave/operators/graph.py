@@ -4,9 +4,8 @@ Pairs are built per document from its distinct normalised tags, so the work is
 the sum over documents of (tags per document)^2 - the size of the answer -
 and never all pairs of a key group.  Pair counts use partial aggregation.
 
-Iterative algorithms (min-label propagation, power iteration) run as a loop
-of DataFrame steps; the loop bound is the number of iterations, not the data.
-Lineage is cut with ``checkpoint()`` into the cluster's checkpoint folder.
+Iterative algorithms (graph contraction, power iteration) run as a loop of
+DataFrame steps.  Lineage is cut in the cluster's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from tagweave.functions import tags as TG
 from tagweave.operators import popularity as P
 from tagweave.operators import ranking as R
-from tagweave.session import checkpointed
+from tagweave.session import checkpointed, stored
 
 
 def document_tag_sets(store: DataFrame) -> DataFrame:
@@ -42,31 +41,43 @@ def tag_cooccurrence(store: DataFrame, min_articles: int = 1) -> DataFrame:
             .where(F.col("articles") >= min_articles))
 
 
+def connected_components(edges: DataFrame, src: str = "tag_a", dst: str = "tag_b") -> DataFrame:
+    """``node`` and ``component``, the smallest node of its component, for every node with an edge.
 
-def connected_components(edges: DataFrame, src: str = "tag_a", dst: str = "tag_b",
-                         max_iterations: int = 100) -> DataFrame:
-    """``node``, ``component`` (smallest node of its component) by label propagation.
-
-    Each round every node takes the smallest label among itself and its
-    neighbours; labels only decrease, and the loop stops when a round
-    changes nothing (at most the graph diameter plus one rounds).
+    Works by contraction: each node points to its smallest neighbour or itself,
+    pointers are followed until they reach a root, and edges between roots form
+    the next, at most half as large graph.  A long chain takes a logarithmic
+    number of steps, not one per link.  The joins read stored tables, so Spark
+    can split the rows of a node with very many neighbours.
     """
-    both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-            .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))))
-    both = checkpointed(both)
-    labels = checkpointed(both.select(F.col("a").alias("node")).distinct()
-                         .withColumn("component", F.col("node")))
-    for _ in range(max_iterations):
-        offered = (both.join(labels.withColumnRenamed("node", "b"), "b")
-                   .groupBy("a").agg(F.min("component").alias("_offer")))
-        updated = (labels.join(offered.withColumnRenamed("a", "node"), "node", "left")
-                   .select("node", F.least("component", F.coalesce("_offer", "component")).alias("component"),
-                           (F.coalesce(F.col("_offer") < F.col("component"), F.lit(False))).alias("_moved")))
-        updated = checkpointed(updated)
-        if updated.where("_moved").isEmpty():
-            return updated.drop("_moved")
-        labels = updated.drop("_moved")
-    raise RuntimeError("connected components did not converge")
+    links = stored(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+                   .where(F.col("a") != F.col("b")).distinct())
+    labels = None
+    while not links.isEmpty():
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        roots = _followed(both.groupBy("a").agg(F.min("b").alias("b"))
+                          .select(F.col("a").alias("node"), F.least("a", "b").alias("component")))
+        if labels is None:
+            labels = roots
+        else:
+            onward = roots.select(F.col("node").alias("component"), F.col("component").alias("_root"))
+            labels = stored(labels.join(onward, "component", "left")
+                            .select("node", F.coalesce("_root", "component").alias("component")))
+        ends = {end: roots.select(F.col("node").alias(end), F.col("component").alias(f"_{end}")) for end in "ab"}
+        links = stored(links.join(ends["a"], "a").join(ends["b"], "b").where(F.col("_a") != F.col("_b"))
+                       .select(F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b")).distinct())
+    return labels if labels is not None else links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def _followed(pointers: DataFrame) -> DataFrame:
+    """Pointers (node, component) to smaller nodes, replaced by pointers to their last stop."""
+    while True:
+        pointers = stored(pointers)
+        onward = pointers.select(F.col("node").alias("component"), F.col("component").alias("_next"))
+        further = pointers.join(onward, "component")
+        if further.where(F.col("_next") < F.col("component")).isEmpty():
+            return pointers
+        pointers = further.select("node", F.col("_next").alias("component"))
 
 
 def tag_cooccurrence_clusters(store: DataFrame, min_articles: int = 3) -> DataFrame:

@@ -6,7 +6,7 @@ import logging
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +69,7 @@ def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") and not path.startswith("file://") else path
 
 
-def checkpointed(df):
+def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and cut its lineage.
 
     Used where one intermediate result feeds several branches of a plan, or
@@ -78,3 +78,20 @@ def checkpointed(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a table in the shared work folder and read it back.
+
+    Like :func:`checkpointed` this cuts the lineage and survives lost
+    executors.  A table read back also has a known size, so a join can choose
+    to broadcast it, and no fixed partitioning, so Spark can split a skewed key
+    of a later join.  The table is removed when the application ends.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, "table")
+    df.write.parquet(path)
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
