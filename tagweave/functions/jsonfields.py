@@ -4,10 +4,10 @@ Article and tag-count messages are open JSON objects of uneven quality.  The
 rules here decide what counts as "one strict JSON object" and read typed fields
 out of it without a Python UDF:
 
-* the text, stripped of JSON white space, must start with ``{`` and end with
-  ``}`` and parse with ``try_parse_json``.  The parser rejects single quotes,
-  truncation and repeated keys; the bracket test rejects trailing text, which
-  the parser would otherwise ignore;
+* the text must start with ``{`` and parse with ``try_parse_json``.  The parser
+  rejects single quotes, truncation and repeated keys but ignores what follows
+  the first value, so the text is parsed as the first element of an array that
+  an end mark closes: with trailing text the mark isn't the second element;
 * a field read with :func:`field` is SQL ``NULL`` when the key is absent and a
   variant null when the key holds JSON ``null``, so the two stay distinct.
 """
@@ -24,19 +24,26 @@ INTEGER_TYPE = "BIGINT"
 STRING_TYPE = "STRING"
 
 
+END_MARK = "\u2404 end of value"  # closes the array that a text is parsed in
+
+
+def _single_value(text: Column, first_character: str, kind: str) -> Column:
+    """``text`` as ``kind`` when it is exactly one JSON value that starts with the character."""
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    # A lambda binds the parsed value, so each text is parsed once.
+    value = F.transform(F.array(framed), lambda parsed: F.when(
+        F.try_variant_get(parsed, "$[1]", "string") == END_MARK, F.try_variant_get(parsed, "$[0]", kind)))[0]
+    return F.when(F.ltrim(text, F.lit(JSON_SPACE)).startswith(first_character), value)
+
+
 def strict_object(text: Column | str) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON object, else NULL."""
-    text = F.col(text) if isinstance(text, str) else text
-    stripped = F.btrim(text, F.lit(JSON_SPACE))
-    return F.when(stripped.startswith("{") & stripped.endswith("}"), F.try_parse_json(text))
+    return _single_value(F.col(text) if isinstance(text, str) else text, "{", "variant")
 
 
 def strict_array(text: Column | str) -> Column:
     """``array<variant>`` of ``text`` when it is exactly one JSON array, else NULL."""
-    text = F.col(text) if isinstance(text, str) else text
-    stripped = F.btrim(text, F.lit(JSON_SPACE))
-    return F.when(stripped.startswith("[") & stripped.endswith("]"),
-                  F.try_variant_get(F.try_parse_json(text), "$", "array<variant>"))
+    return _single_value(F.col(text) if isinstance(text, str) else text, "[", "array<variant>")
 
 
 def field(obj: Column, name: str) -> Column:

@@ -44,10 +44,11 @@ def epoch_seconds(ts: Column) -> Column:
     return F.unix_micros(ts) / F.lit(float(MICROS_PER_SECOND))
 
 
-def utc_text(ts: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Format ``ts`` as UTC wall-clock text whatever the session time zone."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.date_format(wall, pattern)
+def utc_text(ts: Column) -> Column:
+    """``ts`` as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session time zone."""
+    # Built from epoch values: local clocks skip an hour each spring and repeat one each autumn.
+    since_epoch = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (F.unix_micros(ts) / MICROS_PER_SECOND).cast("decimal(18,6)"))
+    return (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).cast("string").substr(1, 19)
 
 
 def parse_utc_instant(text: Column) -> Column:
@@ -57,6 +58,4 @@ def parse_utc_instant(text: Column) -> Column:
     """
     full = text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$")
     bare = text.rlike(r"^\d{4}-\d{2}-\d{2}$")
-    ntz = (F.when(full, F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")).cast("timestamp_ntz"))
-           .when(bare, F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("timestamp_ntz")))
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), ntz).cast("timestamp")
+    return F.when(full, text).when(bare, F.concat(text, F.lit("T00:00:00Z"))).try_cast("timestamp")

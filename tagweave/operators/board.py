@@ -114,6 +114,32 @@ def tag_publication_stats(messages: DataFrame) -> DataFrame:
         F.count_distinct(TU.utc_date(F.col("arrived_at"))).alias("active_days"))
 
 
+def trending_publication_lag(messages: DataFrame, log: DataFrame, interval_seconds: float = 5.0) -> DataFrame:
+    """Per published interval: its messages, and how long after its end the first and last arrived.
+
+    ``log`` says for each message (``seq``) which interval it counted; repeated
+    log rows are one.  Lags are whole microseconds and may be negative.
+    """
+    sent = log.where(F.col("batch_start").isNotNull()).select("seq", "batch_start").distinct()
+    end = F.unix_micros("batch_start") + int(interval_seconds * 1_000_000)
+    lag = F.unix_micros("arrived_at") - end
+    return (messages.select("seq", "arrived_at").join(sent, "seq").groupBy("batch_start")
+            .agg(F.count(F.lit(1)).alias("messages"), F.min(lag).alias("first_lag_us"), F.max(lag).alias("last_lag_us")))
+
+
+def published_board(counts: DataFrame) -> DataFrame:
+    """The board that published top tags (batch_start, rank, tag, count) leave behind.
+
+    Per tag: its last published count and interval, its publications, and its
+    1-based place in the order in which tags first reached the board.
+    """
+    per_tag = counts.groupBy("tag").agg(
+        F.max_by("count", "batch_start").alias("count"), F.max("batch_start").alias("last_batch"),
+        F.count(F.lit(1)).alias("publications"), F.min(F.struct("batch_start", "rank")).alias("_first"))
+    placed = R.global_rank(per_tag, [F.col("_first").asc()], "first_seen")
+    return placed.select("tag", "count", "last_batch", "publications", F.col("first_seen").cast("bigint").alias("first_seen"))
+
+
 def board_refresh(messages: DataFrame, refresh_seconds: float = REFRESH_SECONDS, k: int = TOP_K,
                   block_seconds: float = 3600.0) -> DataFrame:
     """The board as each refresh shows it, over the history of the topic.

@@ -10,6 +10,8 @@ DataFrame steps.  Lineage is cut in the cluster's checkpoint folder.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,13 +32,8 @@ def document_tag_sets(store: DataFrame) -> DataFrame:
 def tag_cooccurrence(store: DataFrame, min_articles: int = 1) -> DataFrame:
     """Documents holding each unordered pair of different tags (tag_a < tag_b)."""
     sets = document_tag_sets(store).where(F.size("tags") >= 2)
-    n = F.size("tags")
-    pairs = F.flatten(F.transform(
-        F.sequence(F.lit(1), n - 1),
-        lambda i: F.transform(F.slice("tags", i + 1, n),
-                              lambda b: F.struct(F.element_at("tags", i).alias("tag_a"), b.alias("tag_b")))))
-    exploded = (sets.select(TG.explode_present(pairs).alias("p")).where(F.col("p").isNotNull())
-                .select("p.tag_a", "p.tag_b"))
+    exploded = (sets.select("tags", F.posexplode("tags").alias("_at", "tag_a"))
+                .select("tag_a", F.explode(F.slice("tags", F.col("_at") + 2, F.size("tags"))).alias("tag_b")))
     return (exploded.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("articles"))
             .where(F.col("articles") >= min_articles))
 
@@ -90,7 +87,7 @@ def tag_cooccurrence_clusters(store: DataFrame, min_articles: int = 3) -> DataFr
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13,
-                      max_iterations: int = 500, check_every: int = 5) -> DataFrame:
+                      check_every: int = 5) -> DataFrame:
     """PageRank of an undirected weighted graph given as (tag_a, tag_b, articles).
 
     score(a) = (1 - d)/N + d * sum_b score(b) * w(a, b) / W(b).  Every node has
@@ -103,7 +100,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
     ``d / (1 + sqrt(1 - d^2))`` (0.56 for d = 0.85) per step instead of ``d``,
     with one sparse product per step and no inner products.  The walk's
     stationary vector (proportional to weighted degree) is the start point.
-    Iteration stops when the largest change of a step is below ``tolerance``.
+    Iteration goes on until the largest change of a step is below ``tolerance``.
     """
     arcs = (edges.select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"), F.col("articles").alias("w"))
             .unionByName(edges.select(F.col("tag_b").alias("src"), F.col("tag_a").alias("dst"),
@@ -119,7 +116,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
     base = (1.0 - damping) / n
     rho2 = damping * damping
     omega = 1.0
-    for i in range(1, max_iterations + 1):
+    for i in count(1):
         if i == 2:
             omega = 2.0 / (2.0 - rho2)
         elif i > 2:

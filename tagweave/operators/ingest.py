@@ -149,6 +149,17 @@ def article_message_encode(deliveries: DataFrame) -> DataFrame:
                              F.col("value").alias("value"))
 
 
+def arriving_messages(pages: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Deliveries as article messages that arrive when their page was fetched: seq, arrived_at, value.
+
+    ``seq`` orders deliveries by run and place in the run; a run has at most
+    ``2 ** 32`` of them.
+    """
+    fetched = resolve_landings(pages).select("run_id", "page", F.col("fetched_at").alias("arrived_at"))
+    return deliveries.join(fetched, ["run_id", "page"]).select(
+        (F.shiftleft(F.col("run_id"), 32) + F.col("delivery_no")).alias("seq"), "arrived_at", "value")
+
+
 def delivery_order(pages: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Add ``apply_order`` (run rank by first fetch, then run_id) to deliveries."""
     run_start = pages.groupBy("run_id").agg(F.min("fetched_at").alias("_run_start"))

@@ -93,6 +93,22 @@ def tag_variants(store: DataFrame) -> DataFrame:
             .where(F.size("variants") >= 2))
 
 
+def tag_engagement(store: DataFrame) -> DataFrame:
+    """Articles, known reactions and comments, and median reactions per normalised tag.
+
+    A document counts once and in full for each of its tags.  Counts that are
+    absent or not integers are unknown and left out.
+    """
+    doc = J.strict_object(F.col("payload"))
+    tags = F.array_distinct(F.filter(F.transform(TG.stored_tags(F.col("payload")), TG.normalise), lambda t: t != ""))
+    rows = store.select(J.integer_field(doc, "public_reactions_count").alias("_reactions"),
+                        J.integer_field(doc, "comments_count").alias("_comments"), TG.explode_present(tags).alias("tag"))
+    return rows.where(F.col("tag").isNotNull()).groupBy("tag").agg(
+        F.count(F.lit(1)).alias("articles"), F.coalesce(F.sum("_reactions"), F.lit(0)).cast("bigint").alias("reactions"),
+        F.coalesce(F.sum("_comments"), F.lit(0)).cast("bigint").alias("comments"),
+        F.percentile("_reactions", F.lit(0.5)).alias("median_reactions"))
+
+
 def published_instant(store: DataFrame) -> DataFrame:
     """Add ``published_ts``: the readable ``published_at`` of each document."""
     doc = J.strict_object(F.col("payload"))

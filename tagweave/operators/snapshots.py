@@ -78,7 +78,7 @@ def snapshot_dashboard(snapshots: DataFrame, k: int = 20) -> DataFrame:
     ordered = F.slice(F.sort_array(F.transform(
         "tag_counts", lambda e: F.struct((-e["count"]).alias("k"), e["tag"].alias("tag"),
                                          e["count"].alias("count")))), 1, k)
-    return (latest.select(TU.utc_text(F.col("analysis_date"), "yyyy-MM-dd HH:mm:ss 'UTC'").alias("updated"),
+    return (latest.select(F.concat(TU.utc_text(F.col("analysis_date")), F.lit(" UTC")).alias("updated"),
                           "total_tags", F.posexplode(ordered))
             .select((F.col("pos") + 1).cast("int").alias("rank"), F.col("col.tag").alias("tag"),
                     F.col("col.count").alias("count"), "updated", "total_tags"))

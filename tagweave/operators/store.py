@@ -18,10 +18,13 @@ Untouched documents are passed through unchanged and are never re-serialised.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagweave.functions import jsonfields as J
+from tagweave.functions import tags as TG
 from tagweave.operators import messages as M
 from tagweave.session import checkpointed
 
@@ -224,7 +227,41 @@ def feed_store_upsert(store: DataFrame, ordered_deliveries: DataFrame) -> DataFr
     """
     docs = (ordered_deliveries.where(F.col("id").isNotNull())
             .select("id", "apply_order", J.strict_object(F.col("value")).alias("doc")))
-    latest = latest_fields(docs, "apply_order")
-    base = store.select("id", F.lit(None).alias("base_ord"), "payload")
+    latest = checkpointed(latest_fields(docs, "apply_order"))
+    touched = latest.select("id").distinct()
+    base = store.join(touched, "id", "left_semi").select("id", F.lit(None).alias("base_ord"), "payload")
     merged = merge_latest(base, latest, lambda o, b: F.lit(True))
-    return merged.select("id", "payload", F.col("applied").isNotNull().alias("changed"))
+    untouched = store.join(touched, "id", "left_anti").select("id", "payload", F.lit(False).alias("changed"))
+    return merged.select("id", "payload", F.col("applied").isNotNull().alias("changed")).unionByName(untouched)
+
+
+def committed_documents(versions: DataFrame, commits: DataFrame) -> DataFrame:
+    """The newest committed state of every document of a versioned store.
+
+    A row of ``versions`` (id, version, bucket, last_seq, payload) counts if
+    ``commits`` (version, buckets) lists its bucket under its version; rows of
+    attempts that were never committed don't.  Returns ``id``, ``version``,
+    ``last_seq`` and ``payload``.
+    """
+    listed = commits.select("version", F.explode("buckets").alias("bucket")).distinct()
+    newest = (versions.join(listed, ["version", "bucket"], "left_semi")
+              .groupBy("id").agg(F.max(F.struct("version", "last_seq", "payload")).alias("_newest")))
+    return newest.select("id", "_newest.*")
+
+
+def reconcile_mentions(store: DataFrame, messages: DataFrame) -> DataFrame:
+    """Mentions per normalised tag over all messages, the latest deliveries and the merged store.
+
+    ``redelivered`` is what repeated deliveries add to the stream's count, and
+    ``gap`` how far the stream's count is above the store's.
+    """
+    stored_side = (article_store_merge(store, messages)
+                   .select(TG.explode_present(TG.stored_tags(F.col("payload"))).alias("tag")).where(F.col("tag").isNotNull())
+                   .select(TG.normalise(F.col("tag")).alias("tag")).where(F.col("tag") != ""))
+    sides = {"stream_mentions": M.tag_mentions(messages), "latest_mentions": M.tag_mentions(latest_delivery_per_article(messages)),
+             "store_mentions": stored_side}
+    counts = [rows.groupBy("tag").agg(F.count(F.lit(1)).alias(name)) for name, rows in sides.items()]
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
+    summed = every.groupBy("tag").agg(*[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in sides])
+    return summed.select("*", (F.col("stream_mentions") - F.col("latest_mentions")).alias("redelivered"),
+                         (F.col("stream_mentions") - F.col("store_mentions")).alias("gap"))

@@ -2,17 +2,12 @@
 
 Training data are the stored articles that carry tags.  Each article
 contributes its distinct words (title and description, lower-cased, letters
-and digits only) and its distinct normalised tags.  For every word the model
-keeps ``P(tag | word)`` - the share of training articles with the word that
-carry the tag - weighted by the word's inverse document frequency.  An
-article's score for a tag is the sum of that evidence over its words; the
-top ``k`` tags are suggested.
-
-Everything is joins and aggregations keyed by word or by (article, tag): the
-(word, tag) table is built from per-article pairs with partial aggregation,
-and scoring is an equi-join of article words with it, never a product of all
-articles with all tags.  Words found in more than ``max_df`` of the training
-articles carry almost no information and are dropped as stop words.
+and digits only) and its distinct normalised tags.  A tag's score for an article
+is its share of all training articles plus, for each word of the article, how
+much larger its share is among the articles with that word.  Only word-tag pairs
+with such positive evidence are kept.  Tags without evidence compete by their
+overall share alone, so the most popular ones stand for all of them, and
+articles without any known word get suggestions too.
 """
 
 from __future__ import annotations
@@ -24,52 +19,60 @@ from tagweave.functions import jsonfields as J
 from tagweave.functions import tags as TG
 from tagweave.operators import graph as G
 from tagweave.operators import ranking as R
+from tagweave.session import stored
 
 WORD_PATTERN = r"[^\p{L}\p{N}]+"  # anything that is not a letter or digit separates words
 
 
-def article_words(store: DataFrame, min_length: int = 3) -> DataFrame:
+def article_words(store: DataFrame) -> DataFrame:
     """Per stored article: ``id`` and its distinct words from title and description."""
     doc = J.strict_object(F.col("payload"))
     text = F.concat_ws(" ", J.string_value(J.field(doc, "title")), J.string_value(J.field(doc, "description")))
     words = F.array_distinct(F.filter(F.split(F.lower(text), WORD_PATTERN),
-                                      lambda w: F.length(w) >= min_length))
+                                      lambda w: w != ""))
     return store.select("id", words.alias("words"))
 
 
 def training_pairs(store: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(words, tags) per tagged article, and ids of untagged articles with words."""
+    """(words, tags) per tagged article, and the words of untagged articles."""
     words = article_words(store)
     tags = G.document_tag_sets(store)
     joined = words.join(tags, "id")
     return (joined.where(F.size("tags") > 0),
-            joined.where((F.size("tags") == 0) & (F.size("words") > 0)).select("id", "words"))
+            joined.where(F.size("tags") == 0).select("id", "words"))
 
 
-def fit(train: DataFrame, max_df: float = 0.5, min_df: int = 2) -> DataFrame:
-    """Word evidence table: ``word``, ``tag``, ``weight`` = P(tag | word) * idf(word)."""
+def fit(train: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Word evidence (``word``, ``tag``, ``gain``) and each tag's ``share`` of the training articles."""
     n_docs = train.select(F.count(F.lit(1))).scalar()
-    word_docs = (train.select(TG.explode_present("words").alias("word")).where(F.col("word").isNotNull())
-                 .groupBy("word").agg(F.count(F.lit(1)).alias("df")))
-    useful = word_docs.where((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df) * n_docs))
-    pairs = (train.select(TG.explode_present("words").alias("word"), "tags").where(F.col("word").isNotNull())
-             .join(useful, "word")
-             .select("word", "df", TG.explode_present("tags").alias("tag")).where(F.col("tag").isNotNull())
-             .groupBy("word", "tag").agg(F.count(F.lit(1)).alias("both"), F.first("df").alias("df")))
-    idf = F.log(F.lit(1.0) + n_docs / F.col("df"))
-    return pairs.select("word", "tag", (F.col("both") / F.col("df") * idf).alias("weight"))
-
-
-def suggest(model: DataFrame, articles: DataFrame, k: int = 3) -> DataFrame:
+    shares = stored(train.select(TG.explode_present("tags").alias("tag")).where(F.col("tag").isNotNull())
+                    .groupBy("tag").agg((F.count(F.lit(1)) / n_docs).alias("share")))
+    words = train.select(TG.explode_present("words").alias("word"), "tags").where(F.col("word").isNotNull())
+    known = words.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    pairs = (words.select("word", TG.explode_present("tags").alias("tag")).where(F.col("tag").isNotNull())
+             .groupBy("word", "tag").agg(F.count(F.lit(1)).alias("both")))
+    # Two standard deviations below what was seen together: a few chance meetings prove nothing.
+    gain = (F.col("both") - 2 * F.sqrt("both")) / F.col("df") - F.col("share")
+    evidence = pairs.join(known, "word").join(shares, "tag").select("word", "tag", gain.alias("gain"))
+    return evidence.where(F.col("gain") > 0), shares
+
+
+def suggest(model: tuple[DataFrame, DataFrame], articles: DataFrame, k: int = 3) -> DataFrame:
     """Top ``k`` tags for each article (``id``, ``words``): id, rank, tag, score."""
+    evidence, shares = model
     words = articles.select("id", TG.explode_present("words").alias("word")).where(F.col("word").isNotNull())
-    scores = words.join(model, "word").groupBy("id", "tag").agg(F.sum("weight").alias("score"))
+    gains = words.join(evidence, "word").groupBy("id", "tag").agg(F.sum("gain").alias("score"))
+    popular = R.top_k(shares, k, [F.col("share").desc(), F.col("tag").asc()])
+    usual = (popular.agg(F.collect_list("tag").alias("tags")).select("tags").scalar())
+    fallback = articles.select("id", F.explode(usual).alias("tag"), F.lit(0.0).alias("score"))
+    scores = (gains.unionByName(fallback).groupBy("id", "tag").agg(F.sum("score").alias("score"))
+              .join(shares, "tag").select("id", "tag", (F.col("score") + F.col("share")).alias("score")))
     ranked = R.top_k_per_group(scores, ["id"], k, [F.col("score").desc(), F.col("tag").asc()])
     return ranked.select("id", F.col("rank").cast("int").alias("rank"), "tag", "score")
 
 
 def tag_suggestion(store: DataFrame, k: int = 3) -> DataFrame:
-    """Suggested tags for every untagged stored article that has words."""
+    """Suggested tags for every untagged stored article."""
     train, untagged = training_pairs(store)
     return suggest(fit(train), untagged, k)
 

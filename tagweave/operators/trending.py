@@ -109,12 +109,21 @@ def sliding_trending_tags(messages: DataFrame, window_minutes: int = 60, slide_m
     added to the ``window / slide`` windows that contain the slot.  The
     expansion works on aggregated rows, not on messages.
     """
+    return top_tags_of_windows(slot_counts(messages, slide_minutes), window_minutes, slide_minutes, k)
+
+
+def slot_counts(messages: DataFrame, slide_minutes: int = 5) -> DataFrame:
+    """``slot``, ``tag``, ``n``: mentions per slide slot of arrival time and tag."""
+    return (M.tag_mentions(messages)
+            .groupBy(TU.floor_to(F.col("arrived_at"), slide_minutes * 60.0).alias("slot"), "tag")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def top_tags_of_windows(per_slot: DataFrame, window_minutes: int, slide_minutes: int, k: int) -> DataFrame:
+    """Top ``k`` tags of each sliding window from slot counts; a slot may come in parts."""
     if window_minutes % slide_minutes:
         raise ValueError("window length must be a multiple of the slide")
     slide = slide_minutes * 60.0
-    per_slot = (M.tag_mentions(messages)
-                .groupBy(TU.floor_to(F.col("arrived_at"), slide).alias("slot"), "tag")
-                .agg(F.count(F.lit(1)).alias("n")))
     steps = window_minutes // slide_minutes
     shifts = F.sequence(F.lit(0), F.lit(steps - 1))
     expanded = per_slot.select(
@@ -128,12 +137,21 @@ def sliding_trending_tags(messages: DataFrame, window_minutes: int = 60, slide_m
 
 def deduplicated_daily_tags(messages: DataFrame) -> DataFrame:
     """Distinct articles per UTC day and tag, counting each article's first message of the day."""
+    return articles_per_day_and_tag(first_of_day(messages))
+
+
+def first_of_day(messages: DataFrame) -> DataFrame:
+    """``day``, ``id`` and ``first`` (seq, distinct tags): each article's first message of the day."""
     ided = M.with_article_id(messages).where(F.col("id").isNotNull() & TG.message_valid(F.col("doc")))
-    firsts = (ided.select(TU.utc_date(F.col("arrived_at")).alias("day"), "id", "seq",
-                          TG.message_tags(F.col("doc"), distinct=True).alias("tags"))
-              .groupBy("day", "id")
-              .agg(F.min_by("tags", "seq").alias("tags")))
-    return (firsts.select("day", "id", TG.explode_present("tags").alias("tag"))
+    return (ided.select(TU.utc_date(F.col("arrived_at")).alias("day"), "id",
+                        F.struct("seq", TG.message_tags(F.col("doc"), distinct=True).alias("tags")).alias("first"))
+            .groupBy("day", "id").agg(F.min("first").alias("first")))
+
+
+def articles_per_day_and_tag(firsts: DataFrame) -> DataFrame:
+    """``day``, ``tag``, ``articles`` from first messages, of which an article may have several."""
+    earliest = firsts.groupBy("day", "id").agg(F.min("first").alias("first"))
+    return (earliest.select("day", "id", TG.explode_present("first.tags").alias("tag"))
             .where(F.col("tag").isNotNull()).groupBy("day", "tag").agg(F.count(F.lit(1)).alias("articles")))
 
 
@@ -169,9 +187,9 @@ def publication_time(doc: Column) -> Column:
 
 def with_event_watermark(messages: DataFrame, delay_hours: float = 6.0,
                          block_size: int = 1_000_000) -> DataFrame:
-    """Add ``event_time``, ``watermark`` and ``late`` to valid, dated messages.
+    """``seq``, ``arrived_at``, ``tags``, ``event_time``, ``watermark`` and ``late`` of dated messages.
 
-    Invalid messages are quarantined by the stream and take no part.
+    Messages with an invalid tag list have no tags, but their time counts.
 
     The watermark of a message is the greatest event time among messages with
     a smaller ``seq``, minus the delay.  That prefix maximum is computed per
@@ -182,9 +200,9 @@ def with_event_watermark(messages: DataFrame, delay_hours: float = 6.0,
     tagged = M.with_message_tags(messages)
     # The dated rows feed both the block maxima and the per-row watermark, so
     # they are parsed once and checkpointed.
-    dated = checkpointed(tagged.where("valid").withColumn("event_time", publication_time(F.col("doc")))
+    dated = checkpointed(tagged.withColumn("event_time", publication_time(F.col("doc")))
                         .where(F.col("event_time").isNotNull())
-                        .select("seq", "arrived_at", "value", "tags", "event_time",
+                        .select("seq", "arrived_at", "tags", "event_time",
                                 F.floor(F.col("seq") / F.lit(block_size)).alias("_block")))
     block_max = dated.groupBy("_block").agg(F.max("event_time").alias("_bmax"))
     earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -211,7 +229,8 @@ def windowed_trending_tags(messages: DataFrame, window_hours: float = 1.0,
 
 def late_messages(messages: DataFrame, delay_hours: float = 6.0) -> DataFrame:
     """Messages the event-time watermark drops, kept for inspection."""
-    return (with_event_watermark(messages, delay_hours).where(F.col("late"))
+    late = with_event_watermark(messages, delay_hours).where(F.col("late")).drop("arrived_at")
+    return (messages.join(late, "seq")
             .select("seq", "arrived_at", "event_time", "watermark", "value"))
 
 

@@ -100,6 +100,11 @@ def tag_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.tag_variants(tb.stored_articles(spark, base_dir))
 
 
+def tag_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reactions and comments per tag, beside how many stored articles use it."""
+    return P.tag_engagement(tb.stored_articles(spark, base_dir))
+
+
 def published_day_tag_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mentions per publication day and tag."""
     return P.published_day_tag_trend(tb.stored_articles(spark, base_dir))
@@ -196,7 +201,7 @@ def snapshot_store_replace(spark: SparkSession, base_dir: str, as_of=None) -> Da
     """Copy the snapshot table to a fresh folder, run one snapshot replacement, return the table."""
     target = os.path.join(work_dir(spark, "snapshots"), "table")
     before = tb.tag_snapshots(spark, base_dir)
-    jobs.write_snapshot(before.select("analysis_date", "total_tags", "tag_counts", "analysis_type"), target)
+    versions.write_version(before, target, 1)
     jobs.replace_snapshot(spark, target, tb.stored_articles(spark, base_dir), as_of)
     return jobs.read_snapshots(spark, target)
 
@@ -259,21 +264,11 @@ def tag_burst_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     return TR.tag_burst_detection(tb.article_messages(spark, base_dir))
 
 
-def sliding_trending_tags(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Top 10 tags of each one-hour window sliding every 5 minutes."""
-    return TR.sliding_trending_tags(tb.article_messages(spark, base_dir))
-
-
 def windowed_trending_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tag counts and ranks per hourly publication-time window, late messages dropped."""
     return TR.windowed_trending_tags(tb.article_messages(spark, base_dir))
 
 
-def deduplicated_daily_tags(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct articles per UTC day and tag, one message per article and day."""
-    return TR.deduplicated_daily_tags(tb.article_messages(spark, base_dir))
-
-
 def late_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages the event-time watermark drops as late, kept for inspection."""
     return TR.late_messages(tb.article_messages(spark, base_dir))
@@ -299,6 +294,11 @@ def sampled_tag_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     return AX.sampled_tag_shares(tb.article_messages(spark, base_dir))
 
 
+def tag_forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily forecasts of the 10 most-mentioned tags beside the plain mean and what came."""
+    return FC.tag_forecast_backtest(tb.article_messages(spark, base_dir))
+
+
 def tag_trend_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Next-day mention forecast for the 10 most-mentioned tags."""
     return FC.tag_trend_forecast(tb.article_messages(spark, base_dir))
@@ -314,6 +314,19 @@ def article_store_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return versions.read_latest(spark, root, jobs.STORE_VERSION_SCHEMA)
 
 
+def store_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fold the streaming store's committed versions into one fresh table; return that table."""
+    root = os.path.join(work_dir(spark, "store"), "compacted")
+    documents = ST.committed_documents(tb.store_versions(spark, base_dir), tb.store_commits(spark, base_dir))
+    versions.write_version(documents, root, 1)
+    return versions.read_latest(spark, root, documents.schema)
+
+
+def batch_stream_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per tag, how far stream mentions, latest deliveries and the merged store disagree."""
+    return ST.reconcile_mentions(tb.stored_articles(spark, base_dir), tb.article_messages(spark, base_dir))
+
+
 def latest_delivery_per_article(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole last delivery of every article id."""
     return ST.latest_delivery_per_article(tb.article_messages(spark, base_dir))
@@ -422,6 +435,18 @@ def board_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return B.board_drift(tb.tag_count_messages(spark, base_dir))
 
 
+def trending_publication_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long after each trending interval's end its messages reached the tag-count topic."""
+    return B.trending_publication_lag(tb.tag_count_messages(spark, base_dir), tb.tag_publish_log(spark, base_dir))
+
+
+def feed_to_board(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest the landed pages, count the tags of each interval of arrival, and return the board they leave."""
+    pages = tb.feed_pages(spark, base_dir)
+    deliveries = jobs.run_feed_ingest(spark, pages, work_dir(spark, "feed"))
+    return B.published_board(TR.batch_top_tags(I.arriving_messages(pages, deliveries)))
+
+
 def tag_publication_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often, when and how high the trending job published each tag."""
     return B.tag_publication_stats(tb.tag_count_messages(spark, base_dir))

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagweave.operators import ingest as I
 from tagweave.operators import popularity as P
@@ -15,11 +16,14 @@ from tagweave.operators import snapshots as S
 from tagweave.operators import store as ST
 from tagweave.operators import trending as TR
 from tagweave.plans import versions
+from tagweave.session import checkpointed
 from tagweave.sources import tables as tb
+from tagweave.sources import topics
 
 log = logging.getLogger(__name__)
 
 REPORT_LINES = 100
+REJECT_SCHEMA = "seq BIGINT, arrived_at TIMESTAMP, value STRING"
 STORE_VERSION_SCHEMA = "id BIGINT, last_seq BIGINT, payload STRING"
 
 
@@ -30,20 +34,21 @@ class PopularityRun:
     report: list[str] = field(default_factory=list)
 
 
-def write_snapshot(snapshot: DataFrame, snapshot_dir: str) -> None:
-    """Replace the snapshot of its analysis type in a table partitioned by type.
+def save_snapshot(spark: SparkSession, snapshot: DataFrame, snapshot_dir: str) -> None:
+    """Replace the popularity snapshot in a snapshot table, in one commit.
 
-    Dynamic partition overwrite swaps only the ``analysis_type`` partitions
-    present in ``snapshot``; other analysis types are untouched and no
-    history of the replaced type is kept.
+    The table's rows of other analysis types are carried over unchanged into
+    the new version.  Readers see either the old table or the new one.
     """
-    (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("analysis_type").parquet(snapshot_dir))
+    others = read_snapshots(spark, snapshot_dir).where(~F.col("analysis_type").eqNullSafe(S.POPULARITY))
+    version = (versions.latest_version(spark, snapshot_dir) or 0) + 1
+    versions.write_version(others.unionByName(snapshot.select(*others.columns)), snapshot_dir, version)
 
 
 def read_snapshots(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    return (spark.read.schema(tb.TAG_SNAPSHOTS).parquet(snapshot_dir)
-            .select("analysis_date", "analysis_type", "total_tags", "tag_counts"))
+    """The snapshot table as last committed; empty before the first commit."""
+    table = versions.read_latest(spark, snapshot_dir, tb.TAG_SNAPSHOTS)
+    return table if table is not None else spark.createDataFrame([], tb.TAG_SNAPSHOTS)
 
 
 def run_popularity_job(spark: SparkSession, store: DataFrame, snapshot_dir: str,
@@ -63,7 +68,7 @@ def run_popularity_job(spark: SparkSession, store: DataFrame, snapshot_dir: str,
     snapshot = (S.assemble_snapshot(counts, store, as_of)
                 .withColumn("analysis_date", stamp)
                 .select("analysis_date", "total_tags", "tag_counts", "analysis_type"))
-    write_snapshot(snapshot, snapshot_dir)
+    save_snapshot(spark, snapshot, snapshot_dir)
     top = ranked.where(F.col("rank") <= report_lines).select("rank", "tag", "count")
     lines = [r.line for r in TR.report_lines(top, spark.createDataFrame(
         [], "batch_start TIMESTAMP, rank INT, tag STRING, count BIGINT")).orderBy("rank").collect()]
@@ -79,41 +84,62 @@ class IngestRun:
 
 
 DELIVERY_SCHEMA = "run_id BIGINT, page INT, pos INT, delivery_no INT, id BIGINT, value STRING"
+REJECTED_PAGE_SCHEMA = "run_id BIGINT, page INT, fetched_at TIMESTAMP, status INT, body STRING"
 TOPIC_SCHEMA = "run_id BIGINT, delivery_no INT, key STRING, value STRING"
 
 
-def run_feed_ingest(spark: SparkSession, pages: DataFrame, out_dir: str, cap: int = I.DELIVERY_CAP) -> DataFrame:
+def _replace_runs(rows: DataFrame, runs: DataFrame, path: str) -> None:
+    """Replace what ``path`` holds of each of ``runs`` by ``rows``.
+
+    Every run gets a row of nulls besides, so that one which has no rows any
+    more loses its old ones; :func:`_runs_rows` leaves those rows out.
+    """
+    (rows.unionByName(runs, allowMissingColumns=True).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path))
+
+
+def _runs_rows(spark: SparkSession, path: str, schema: str, key: str) -> DataFrame:
+    fields = StructType.fromDDL(schema)
+    return spark.read.schema(fields).parquet(path).where(F.col(key).isNotNull()).select(*fields.names)
+
+
+def run_feed_ingest(spark: SparkSession, pages: DataFrame, out_dir: str, cap: int = I.DELIVERY_CAP,
+                    kafka: tuple[str, str] | None = None) -> DataFrame:
     """Turn landed pages into the delivery log, quarantine and article topic.
 
-    Writes, below ``out_dir``:
+    Writes, below ``out_dir`` and partitioned by run:
 
-    * ``deliveries``        - the delivery log, partitioned by run; rerunning a
-      run replaces that run's partition (dynamic partition overwrite);
+    * ``deliveries``        - the delivery log;
     * ``quarantine/pages``  - 200 landings whose body is not a JSON array;
     * ``quarantine/deliveries`` - deliveries without an integer id;
     * ``topic/articles``    - every delivery as an unkeyed JSON message.
 
-    Returns the delivery log as written.
+    Ingesting a run again replaces all it wrote before and leaves other runs
+    alone.  ``kafka`` = (servers, topic) also publishes the messages there.
+    Returns the delivery log of all runs as written.
     """
+    runs = pages.select("run_id").distinct()
     log_dir = os.path.join(out_dir, "deliveries")
-    deliveries = I.ingest_feed_run(pages, cap)
-    (deliveries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(log_dir))
-    logged = spark.read.schema(DELIVERY_SCHEMA).parquet(log_dir).select(
-        "run_id", "page", "pos", "delivery_no", "id", "value")
-    I.rejected_pages(pages).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", "pages"))
-    logged.where(F.col("id").isNull()).write.mode("overwrite").parquet(
-        os.path.join(out_dir, "quarantine", "deliveries"))
-    topic_dir = os.path.join(out_dir, "topic", "articles")
-    (I.article_message_encode(logged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(topic_dir))
+    _replace_runs(I.ingest_feed_run(pages, cap), runs, log_dir)
+    logged = _runs_rows(spark, log_dir, DELIVERY_SCHEMA, "delivery_no")
+    own = logged.join(runs, "run_id", "left_semi")
+    _replace_runs(I.rejected_pages(pages), runs, os.path.join(out_dir, "quarantine", "pages"))
+    _replace_runs(own.where(F.col("id").isNull()), runs, os.path.join(out_dir, "quarantine", "deliveries"))
+    messages = I.article_message_encode(own)
+    _replace_runs(messages, runs, os.path.join(out_dir, "topic", "articles"))
+    if kafka is not None:
+        topics.publish_to_kafka(messages.orderBy("run_id", "delivery_no"), *kafka)
     return logged
 
 
 def read_article_topic(spark: SparkSession, out_dir: str) -> DataFrame:
     """The article messages written by :func:`run_feed_ingest`."""
-    return (spark.read.schema(TOPIC_SCHEMA).parquet(os.path.join(out_dir, "topic", "articles"))
-            .select("run_id", "delivery_no", "key", "value"))
+    return _runs_rows(spark, os.path.join(out_dir, "topic", "articles"), TOPIC_SCHEMA, "delivery_no")
+
+
+def read_rejected_pages(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The pages that :func:`run_feed_ingest` could not read."""
+    return _runs_rows(spark, os.path.join(out_dir, "quarantine", "pages"), REJECTED_PAGE_SCHEMA, "page")
 
 
 def run_ingest_job(spark: SparkSession, pages: DataFrame, store: DataFrame, out_dir: str,
@@ -146,7 +172,11 @@ def run_store_merge_job(spark: SparkSession, store_root: str, messages: DataFram
     current = versions.read_latest(spark, store_root, STORE_VERSION_SCHEMA)
     base = current if current is not None else initial_store.select("id", "last_seq", "payload")
     deliveries, rejects = ST.parse_deliveries(messages)
-    rejects.write.mode("append").parquet(os.path.join(store_root, "_quarantine"))
+    quarantine = os.path.join(store_root, "_quarantine")
+    if current is not None:  # a log merged again adds no reject twice
+        known = spark.read.schema(REJECT_SCHEMA).parquet(quarantine).select("seq")
+        rejects = checkpointed(rejects.join(known, "seq", "left_anti").select("seq", "arrived_at", "value"))
+    rejects.write.mode("append").parquet(quarantine)
     merged = ST.merge_store(base, deliveries)
     version = (versions.latest_version(spark, store_root) or 0) + 1
     return versions.write_version(merged, store_root, version)
@@ -155,7 +185,7 @@ def run_store_merge_job(spark: SparkSession, store_root: str, messages: DataFram
 def replace_snapshot(spark: SparkSession, snapshot_dir: str, store: DataFrame, as_of=None) -> bool:
     """Write a new tag_popularity snapshot into a snapshot table, if the store has articles.
 
-    Only the ``tag_popularity`` partition is replaced; other analysis types
+    Only ``tag_popularity`` rows are replaced; other analysis types
     stay.  With an empty store nothing is written and ``False`` is returned.
     """
     if store.isEmpty():
@@ -163,7 +193,7 @@ def replace_snapshot(spark: SparkSession, snapshot_dir: str, store: DataFrame, a
         return False
     snapshot = S.popularity_snapshot(store, as_of).select("analysis_date", "total_tags", "tag_counts",
                                                           "analysis_type")
-    write_snapshot(snapshot, snapshot_dir)
+    save_snapshot(spark, snapshot, snapshot_dir)
     return True
 
 

@@ -10,14 +10,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tagweave.operators import snapshots as S
+from tagweave.plans import jobs
 from tagweave.session import work_dir
 from tagweave.sources import tables as tb
 from tagweave.streaming import board as SB
 from tagweave.streaming import common
 from tagweave.streaming import counts as SC
+from tagweave.streaming import popularity as SP
 from tagweave.streaming import trending as STR
 from tagweave.streaming import upsert as SU
+from tagweave.streaming import windows as SW
 
 
 def live_board_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,11 +44,11 @@ def cumulative_stream_tag_counts(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def trending_tags_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every row the trending stream publishes for the whole article topic."""
+    """Top tags of every interval after streaming the whole article topic."""
     run = work_dir(spark, "trending")
     out = os.path.join(run, "out")
     STR.run_to_completion(spark, tb.table_path(base_dir, "article_messages"), out, os.path.join(run, "checkpoint"))
-    return STR.published(spark, out)
+    return STR.results(spark, out)
 
 
 def stream_article_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,3 +60,35 @@ def stream_article_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
                               available_now=True)
     common.await_completion(q)
     return SU.current_store(spark, root)
+
+
+def sliding_trending_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top 10 tags of each one-hour window sliding every 5 minutes, after streaming the article topic."""
+    run = work_dir(spark, "sliding")
+    common.await_completion(SW.start_sliding_top_tags(
+        spark, tb.table_path(base_dir, "article_messages"), os.path.join(run, "out"), os.path.join(run, "checkpoint"),
+        available_now=True))
+    return SW.sliding_top_tags(spark, os.path.join(run, "out"))
+
+
+def deduplicated_daily_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct articles per UTC day and tag, after streaming the article topic."""
+    run = work_dir(spark, "daily")
+    common.await_completion(SW.start_daily_articles(
+        spark, tb.table_path(base_dir, "article_messages"), os.path.join(run, "out"), os.path.join(run, "checkpoint"),
+        available_now=True))
+    return SW.daily_article_tags(spark, os.path.join(run, "out"))
+
+
+def live_tag_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tag popularity of the store before and after streaming the article topic into it; saves it as the snapshot."""
+    run = work_dir(spark, "popularity")
+    out = os.path.join(run, "out")
+    common.await_completion(SP.start_live_popularity(
+        spark, tb.table_path(base_dir, "article_messages"), out, os.path.join(run, "checkpoint"),
+        tb.stored_articles(spark, base_dir), available_now=True))
+    counts = SP.live_popularity(spark, out)
+    current = counts.where(F.col("count") > 0).select("tag", "count")
+    snapshot = S.assemble_snapshot(current, SU.current_store(spark, os.path.join(out, "store")))
+    jobs.save_snapshot(spark, snapshot, os.path.join(run, "snapshots"))
+    return counts

@@ -60,7 +60,30 @@ TAG_SNAPSHOTS = T.StructType([
     T.StructField("tag_counts", T.ArrayType(TAG_COUNT_ENTRY)),
 ])
 
+TAG_PUBLISH_LOG = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("batch_start", T.TimestampType()),
+    T.StructField("rank", T.IntegerType()),
+])
+
+STORE_VERSIONS = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("version", T.LongType()),
+    T.StructField("bucket", T.IntegerType()),
+    T.StructField("last_seq", T.LongType()),
+    T.StructField("payload", T.StringType()),
+])
+
+STORE_COMMITS = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("committed_at", T.TimestampType()),
+    T.StructField("buckets", T.ArrayType(T.IntegerType())),
+])
+
 SCHEMAS = {
+    "tag_publish_log": TAG_PUBLISH_LOG,
+    "store_versions": STORE_VERSIONS,
+    "store_commits": STORE_COMMITS,
     "article_messages": ARTICLE_MESSAGES,
     "feed_pages": FEED_PAGES,
     "stored_articles": STORED_ARTICLES,
@@ -75,36 +98,19 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-SPREAD_MAX_BYTES = 1 << 30  # scans above this size are never reshuffled
+MIN_PARTITIONS = "tagweave.scan.minPartitions"  # session setting; unset: scans stay as they are
 
 
-def spread(df: DataFrame, min_partitions: int | None = None, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
-    """Spread a small scan over at least ``min_partitions`` tasks before CPU-heavy work.
-
-    Parsing JSON messages costs far more than reading them.  A small table
-    stored as one or two row groups would otherwise be parsed by one or two
-    tasks while the other cores wait; shuffling it is cheap.  A scan that
-    already has enough partitions, or whose estimated size exceeds
-    ``max_bytes``, is left alone, so large tables are never reshuffled.
-    ``min_partitions`` defaults to the cluster's default parallelism.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(size)) > max_bytes:
-        return df
-    return df.repartition(target)
-
-
-def read_table(spark: SparkSession, base_dir: str, name: str, spread_out: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one of the service's tables with its declared schema.
 
-    With ``spread_out`` (the default) a scan with fewer partitions than the
-    cluster's cores is spread first (see :func:`spread`).
+    A table stored as one row group is parsed by one task.  Where tables are
+    that small, set ``tagweave.scan.minPartitions`` to the number of cores, and
+    every scan is dealt out to that many tasks first.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
-    return spread(df) if spread_out else df
+    wanted = spark.conf.get(MIN_PARTITIONS, None)
+    return df.repartition(int(wanted)) if wanted else df
 
 
 def article_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,3 +135,15 @@ def tag_count_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tag_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "tag_snapshots")
+
+
+def tag_publish_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "tag_publish_log")
+
+
+def store_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "store_versions")
+
+
+def store_commits(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "store_commits")

@@ -4,8 +4,8 @@ State: one row per tag with ``max_by(count, seq)``, ``min(seq)``, ``max(seq)``.
 The aggregate does not depend on the order or batching of messages, so the
 board is the same whatever micro-batches the topic falls into, and the state
 store keeps it across a stop and restart.  Unusable messages fold into a
-NULL-tag group whose count is the number skipped.  Each micro-batch writes the
-board and its payload under the batch id.
+NULL-tag group whose count is the number skipped.  Each micro-batch appends only
+the tags it changed; the board takes the last row of every tag.
 """
 
 from __future__ import annotations
@@ -14,11 +14,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tagweave.operators import board as B
 from tagweave.sources import tables as tb
 from tagweave.streaming import common
 
+CHANGES = "tag STRING, count BIGINT, first_seen BIGINT, last_seq BIGINT, messages BIGINT"
+
 
 def board_aggregate(messages: DataFrame) -> DataFrame:
     decoded = B.decode_tag_counts(messages)
@@ -27,37 +30,33 @@ def board_aggregate(messages: DataFrame) -> DataFrame:
         F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("messages"))
 
 
-def start_live_board(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
+def start_live_board(spark: SparkSession, source: str | DataFrame, out_dir: str, checkpoint: str,
                      refresh_seconds: float = B.REFRESH_SECONDS, available_now: bool = False,
-                     max_files_per_trigger: int | None = None):
-    """Start the board query; writes ``board/``, ``payload/`` and ``skipped/``."""
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the board query; writes ``changes/`` and after each refresh ``payload/``."""
     stream = common.topic_stream(spark, source, tb.TAG_COUNT_MESSAGES, max_files_per_trigger)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            state = batch.where(F.col("tag").isNotNull()).select("tag", "count", "first_seen", "last_seq")
-            common.write_batch(state, os.path.join(out_dir, "board"), batch_id)
-            common.write_batch(B.board_payload(state), os.path.join(out_dir, "payload"), batch_id)
-            skipped = batch.where(F.col("tag").isNull()).select(F.coalesce(F.sum("messages"), F.lit(0))
-                                                                .alias("skipped"))
-            common.write_batch(skipped, os.path.join(out_dir, "skipped"), batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = (board_aggregate(stream).writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint).foreachBatch(publish))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=f"{refresh_seconds} seconds")
-    return writer.start()
+    def record(batch: DataFrame, batch_id: int) -> None:
+        common.write_batch(batch, os.path.join(out_dir, "changes"), batch_id)
+        payload = B.board_payload(latest_board(batch.sparkSession, out_dir))
+        common.write_batch(payload, os.path.join(out_dir, "payload"), batch_id)
+
+    return common.start(board_aggregate(stream), checkpoint, record, available_now, refresh_seconds, mode="update")
+
+
+def _latest(spark: SparkSession, out_dir: str) -> DataFrame:
+    # A tag's number of messages only grows, so its largest row is its last one.
+    row = F.struct("messages", "count", "first_seen", "last_seq")
+    return (common.read_batches(spark, os.path.join(out_dir, "changes"), CHANGES)
+            .groupBy("tag").agg(F.max(row).alias("_row")).select("tag", "_row.*"))
 
 
 def latest_board(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The board written by the most recent micro-batch."""
-    return _latest(spark, os.path.join(out_dir, "board"))
+    """The board after the most recent micro-batch."""
+    return _latest(spark, out_dir).where(F.col("tag").isNotNull()).select("tag", "count", "first_seen", "last_seq")
 
 
-def _latest(spark: SparkSession, root: str) -> DataFrame:
-    every = spark.read.parquet(root)
-    last = every.select(F.max("batch_id")).scalar()
-    return every.where(F.col("batch_id") == last).drop("batch_id")
+def skipped_messages(spark: SparkSession, out_dir: str) -> int:
+    """How many messages the board could not use so far."""
+    row = _latest(spark, out_dir).where(F.col("tag").isNull()).first()
+    return row["messages"] if row else 0

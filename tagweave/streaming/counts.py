@@ -1,8 +1,8 @@
 """Running all-time tag counts over the article topic as a streaming query.
 
-State is ``count`` and ``min(seq)`` per tag in the checkpointed state store;
-the final table equals the sum of per-batch counts over the whole topic and
-does not depend on how messages fall into micro-batches or on restarts.
+Each micro-batch appends its own counts and smallest seq per tag; the running
+count is their sum.  It equals the count over the whole topic and does not
+depend on how messages fall into micro-batches or on restarts.
 """
 
 from __future__ import annotations
@@ -11,30 +11,27 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tagweave.operators import messages as M
+from tagweave.operators import trending as TR
 from tagweave.sources import tables as tb
 from tagweave.streaming import common
 
+COUNTS = "tag STRING, count BIGINT, first_seq BIGINT"
 
-def start_cumulative_counts(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
+
+def start_cumulative_counts(spark: SparkSession, source: str | DataFrame, out_dir: str, checkpoint: str,
                             available_now: bool = False, max_files_per_trigger: int | None = None,
-                            trigger_seconds: float = 5.0):
+                            trigger_seconds: float = 5.0) -> StreamingQuery:
     stream = common.topic_stream(spark, source, tb.ARTICLE_MESSAGES, max_files_per_trigger)
-    counts = (M.tag_mentions(stream).groupBy("tag")
-              .agg(F.count(F.lit(1)).alias("count"), F.min("seq").alias("first_seq")))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        common.write_batch(batch, os.path.join(out_dir, "counts"), batch_id)
+    def record(batch: DataFrame, batch_id: int) -> None:
+        common.write_batch(TR.cumulative_tag_counts(batch), os.path.join(out_dir, "counts"), batch_id)
 
-    writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(publish))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=f"{trigger_seconds} seconds")
-    return writer.start()
+    return common.start(stream, checkpoint, record, available_now, trigger_seconds)
 
 
 def latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    every = spark.read.parquet(os.path.join(out_dir, "counts"))
-    last = every.select(F.max("batch_id")).scalar()
-    return every.where(F.col("batch_id") == last).drop("batch_id")
+    """Mentions and first seq of each tag with all messages so far."""
+    return (common.read_batches(spark, os.path.join(out_dir, "counts"), COUNTS).groupBy("tag")
+            .agg(F.sum("count").cast("long").alias("count"), F.min("first_seq").alias("first_seq")))

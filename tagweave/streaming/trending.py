@@ -1,33 +1,33 @@
 """Trending tags as a streaming query over the article topic.
 
-A batch is the epoch-aligned interval of ``arrived_at`` (5 seconds by
-default); counts restart in every interval.  Messages can arrive out of order,
-so an interval's counts are kept in Spark's state store until the watermark
-(``arrived_at`` minus the allowed lateness) passes its end; the interval is
-then final, its top ``k`` is ranked and published once, and its state is
-dropped.  Three queries share the source:
-
-* ``counts``     - (interval, tag) counts; each finished interval publishes its
-  top ``k`` to ``published/`` and ``topic/tag_counts/`` and its tag totals to
-  ``batch_tags/``;
-* ``messages``   - per-interval message and reject counts to ``batch_messages/``;
-* ``quarantine`` - invalid messages with seq and value, through a file sink.
-
-A publish failure fails the micro-batch, which Spark retries from the
-checkpoint; outputs are written under the batch id, so a retry overwrites.
-When the input is finite, :func:`flush_open_intervals` publishes the intervals
-still open at the end.
+A batch is the epoch-aligned interval of ``arrived_at`` (5 seconds by default);
+counts restart in every interval.  Messages can arrive in any order and at any
+time, so nothing is ever closed: each micro-batch appends its partial counts
+under its id, and an interval's count is the sum of its partial counts.  A retry
+overwrites what it wrote before, and a restart goes on where the last one ended.
+
+Below ``out_dir``:
+
+* ``counts``           - partial (interval, tag) counts;
+* ``messages``         - partial message and reject counts per interval;
+* ``quarantine``       - invalid messages with seq and value;
+* ``topic/tag_counts`` - the published top ``k`` of each interval, keyed by tag.
+
+An interval is published once, after a message of a later interval has come or,
+with a finite input, at its end.  Messages that come later still correct
+:func:`results`; they don't publish the interval again.
 """
 
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tagweave.functions import tags as TG
+from tagweave.functions import timeutil as TU
 from tagweave.operators import messages as M
 from tagweave.operators import ranking as R
 from tagweave.operators import trending as TR
@@ -35,133 +35,110 @@ from tagweave.sources import tables as tb
 from tagweave.sources import topics
 from tagweave.streaming import common
 
-LATENESS = "3 hours"
+COUNTS = "batch_start TIMESTAMP, tag STRING, count BIGINT"
+MESSAGES = "batch_start TIMESTAMP, articles BIGINT, rejects BIGINT"
+TOPIC = "batch_start TIMESTAMP, rank INT, key STRING, value STRING"
+OPEN = "batch_start TIMESTAMP"
 
 
-@dataclass
-class TrendingQueries:
-    counts: object
-    messages: object
-    quarantine: object
-
-    def all(self):
-        return [self.counts, self.messages, self.quarantine]
-
-
-def _publish_rows(counts: DataFrame, k: int) -> DataFrame:
-    ranked = R.top_k_per_group(counts, ["batch_start"], k, R.count_desc_tag_asc())
+def _top(counts: DataFrame, k: int) -> DataFrame:
+    summed = counts.groupBy("batch_start", "tag").agg(F.sum("count").cast("long").alias("count"))
+    ranked = R.top_k_per_group(summed, ["batch_start"], k, R.count_desc_tag_asc())
     return ranked.select("batch_start", F.col("rank").cast("int").alias("rank"), "tag", "count",
                          TR.tag_count_value(F.col("tag"), F.col("count")).alias("value"))
 
 
-def _write_interval_outputs(counts: DataFrame, out_dir: str, batch_id, k: int,
-                            kafka: tuple[str, str] | None = None) -> None:
-    published = _publish_rows(counts, k)
-    common.write_batch(published, os.path.join(out_dir, "published"), batch_id)
-    messages = published.select("batch_start", "rank", F.col("tag").alias("key"), "value")
-    common.write_batch(messages, os.path.join(out_dir, "topic", "tag_counts"), batch_id)
-    if kafka is not None:
-        topics.publish_to_kafka(messages.orderBy("batch_start", "rank"), *kafka)
-    totals = counts.groupBy("batch_start").agg(F.count(F.lit(1)).alias("unique_tags"),
-                                               F.sum("count").cast("long").alias("mentions"))
-    common.write_batch(totals, os.path.join(out_dir, "batch_tags"), batch_id)
-
-
-def start_trending_tags(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                        interval: float = TR.BATCH_SECONDS, k: int = TR.TOP_K, lateness: str = LATENESS,
-                        available_now: bool = False, max_files_per_trigger: int | None = None,
-                        kafka: tuple[str, str] | None = None) -> TrendingQueries:
-    """Start the three trending queries; ``kafka`` = (servers, topic) also publishes there."""
-    stream = common.topic_stream(spark, source, tb.ARTICLE_MESSAGES, max_files_per_trigger)
-    tagged = M.with_message_tags(stream).withWatermark("arrived_at", lateness)
-    window = F.window("arrived_at", f"{int(interval)} seconds")
+def _publish(spark: SparkSession, out_dir: str, batch_id: int, touched: DataFrame, k: int,
+             kafka: tuple[str, str] | None, at_end: bool) -> None:
+    """Publish the finished intervals that no earlier micro-batch has published.
 
-    counts = (tagged.select("arrived_at", TG.explode_present("tags").alias("tag"))
-              .where(F.col("tag").isNotNull()).groupBy(window.alias("w"), "tag").agg(F.count(F.lit(1)).alias("count"))
-              .select(F.col("w.start").alias("batch_start"), "tag", "count"))
+    Candidates are the intervals left open before plus those touched now, so
+    the work doesn't grow with the history of the topic.
+    """
+    label = f"{batch_id}-end" if at_end else str(batch_id)
+    before = common.read_batch(spark, os.path.join(out_dir, "open"), batch_id if at_end else batch_id - 1, OPEN)
+    waiting = before.unionByName(touched.select("batch_start")).distinct().persist()
+    try:
+        first, last = waiting.agg(F.min("batch_start"), F.max("batch_start")).first()
+        if first is None:
+            common.write_batch(waiting, os.path.join(out_dir, "open"), batch_id)
+            return
+        inside = F.col("batch_start").between(F.lit(first), F.lit(last))
+        sent = (common.read_batches(spark, os.path.join(out_dir, "topic", "tag_counts"), TOPIC)
+                .where(inside & (F.col("batch_id") != label)).select("batch_start").distinct())
+        unsent = waiting.join(sent, "batch_start", "left_anti")
+        due = unsent if at_end else unsent.where(F.col("batch_start") < F.lit(last))
+        counts = common.read_batches(spark, os.path.join(out_dir, "counts"), COUNTS).where(inside)
+        messages = (_top(counts.join(due, "batch_start", "left_semi"), k)
+                    .select("batch_start", "rank", F.col("tag").alias("key"), "value"))
+        common.write_batch(messages, os.path.join(out_dir, "topic", "tag_counts"), label)
+        if kafka is not None:
+            topics.publish_to_kafka(messages.orderBy("batch_start", "rank"), *kafka)
+        if not at_end:
+            common.write_batch(unsent.where(F.col("batch_start") >= F.lit(last)), os.path.join(out_dir, "open"), batch_id)
+    finally:
+        waiting.unpersist()
+
+
+def start_trending_tags(spark: SparkSession, source: str | DataFrame, out_dir: str, checkpoint: str,
+                        interval: float = TR.BATCH_SECONDS, k: int = TR.TOP_K, available_now: bool = False,
+                        max_files_per_trigger: int | None = None,
+                        kafka: tuple[str, str] | None = None) -> StreamingQuery:
+    """Start the trending query; ``kafka`` = (servers, topic) also publishes there.
+
+    A failed publish fails the micro-batch, which Spark retries.
+    """
+    stream = common.topic_stream(spark, source, tb.ARTICLE_MESSAGES, max_files_per_trigger)
+    tagged = (M.with_message_tags(stream).withColumn("batch_start", TU.floor_to(F.col("arrived_at"), interval))
+              .select("batch_start", "seq", "arrived_at", "value", "valid", "tags"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def record(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            _write_interval_outputs(batch, out_dir, batch_id, k, kafka)
+            counts = (batch.select("batch_start", TG.explode_present("tags").alias("tag"))
+                      .where(F.col("tag").isNotNull()).groupBy("batch_start", "tag").agg(F.count(F.lit(1)).alias("count")))
+            common.write_batch(counts, os.path.join(out_dir, "counts"), batch_id)
+            seen = batch.groupBy("batch_start").agg(F.count(F.lit(1)).alias("articles"),
+                                                    F.count(F.when(~F.col("valid"), True)).alias("rejects"))
+            common.write_batch(seen, os.path.join(out_dir, "messages"), batch_id)
+            common.write_batch(batch.where(~F.col("valid")).select("seq", "arrived_at", "value"),
+                               os.path.join(out_dir, "quarantine"), batch_id)
+            _publish(batch.sparkSession, out_dir, batch_id, seen, k, kafka, at_end=False)
         finally:
             batch.unpersist()
 
-    per_interval = (tagged.groupBy(window.alias("w"))
-                    .agg(F.count(F.lit(1)).alias("articles"),
-                         F.count(F.when(~F.col("valid"), True)).alias("rejects"))
-                    .select(F.col("w.start").alias("batch_start"), "articles", "rejects"))
+    return common.start(tagged, checkpoint, record, available_now, interval)
 
-    def record(batch: DataFrame, batch_id: int) -> None:
-        common.write_batch(batch, os.path.join(out_dir, "batch_messages"), batch_id)
-
-    invalid = M.rejected_messages(stream)
-
-    def start(df, mode, name, fn=None, path=None):
-        writer = df.writeStream.outputMode(mode).option("checkpointLocation", os.path.join(checkpoint, name))
-        writer = writer.foreachBatch(fn) if fn else writer.format("parquet").option("path", path)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-            processingTime=f"{interval} seconds")
-        return writer.start()
-
-    return TrendingQueries(
-        counts=start(counts, "append", "counts", publish),
-        messages=start(per_interval, "append", "messages", record),
-        quarantine=start(invalid, "append", "quarantine", path=os.path.join(out_dir, "quarantine")))
 
+def run_to_completion(spark: SparkSession, source: str | DataFrame, out_dir: str, checkpoint: str,
+                      interval: float = TR.BATCH_SECONDS, k: int = TR.TOP_K, max_files_per_trigger: int | None = None,
+                      kafka: tuple[str, str] | None = None) -> None:
+    """Process everything in ``source`` now, then publish the intervals still open."""
+    common.await_completion(start_trending_tags(spark, source, out_dir, checkpoint, interval, k, True,
+                                                max_files_per_trigger, kafka))
+    last = common.last_batch(spark, os.path.join(out_dir, "open"), OPEN)
+    if last is not None:
+        _publish(spark, out_dir, last, spark.createDataFrame([], OPEN), k, kafka, at_end=True)
 
-def final_watermark(query) -> str | None:
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    return mark
 
-
-def flush_open_intervals(spark: SparkSession, source: str, out_dir: str, watermark: str | None,
-                         interval: float = TR.BATCH_SECONDS, k: int = TR.TOP_K) -> None:
-    """Publish the intervals the watermark has not closed when the input ends.
-
-    Intervals ending after ``watermark`` are still in the stream's state; this
-    terminal step computes them from the same source with the batch
-    operators and writes them under ``batch_id=final``.
-    """
-    messages = spark.read.schema(tb.ARTICLE_MESSAGES).parquet(source)
-    if watermark is not None:
-        cutoff = F.convert_timezone(F.lit("UTC"), F.current_timezone(),
-                                    F.lit(watermark.replace("Z", "")).cast("timestamp_ntz")).cast("timestamp")
-        open_start = cutoff - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(float(interval)))
-    else:
-        open_start = None
-    counts = TR.batch_tag_counts(messages, interval)
-    summary = TR.batch_summary(messages, interval)
-    if open_start is not None:
-        counts = counts.where(F.col("batch_start") > open_start)
-        summary = summary.where(F.col("batch_start") > open_start)
-    _write_interval_outputs(counts, out_dir, "final", k)
-    common.write_batch(summary.select("batch_start", "articles", "rejects"),
-                       os.path.join(out_dir, "batch_messages"), "final")
-
-
-def run_to_completion(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                      interval: float = TR.BATCH_SECONDS, k: int = TR.TOP_K, lateness: str = LATENESS,
-                      max_files_per_trigger: int | None = None) -> None:
-    """Process everything in ``source`` now, then publish the open intervals."""
-    queries = start_trending_tags(spark, source, out_dir, checkpoint, interval, k, lateness,
-                                  available_now=True, max_files_per_trigger=max_files_per_trigger)
-    for q in queries.all():
-        common.await_completion(q)
-    flush_open_intervals(spark, source, out_dir, final_watermark(queries.counts), interval, k)
+def results(spark: SparkSession, out_dir: str, k: int = TR.TOP_K) -> DataFrame:
+    """The top ``k`` of every interval with all messages so far: batch_start, rank, tag, count, value."""
+    return _top(common.read_batches(spark, os.path.join(out_dir, "counts"), COUNTS), k)
 
 
 def published(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every published row: batch_start, rank, tag, count, value."""
-    return spark.read.parquet(os.path.join(out_dir, "published")).drop("batch_id")
+    """The messages sent to the tag-count topic: batch_start, rank, key, value."""
+    return common.read_batches(spark, os.path.join(out_dir, "topic", "tag_counts"), TOPIC).drop("batch_id")
 
 
 def summary(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per-interval summary assembled from the message and tag outputs."""
-    msgs = spark.read.parquet(os.path.join(out_dir, "batch_messages")).drop("batch_id")
-    tags = spark.read.parquet(os.path.join(out_dir, "batch_tags")).drop("batch_id")
-    return (msgs.join(tags, "batch_start", "left")
+    """Messages, rejects, distinct tags and mentions of every interval."""
+    seen = (common.read_batches(spark, os.path.join(out_dir, "messages"), MESSAGES).groupBy("batch_start")
+            .agg(F.sum("articles").cast("long").alias("articles"), F.sum("rejects").cast("long").alias("rejects")))
+    tags = (common.read_batches(spark, os.path.join(out_dir, "counts"), COUNTS).groupBy("batch_start", "tag")
+            .agg(F.sum("count").alias("count")).groupBy("batch_start")
+            .agg(F.count(F.lit(1)).alias("unique_tags"), F.sum("count").cast("long").alias("mentions")))
+    return (seen.join(tags, "batch_start", "left")
             .select("batch_start", "articles", "rejects",
                     F.coalesce("unique_tags", F.lit(0)).cast("long").alias("unique_tags"),
                     F.coalesce("mentions", F.lit(0)).cast("long").alias("mentions")))

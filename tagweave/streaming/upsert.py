@@ -1,115 +1,125 @@
 """Streaming upsert of the article store from the article topic.
 
-The store is kept in ``buckets`` hash buckets of the article id.  Each
-micro-batch merges its deliveries field by field (see ``operators.store``)
-into only the buckets its ids fall in, and writes those buckets as version
-``batch_id + 1``; untouched buckets are not read or rewritten.  A version is
-committed by appending one row - its number, folder and the buckets it
-rewrote - to the store's commit log; a reader takes, for every bucket, the
-newest committed version that wrote it.  Version 0 is the initial store.
-
-A micro-batch that Spark replays after a failure finds its version already
-committed and does nothing; one that failed before its commit is recomputed
-from the same committed state and overwrites its uncommitted folder.  Because
-applied deliveries have ``seq`` no greater than the stored ``last_seq``, the
-final store does not depend on how messages were batched.
+The store is a base and, on top of it, one layer per micro-batch that holds only
+the documents the micro-batch changed; the newest layer with a document has its
+current state.  Layers are written as ``versions/version=<n>``, split into hash
+buckets of the article id, and count once ``commits`` lists them, so a failed
+attempt leaves nothing behind that readers see.  :func:`compact` folds the
+layers into a new base while the stream goes on.
+
+A micro-batch that Spark replays after a failure finds its version committed and
+does nothing.  Because applied deliveries have ``seq`` no greater than the
+stored ``last_seq``, the final store does not depend on how messages were
+batched.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from tagweave.operators import store as ST
+from tagweave.plans import versions
+from tagweave.session import checkpointed
 from tagweave.sources import tables as tb
 from tagweave.streaming import common
 
-STORE_SCHEMA = "id BIGINT, last_seq BIGINT, payload STRING"
-COMMIT_SCHEMA = "version BIGINT, path STRING, buckets ARRAY<INT>"
-BUCKETS = 64
+BASE_SCHEMA = "id BIGINT, version BIGINT, last_seq BIGINT, payload STRING, bucket INT"
+BUCKETS = 64  # parts of a layer, so that a small micro-batch reads few files
 
 
-def bucket_of(id_col, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(id_col), F.lit(buckets)).cast("int")
+def bucket_of(article_id: Column) -> Column:
+    return F.pmod(F.xxhash64(article_id), F.lit(BUCKETS)).cast("int")
 
 
 def _commits(spark: SparkSession, root: str) -> DataFrame:
     try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(os.path.join(root, "_commits"))
+        return spark.read.schema(tb.STORE_COMMITS).parquet(os.path.join(root, "commits"))
     except AnalysisException:
-        return spark.createDataFrame([], COMMIT_SCHEMA)
+        return spark.createDataFrame([], tb.STORE_COMMITS)
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    return _commits(spark, root).select(F.max("version")).first()[0]
+def _write_base(documents: DataFrame, root: str, upto: int) -> None:
+    """Write the store as of version ``upto`` and commit it as the new base."""
+    versions.write_version(documents.withColumn("bucket", bucket_of(F.col("id"))), os.path.join(root, "base"), upto)
 
 
-def _bucket_paths(spark: SparkSession, root: str, buckets: list[int] | None = None) -> list[str]:
-    """Folder of the newest committed version of each bucket (optionally a subset).
+def _write_layer(documents: DataFrame, root: str, version: int) -> None:
+    spark = documents.sparkSession
+    path = os.path.join(root, "versions", f"version={version}")
+    (documents.withColumn("bucket", bucket_of(F.col("id"))).write.mode("overwrite").partitionBy("bucket").parquet(path))
+    commit = spark.range(1).select(F.lit(version).cast("bigint").alias("version"), F.current_timestamp().alias("committed_at"),
+                                   F.sequence(F.lit(0), F.lit(BUCKETS - 1)).alias("buckets"))
+    commit.write.mode("overwrite").parquet(os.path.join(root, "commits", f"attempt={version}"))
 
-    The commit log has one row per version, so this small table is read on
-    the driver; its size grows with versions, not with data.
-    """
-    rows = (_commits(spark, root).select("version", "path", F.explode("buckets").alias("bucket"))
-            .groupBy("bucket").agg(F.max_by("path", "version").alias("path"))
-            .collect())
-    wanted = None if buckets is None else set(buckets)
-    return [os.path.join(r.path, f"bucket={r.bucket}") for r in rows if wanted is None or r.bucket in wanted]
-
-
-def _write_version(df: DataFrame, root: str, version: int, buckets: int) -> None:
-    spark = df.sparkSession
-    path = os.path.join(root, f"v={version}")
-    staged = df.withColumn("bucket", bucket_of(F.col("id"), buckets))
-    staged.write.mode("overwrite").partitionBy("bucket").parquet(path)
-    written = [r.bucket for r in spark.read.parquet(path).select("bucket").distinct().collect()]
-    commit = spark.createDataFrame([(version, path, sorted(written))], COMMIT_SCHEMA)
-    commit.coalesce(1).write.mode("append").parquet(os.path.join(root, "_commits"))
 
+def _store(spark: SparkSession, root: str, wanted: DataFrame | None = None) -> DataFrame:
+    """``id``, ``version``, ``last_seq``, ``payload`` of all documents, or of the ids in ``wanted``."""
+    base_root = os.path.join(root, "base")
+    upto = versions.latest_version(spark, base_root)
+    base = versions.read_latest(spark, base_root, BASE_SCHEMA)
+    newer = _commits(spark, root).where(F.col("version") > upto)
+    if newer.isEmpty():
+        layers = spark.createDataFrame([], tb.STORE_VERSIONS)
+    else:
+        layers = spark.read.schema(tb.STORE_VERSIONS).parquet(os.path.join(root, "versions")).where(F.col("version") > upto)
+    if wanted is not None:
+        base, layers = (part.join(wanted, "id", "left_semi") for part in (base, layers))
+    changed = ST.committed_documents(layers, newer)
+    rest = base.select("id", "version", "last_seq", "payload").join(changed.select("id"), "id", "left_anti")
+    return rest.unionByName(changed)
 
-def _read(spark: SparkSession, paths: list[str]) -> DataFrame:
-    if not paths:
-        return spark.createDataFrame([], STORE_SCHEMA)
-    return spark.read.schema(STORE_SCHEMA).parquet(*paths)
 
-
-def start_store_upsert(spark: SparkSession, source: str, store_root: str, checkpoint: str,
+def start_store_upsert(spark: SparkSession, source: str | DataFrame, store_root: str, checkpoint: str,
                        initial_store: DataFrame, available_now: bool = False,
                        max_files_per_trigger: int | None = None, trigger_seconds: float = 5.0,
-                       buckets: int = BUCKETS):
-    if latest_version(spark, store_root) is None:
-        _write_version(initial_store.select("id", "last_seq", "payload"), store_root, 0, buckets)
+                       on_change: Callable[[DataFrame, DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Keep the store at ``store_root`` up to date; it starts as ``initial_store``, which may be empty.
+
+    ``on_change(before, after, batch_id)`` gets the touched documents of each
+    micro-batch before it is committed; after a failure it is called again.
+    """
+    if versions.latest_version(spark, os.path.join(store_root, "base")) is None:
+        _write_base(initial_store.select("id", F.lit(0).cast("bigint").alias("version"), "last_seq", "payload"), store_root, 0)
     stream = common.topic_stream(spark, source, tb.ARTICLE_MESSAGES, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        target = batch_id + 1
-        current = latest_version(spark, store_root)
-        if current is not None and current >= target:
+        version = batch_id + 1
+        if not _commits(spark, store_root).where(F.col("version") == version).isEmpty():
             return
         deliveries, rejects = ST.parse_deliveries(batch)
-        common.write_batch(rejects, os.path.join(store_root, "_quarantine"), batch_id)
-        deliveries = deliveries.withColumn("_bucket", bucket_of(F.col("id"), buckets)).persist()
+        common.write_batch(rejects, os.path.join(store_root, "quarantine"), batch_id)
+        deliveries = deliveries.persist()
         try:
-            touched = [r._bucket for r in deliveries.select("_bucket").distinct().collect()]
-            if not touched:
-                spark.createDataFrame([(target, "", [])], COMMIT_SCHEMA).coalesce(1).write.mode("append") \
-                    .parquet(os.path.join(store_root, "_commits"))
-                return
-            base = _read(spark, _bucket_paths(spark, store_root, touched))
-            merged = ST.merge_store(base, deliveries.drop("_bucket"))
-            _write_version(merged, store_root, target, buckets)
+            touched = _store(spark, store_root, deliveries.select("id").distinct()).drop("version")
+            merged = ST.merge_store(touched, deliveries)
+            if on_change is not None:
+                merged = checkpointed(merged)
+                on_change(touched, merged, batch_id)
+            _write_layer(merged, store_root, version)
         finally:
             deliveries.unpersist()
 
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=f"{trigger_seconds} seconds")
-    return writer.start()
+    return common.start(stream, checkpoint, merge, available_now, trigger_seconds)
+
+
+def compact(spark: SparkSession, store_root: str) -> int:
+    """Fold all committed layers into a new base and return its version.
+
+    Layers committed meanwhile stay on top of it.  Until the base is committed,
+    readers use the old one.  Compacting again changes no document.
+    """
+    upto = _commits(spark, store_root).agg(F.max("version")).first()[0]
+    if upto is not None and upto > versions.latest_version(spark, os.path.join(store_root, "base")):
+        _write_base(_store(spark, store_root).where(F.col("version") <= upto), store_root, upto)
+    return versions.latest_version(spark, os.path.join(store_root, "base"))
 
 
 def current_store(spark: SparkSession, store_root: str) -> DataFrame:
-    """The store as of the latest commit: every bucket at its newest version."""
-    return _read(spark, _bucket_paths(spark, store_root))
+    """The store as of the latest commit: ``id``, ``last_seq``, ``payload``."""
+    return _store(spark, store_root).drop("version")

@@ -1,16 +1,12 @@
 """Sliding-window trending tags and per-article daily tags as streaming queries.
 
-Both keep per-window state in Spark's state store, close a window when the
-``arrived_at`` watermark passes its end, and write what the closed windows
-produce under the micro-batch id.  With a finite input,
-:func:`run_sliding_to_completion` and :func:`run_daily_to_completion` add the
-windows still open at the end from the same source.
-
-* sliding: (window, tag) counts over windows of ``window`` length starting
-  every ``slide``; each closed window publishes its top ``k``.
-* daily articles: per (day, article id) the first message of the day
-  (``min_by`` on seq, so batching does not matter), then distinct articles
-  per (day, tag) summed over micro-batches.
+Each micro-batch appends partial results under its id, and a result combines
+all of them, so it doesn't depend on batching, restarts or how late a message
+comes:
+
+* sliding: mentions per slide slot and tag; a window sums its slots;
+* daily articles: the first message of each article and day (by seq), from
+  which distinct articles per day and tag are counted.
 """
 
 from __future__ import annotations
@@ -18,99 +14,45 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tagweave.functions import tags as TG
-from tagweave.functions import timeutil as TU
-from tagweave.operators import messages as M
-from tagweave.operators import ranking as R
 from tagweave.operators import trending as TR
 from tagweave.sources import tables as tb
 from tagweave.streaming import common
 
-LATENESS = "3 hours"
+SLOTS = "slot TIMESTAMP, tag STRING, n BIGINT"
+FIRSTS = "day DATE, id BIGINT, first STRUCT<seq: BIGINT, tags: ARRAY<STRING>>"
 
 
-def _start(df, name, checkpoint, fn, available_now, trigger_seconds):
-    writer = (df.writeStream.outputMode("append").option("checkpointLocation", os.path.join(checkpoint, name))
-              .foreachBatch(fn))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=f"{trigger_seconds} seconds")
-    return writer.start()
+def start_sliding_top_tags(spark: SparkSession, source: str | DataFrame, out_dir: str, checkpoint: str,
+                           slide_minutes: int = 5, available_now: bool = False,
+                           max_files_per_trigger: int | None = None, trigger_seconds: float = 60.0) -> StreamingQuery:
+    stream = common.topic_stream(spark, source, tb.ARTICLE_MESSAGES, max_files_per_trigger)
 
+    def record(batch: DataFrame, batch_id: int) -> None:
+        common.write_batch(TR.slot_counts(batch, slide_minutes), os.path.join(out_dir, "slots"), batch_id)
 
-def _watermark_of(query):
-    return ((query.lastProgress or {}).get("eventTime") or {}).get("watermark")
+    return common.start(stream, checkpoint, record, available_now, trigger_seconds)
 
 
-def _instant(text):
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(),
-                              F.lit(text.replace("Z", "")).cast("timestamp_ntz")).cast("timestamp")
+def sliding_top_tags(spark: SparkSession, out_dir: str, window_minutes: int = 60, slide_minutes: int = 5,
+                     k: int = TR.TOP_K) -> DataFrame:
+    """Top ``k`` tags of every sliding window with all messages so far."""
+    slots = common.read_batches(spark, os.path.join(out_dir, "slots"), SLOTS)
+    return TR.top_tags_of_windows(slots, window_minutes, slide_minutes, k)
 
 
-def start_sliding_top_tags(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                           window_minutes: int = 60, slide_minutes: int = 5, k: int = TR.TOP_K,
-                           lateness: str = LATENESS, available_now: bool = False,
-                           max_files_per_trigger: int | None = None, trigger_seconds: float = 60.0):
+def start_daily_articles(spark: SparkSession, source: str | DataFrame, out_dir: str, checkpoint: str,
+                         available_now: bool = False, max_files_per_trigger: int | None = None,
+                         trigger_seconds: float = 60.0) -> StreamingQuery:
     stream = common.topic_stream(spark, source, tb.ARTICLE_MESSAGES, max_files_per_trigger)
-    mentions = (M.with_message_tags(stream).withWatermark("arrived_at", lateness)
-                .select("arrived_at", TG.explode_present("tags").alias("tag")).where(F.col("tag").isNotNull()))
-    window = F.window("arrived_at", f"{window_minutes} minutes", f"{slide_minutes} minutes")
-    counts = (mentions.groupBy(window.alias("w"), "tag").agg(F.count(F.lit(1)).alias("count"))
-              .select(F.col("w.start").alias("window_start"), "tag", "count"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        top = R.top_k_per_group(batch, ["window_start"], k, R.count_desc_tag_asc())
-        common.write_batch(top.select("window_start", F.col("rank").cast("int").alias("rank"), "tag", "count"),
-                           os.path.join(out_dir, "sliding"), batch_id)
-
-    return _start(counts, "sliding", checkpoint, publish, available_now, trigger_seconds)
-
-
-def run_sliding_to_completion(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                              window_minutes: int = 60, slide_minutes: int = 5, k: int = TR.TOP_K,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
-    query = start_sliding_top_tags(spark, source, out_dir, checkpoint, window_minutes, slide_minutes, k,
-                                   available_now=True, max_files_per_trigger=max_files_per_trigger)
-    common.await_completion(query)
-    mark = _watermark_of(query)
-    rest = TR.sliding_trending_tags(spark.read.schema(tb.ARTICLE_MESSAGES).parquet(source),
-                                    window_minutes, slide_minutes, k)
-    if mark is not None:
-        closes = F.col("window_start") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(window_minutes))
-        rest = rest.where(closes > _instant(mark))
-    common.write_batch(rest, os.path.join(out_dir, "sliding"), "final")
-    return spark.read.parquet(os.path.join(out_dir, "sliding")).drop("batch_id")
-
-
-def start_daily_articles(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                         lateness: str = LATENESS, available_now: bool = False,
-                         max_files_per_trigger: int | None = None, trigger_seconds: float = 60.0):
-    stream = common.topic_stream(spark, source, tb.ARTICLE_MESSAGES, max_files_per_trigger)
-    ided = M.with_article_id(stream).where(F.col("id").isNotNull() & TG.message_valid(F.col("doc")))
-    firsts = (ided.withWatermark("arrived_at", lateness)
-              .select("arrived_at", "id", "seq", TG.message_tags(F.col("doc"), distinct=True).alias("tags"))
-              .groupBy(F.window("arrived_at", "1 day").alias("w"), "id")
-              .agg(F.min_by("tags", "seq").alias("tags")))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        per_tag = (batch.select(TU.utc_date(F.col("w.start")).alias("day"), TG.explode_present("tags").alias("tag"))
-                   .where(F.col("tag").isNotNull()).groupBy("day", "tag").agg(F.count(F.lit(1)).alias("articles")))
-        common.write_batch(per_tag, os.path.join(out_dir, "daily"), batch_id)
-
-    return _start(firsts, "daily", checkpoint, publish, available_now, trigger_seconds)
-
-
-def run_daily_to_completion(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    query = start_daily_articles(spark, source, out_dir, checkpoint, available_now=True,
-                                 max_files_per_trigger=max_files_per_trigger)
-    common.await_completion(query)
-    mark = _watermark_of(query)
-    rest = TR.deduplicated_daily_tags(spark.read.schema(tb.ARTICLE_MESSAGES).parquet(source))
-    if mark is not None:
-        day_end = F.timestamp_seconds((F.unix_date(F.date_add("day", 1)).cast("long") * 86400))
-        rest = rest.where(day_end > _instant(mark))
-    common.write_batch(rest, os.path.join(out_dir, "daily"), "final")
-    every = spark.read.parquet(os.path.join(out_dir, "daily")).drop("batch_id")
-    return every.groupBy("day", "tag").agg(F.sum("articles").cast("long").alias("articles"))
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        common.write_batch(TR.first_of_day(batch), os.path.join(out_dir, "firsts"), batch_id)
+
+    return common.start(stream, checkpoint, record, available_now, trigger_seconds)
+
+
+def daily_article_tags(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Distinct articles per UTC day and tag with all messages so far."""
+    return TR.articles_per_day_and_tag(common.read_batches(spark, os.path.join(out_dir, "firsts"), FIRSTS))

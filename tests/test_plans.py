@@ -12,7 +12,7 @@ PLAIN_QUERIES = ["stored_tags", "tag_popularity", "top_20_tags", "message_tags",
                  "batch_summary", "daily_top_tags", "board_state", "board_drift", "redelivery_stats",
                  "latest_delivery_per_article", "article_detail_enrichment", "detail_fetch_outcomes",
                  "paged_article_scan", "page_cutoff", "tag_cooccurrence", "snapshot_tag_counts",
-                 "approx_distinct_tags", "sliding_trending_tags", "tag_variants"]
+                 "approx_distinct_tags", "tag_variants", "tag_engagement", "trending_publication_lag"]
 
 
 def _plan(df) -> str:
@@ -51,10 +51,11 @@ def test_status_filter_reaches_the_scan(spark, sf0001):
     assert "EqualTo(status,200)" in plan
 
 
-def test_spread_only_small_few_partition_scans(spark, sf001):
+def test_scans_are_dealt_out_only_on_request(spark, sf0001):
     from tagweave.sources import tables
-    raw = tables.read_table(spark, sf001, "article_messages", spread_out=False)
-    target = spark.sparkContext.defaultParallelism
-    assert tables.spread(raw, min_partitions=target).rdd.getNumPartitions() >= min(target, 2)
-    assert tables.spread(raw, max_bytes=10).rdd.getNumPartitions() == raw.rdd.getNumPartitions()
-    assert tables.spread(raw, min_partitions=1).rdd.getNumPartitions() == raw.rdd.getNumPartitions()
+    assert "Exchange" not in _plan(tables.article_messages(spark, sf0001))
+    spark.conf.set(tables.MIN_PARTITIONS, "3")
+    try:
+        assert tables.article_messages(spark, sf0001).rdd.getNumPartitions() == 3
+    finally:
+        spark.conf.unset(tables.MIN_PARTITIONS)

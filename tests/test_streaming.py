@@ -78,16 +78,20 @@ def test_cumulative_counts_stream(spark, sf001, scratch):
 def test_trending_stream_equals_replay(spark, sf001, scratch):
     files = _split(tables.table_path(sf001, "article_messages"), scratch)
     topic, out, ck = (os.path.join(scratch, x) for x in ("topic", "out", "ck"))
-    _release(files, topic, 2)
-    for q in STR.start_trending_tags(spark, topic, out, ck, available_now=True, max_files_per_trigger=1).all():
-        common.await_completion(q)
-    _release(files, topic, PARTS)
-    STR.run_to_completion(spark, topic, out, ck, max_files_per_trigger=1)
+    sent = set()
+    for upto in (2, 4, PARTS):  # each stop publishes what is open, and the next start goes on
+        _release(files, topic, upto)
+        STR.run_to_completion(spark, topic, out, ck, max_files_per_trigger=1)
+        assert sent <= {r.batch_start for r in STR.published(spark, out).select("batch_start").collect()}
+        sent = {r.batch_start for r in STR.published(spark, out).select("batch_start").collect()}
     messages = tables.article_messages(spark, sf001)
     cols = ["batch_start", "rank", "tag", "count"]
-    assert _rows(STR.published(spark, out), cols) == _rows(TR.batch_top_tags(messages), cols)
-    for row in STR.published(spark, out).limit(20).collect():
-        assert json.loads(row.value) == {"tag": row.tag, "count": row["count"]}
+    assert _rows(STR.results(spark, out), cols) == _rows(TR.batch_top_tags(messages), cols)
+    published = STR.published(spark, out)
+    assert published.groupBy("batch_start", "rank").count().where("count > 1").isEmpty()
+    assert sent == {r.batch_start for r in TR.batch_top_tags(messages).select("batch_start").collect()}
+    for row in published.limit(20).collect():
+        assert json.loads(row.value)["tag"] == row.key
     summary_cols = ["batch_start", "articles", "rejects", "unique_tags", "mentions"]
     assert _rows(STR.summary(spark, out), summary_cols) == _rows(TR.batch_summary(messages), summary_cols)
     quarantined = spark.read.parquet(os.path.join(out, "quarantine"))
@@ -107,6 +111,37 @@ def test_store_upsert_stream(spark, sf001, scratch, per_trigger):
     expected = {r.id: (r.last_seq, json.loads(r.payload)) for r in
                 ST.article_store_merge(store, tables.article_messages(spark, sf001)).collect()}
     assert got == expected
+    SU.compact(spark, root)
+    assert {r.id: (r.last_seq, json.loads(r.payload)) for r in SU.current_store(spark, root).collect()} == expected
+
+
+def test_late_messages_and_an_empty_store(spark, scratch):
+    """Arrivals at 10, 20, 21, 12 and 22 h in micro-batches of their own (made-up articles)."""
+    from tagweave.operators import popularity as P
+    from tagweave.streaming import popularity as SP
+    topic, out, ck = (os.path.join(scratch, x) for x in ("topic", "out", "ck"))
+    for seq, hour in enumerate((10, 20, 21, 12, 22)):
+        value = json.dumps({"id": seq % 2, "tags": f"at{hour}, shared"})
+        (spark.createDataFrame([(seq, value)], "seq bigint, value string")
+         .selectExpr("seq", f"timestamp'2026-03-01 {hour}:00:00Z' arrived_at", "value").coalesce(1).write.mode("append").parquet(topic))
+        STR.run_to_completion(spark, topic, out, ck)
+    messages = spark.read.schema(tables.ARTICLE_MESSAGES).parquet(topic)
+    cols = ["batch_start", "rank", "tag", "count"]
+    assert _rows(STR.results(spark, out), cols) == _rows(TR.batch_top_tags(messages), cols)
+    assert STR.published(spark, out).count() == 10
+    nothing = spark.createDataFrame([], tables.STORED_ARTICLES)
+    live = os.path.join(scratch, "live")
+    common.await_completion(SP.start_live_popularity(spark, topic, live, ck + "-live", nothing, True, 1))
+    recount = P.tag_popularity(ST.article_store_merge(nothing, messages))
+    assert _rows(SP.live_popularity(spark, live).where("count > 0"), ["tag", "count"]) == _rows(recount, ["tag", "count"])
+
+
+def test_kafka_messages_have_one_order(spark):
+    rows = [(p, o, f"{p}-{o}") for p in range(3) for o in range(4)]
+    records = (spark.createDataFrame(rows, "partition int, offset bigint, value string")
+               .selectExpr("*", "null key", "timestamp'2026-03-01 00:00:00Z' timestamp"))
+    seq = {r.value: r.seq for r in common.numbered(records).collect()}
+    assert len(set(seq.values())) == 12 and all(seq[f"{p}-{o}"] < seq[f"{p}-{o + 1}"] for p in range(3) for o in range(3))
 
 
 def test_sliding_and_daily_streams_equal_replay(spark, sf001, scratch):
@@ -115,11 +150,12 @@ def test_sliding_and_daily_streams_equal_replay(spark, sf001, scratch):
     topic = os.path.join(scratch, "topic")
     _release(files, topic, PARTS)
     messages = tables.article_messages(spark, sf001)
-    sliding = SW.run_sliding_to_completion(spark, topic, os.path.join(scratch, "s_out"),
-                                           os.path.join(scratch, "s_ck"), max_files_per_trigger=1)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    common.await_completion(SW.start_sliding_top_tags(spark, topic, out, ck, available_now=True, max_files_per_trigger=1))
+    sliding = SW.sliding_top_tags(spark, out)
     cols = ["window_start", "rank", "tag", "count"]
     assert _rows(sliding, cols) == _rows(TR.sliding_trending_tags(messages), cols)
-    daily = SW.run_daily_to_completion(spark, topic, os.path.join(scratch, "d_out"),
-                                       os.path.join(scratch, "d_ck"), max_files_per_trigger=2)
+    common.await_completion(SW.start_daily_articles(spark, topic, out, ck + "-daily", available_now=True, max_files_per_trigger=2))
+    daily = SW.daily_article_tags(spark, out)
     cols = ["day", "tag", "articles"]
     assert _rows(daily, cols) == _rows(TR.deduplicated_daily_tags(messages), cols)

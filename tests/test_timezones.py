@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tagweave.plans import catalog
+from tagweave.plans import catalog, streams
 from tests.compare import spark_multiset
 
 QUERIES = ["daily_top_tags", "approx_distinct_tags", "published_day_tag_trend", "tag_popularity_window",
@@ -14,7 +14,7 @@ QUERIES = ["daily_top_tags", "approx_distinct_tags", "published_day_tag_trend",
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_same_answer_in_another_session_zone(spark, sf001, name):
-    query = getattr(catalog, name)
+    query = getattr(catalog, name, None) or getattr(streams, name)
     utc = query(spark, sf001)
     expected = spark_multiset(utc, utc.columns)
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
