@@ -87,10 +87,19 @@ def json_text(value: Column) -> Column:
     return F.to_json(value)
 
 
+# VARIANT keeps 1.0 as a decimal without fraction digits, but integers of up to 64 bits as BIGINT.
+_WHOLE_DECIMAL = r"^DECIMAL\((1[0-8]|[1-9]),0\)$"
+
+
+def value_text(value: Column) -> Column:
+    """JSON text of a variant in which a number written ``1.0`` stays ``1.0``."""
+    return F.when(json_type(value).rlike(_WHOLE_DECIMAL), F.concat(F.to_json(value), F.lit(".0"))).otherwise(F.to_json(value))
+
+
 def element_texts(values: Column) -> Column:
     """Map ``array<variant>`` to strings: strings as such, others as JSON text."""
     return F.transform(values, lambda e: F.when(is_string(e), F.variant_get(e, "$", "string"))
-                       .otherwise(F.to_json(e)))
+                       .otherwise(value_text(e)))
 
 
 def quote_json_string(text: Column) -> Column:

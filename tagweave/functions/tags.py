@@ -59,7 +59,7 @@ def stored_tags(payload: Column | str) -> Column:
     return (F.when(tags.isNull() | F.is_variant_null(tags), empty_tags())
             .when(kind == J.STRING_TYPE, from_string)
             .when(kind.startswith("ARRAY"), from_array)
-            .otherwise(F.array(J.json_text(tags))))
+            .otherwise(F.array(J.value_text(tags))))
 
 
 def message_parts(doc: Column) -> tuple[Column, Column]:
@@ -85,7 +85,7 @@ def message_parts(doc: Column) -> tuple[Column, Column]:
                        F.when(text == "", empty_tags()).otherwise(F.split(text, MESSAGE_SEPARATOR)))
                  .when(kind.startswith("ARRAY"),
                        J.element_texts(F.try_variant_get(tags, "$", "array<variant>")))
-                 .otherwise(F.split(J.json_text(tags), MESSAGE_SEPARATOR)))
+                 .otherwise(F.split(J.value_text(tags), MESSAGE_SEPARATOR)))
     raw = F.when(valid, F.concat(from_list, from_tags)).otherwise(empty_tags())
     return valid, raw
 

@@ -189,8 +189,10 @@ def article_change_log(store: DataFrame, messages: DataFrame) -> DataFrame:
     rows = (field_rows(old, "last_seq").where(F.col("key").isNotNull()).withColumn("_new", F.lit(False))
             .unionByName(fields.withColumn("_new", F.lit(True))))
     with_old = previous_value(rows, ["id", "key"], "ord", "value_json", "old_json")
-    changes = with_old.where(F.col("_new") & (F.col("old_json").isNull()
-                                              | (F.col("old_json") != F.col("value_json"))))
+    number = "decimal(38,18)"  # 1 and 1e0 are the same number
+    same = (F.col("old_json") == F.col("value_json")) | F.coalesce(
+        F.col("old_json").try_cast(number) == F.col("value_json").try_cast(number), F.lit(False))
+    changes = with_old.where(F.col("_new") & (F.col("old_json").isNull() | ~same))
     return changes.select("id", F.col("ord").alias("seq"), F.col("key").alias("field"),
                           "old_json", F.col("value_json").alias("new_json"))
 

@@ -116,3 +116,16 @@ def test_compaction_keeps_the_newest_committed_document(spark, sf001):
         v AS (SELECT DISTINCT v.id, v.version, v.last_seq, v.payload FROM '{sf001}/store_versions.parquet' v JOIN c USING (version, bucket))
         SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC) = 1""").fetchall()
     assert sorted(tuple(r) for r in catalog.store_compaction(spark, sf001).collect()) == sorted(expected)
+
+
+def test_numbers_keep_their_text_and_value(spark):
+    from tagweave.operators import messages as M
+    from tagweave.operators import popularity as P
+    from tagweave.operators import store as ST
+    texts = ['{"id":1,"tags":1.0}', '{"id":2,"tags":[1.0,2,"x"]}', '{"id":3,"tags":12}', '{"id":4,"tags":1.5}']
+    store = spark.createDataFrame([(i, 0, t) for i, t in enumerate(texts)], STORE)
+    assert [r.tags for r in P.stored_tags(store).orderBy("id").collect()] == [["1.0"], ["1.0", "2", "x"], ["12"], ["1.5"]]
+    log = (spark.createDataFrame([(1, '{"id":9,"a":1,"b":1}'), (2, '{"id":9,"a":1e0,"b":2}')], "seq bigint, value string")
+           .selectExpr("seq", "timestamp'2026-03-01 00:00:00Z' arrived_at", "value"))
+    assert [r.field for r in ST.article_change_log(store.limit(0), log).where("seq = 2").collect()] == ["b"]
+    assert M.message_tags(spark.createDataFrame([(1, texts[0])], "seq bigint, value string")).first().tags == ["1.0"]
