@@ -1,7 +1,7 @@
 """URL filters: allow and block rules for hosts and paths, matched by a sort-merge range join.
 
 A rule ``example.com/en/`` covers its host, all subdomains, and every path that
-starts with its path.  Written with the host reversed (``com,example``) and the
+starts with its path.  Written with the host reversed (``com.example``) and the
 path behind it, everything that a rule covers for one host lies in one interval
 of the sorted keys.  URLs and interval ends are sorted together and swept: an
 interval that begins is pushed on a stack, one that ends is popped, and a URL
@@ -49,7 +49,7 @@ def _intervals(rules: DataFrame) -> DataFrame:
                    F.struct(F.concat(path, F.unhex(F.lit("FF"))).alias("at"), F.lit(-1).alias("step"),
                             F.lit(None).cast(_RULE).alias("rule")))
     labels = _reversed_labels(F.col("host"))
-    return clean.select(F.array_join(labels, ",").alias("domain"), F.size(labels).alias("labels"),
+    return clean.select(F.array_join(labels, ".").alias("domain"), F.size(labels).alias("labels"),
                         F.explode(ends).alias("end")).select("domain", "labels", "end.*")
 
 
@@ -76,7 +76,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
     urls = pages.select(F.col(id_column).alias("_id"), url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     labels = _reversed_labels(F.col("host"))
     domains = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most_labels or 1))),
-                          lambda n: F.array_join(F.slice(labels, F.lit(1), n), ","))
+                          lambda n: F.array_join(F.slice(labels, F.lit(1), n), "."))
     asked = (urls.withColumn("_domains", domains)
              .select("*", F.size("_domains").alias("_asked"), F.explode("_domains").alias("domain")).drop("_domains")
              .select("domain", F.pmod(F.xxhash64("_id", "path"), F.lit(spread)).cast("int").alias("part"),

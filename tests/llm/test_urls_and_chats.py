@@ -16,7 +16,7 @@ RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.
 
 def test_url_rules(spark):
     pick = random.Random(4)
-    urls = [None, "", "no scheme/en/", "http://", "http://com/", "http://WWW.Example.COM/en/x?y://z/#q", "a://b\n.net/fr/\nx",
+    urls = [None, "", "no scheme/en/", "http://", "http://com/", "http://com,example/en/", "http://WWW.Example.COM/en/x?y://z/#q", "a://b\n.net/fr/\nx",
             "http://example.com/en/news/older", "http://xexample.com/en/", "http://example.com", "http://a.b.c.d.net/fr/"]
     urls += [f"https://{pick.choice(['', 'www.', 'm.www.'])}{pick.choice(['example', 'other'])}.{pick.choice(['com', 'net', 'org'])}"
              f"{pick.choice(['', '/', '/en', '/en/', '/en/news/', '/en/news/older', '/fr/1', '/es/2', '/es'])}"
