@@ -14,7 +14,7 @@ out of it without a Python UDF:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 JSON_SPACE = " \t\n\r"  # white space allowed around a JSON value
@@ -46,6 +46,16 @@ def strict_array(text: Column | str) -> Column:
     return _single_value(F.col(text) if isinstance(text, str) else text, "[", "array<variant>")
 
 
+def with_parsed(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """``df`` with the parsed ``value`` as column ``name``, computed once for each row.
+
+    Spark moves a filter on a plain column below the projection that computes
+    it, which parses each text again for every field tested.  It can't move one
+    below a generator.
+    """
+    return df.select(*[c for c in df.columns if c != name], F.explode_outer(F.array(value)).alias(name))
+
+
 def field(obj: Column, name: str) -> Column:
     """Top-level field ``name`` of a variant object (NULL when absent)."""
     return F.try_variant_get(obj, f"$.{name}", "variant")

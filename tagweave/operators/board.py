@@ -10,16 +10,17 @@ partial aggregation in batch and keeps as checkpointed state in a stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagweave.functions import jsonfields as J
 from tagweave.functions import timeutil as TU
 from tagweave.operators import ranking as R
-from tagweave.session import checkpointed
+from tagweave.session import checkpointed, stored
 
 TOP_K = 10
 REFRESH_SECONDS = 2.0
+FANOUT = 8  # time ranges of one level that make up a range of the next
 
 ENTRY = "struct<tag:string,count:bigint>"
 
@@ -31,12 +32,13 @@ def decode_tag_counts(messages: DataFrame) -> DataFrame:
     Usable: a strict JSON object whose ``tag`` is a string and ``count`` an
     integer.  The message key is not used.
     """
-    doc = J.strict_object(F.col("value"))
+    doc = F.col("doc")
     tag = J.string_value(J.field(doc, "tag"))
     count = J.integer_field(doc, "count")
     usable = doc.isNotNull() & tag.isNotNull() & count.isNotNull()
-    return messages.select("seq", "arrived_at", usable.alias("usable"),
-                           F.when(usable, tag).alias("tag"), F.when(usable, count).alias("count"))
+    parsed = J.with_parsed(messages, J.strict_object("value"), "doc")
+    return parsed.select("seq", "arrived_at", usable.alias("usable"),
+                         F.when(usable, tag).alias("tag"), F.when(usable, count).alias("count"))
 
 
 def usable_tag_counts(messages: DataFrame) -> DataFrame:
@@ -140,6 +142,31 @@ def published_board(counts: DataFrame) -> DataFrame:
     return placed.select("tag", "count", "last_batch", "publications", F.col("first_seen").cast("bigint").alias("first_seen"))
 
 
+def _span_nodes(first: Column, end: Column, levels: int) -> Column:
+    """The fewest aligned ranges that make up ``[first, end)``, as an array of (level, node).
+
+    A range of level n holds ``FANOUT ** n`` numbers.  At each level those are
+    taken that lie in no whole range of the level above.
+    """
+    def nodes(low: Column, high: Column, level: int) -> Column:
+        none = F.array().cast("array<struct<level:int,node:bigint>>")
+        return F.when(low < high, F.transform(F.sequence(low, high - 1), lambda n: F.struct(
+            F.lit(level).alias("level"), n.alias("node")))).otherwise(none)
+
+    found = []
+    for level in range(levels + 1):
+        size, above = F.lit(FANOUT ** level), F.lit(FANOUT ** (level + 1))
+        low, high = F.ceil(first / size), F.floor(end / size)
+        low_above, high_above = F.ceil(first / above), F.floor(end / above)
+        if level == levels:
+            found.append(nodes(low, high, level))
+        else:
+            inner = low_above < high_above
+            found.append(nodes(low, F.when(inner, low_above * FANOUT).otherwise(high), level))
+            found.append(nodes(F.when(inner, high_above * FANOUT).otherwise(high), high, level))
+    return F.concat(*found)
+
+
 def board_refresh(messages: DataFrame, refresh_seconds: float = REFRESH_SECONDS, k: int = TOP_K,
                   block_seconds: float = 3600.0) -> DataFrame:
     """The board as each refresh shows it, over the history of the topic.
@@ -150,50 +177,52 @@ def board_refresh(messages: DataFrame, refresh_seconds: float = REFRESH_SECONDS,
     Plan, with no cross product and no task holding the whole history:
 
     1. per tag, in refresh-time order, keep the running latest-seq count and
-       smallest seq; each change becomes a segment ``[t_from, t_to)`` of
-       refresh times during which the tag shows that state;
+       smallest seq; each change begins a segment of refresh times during which
+       the tag shows that state;
     2. totals at T are running sums of per-T deltas (new tags, count changes),
-       summed inside fixed time blocks plus a prefix over blocks;
-    3. the top ``k`` at T is chosen among the tags that change inside T's
-       block and the top ``k`` of the tags that stay constant over the whole
-       block (no other constant tag can reach the top ``k``).  Changing tags
-       are expanded only over the refresh times of their own block.
+       summed inside blocks of ``block_seconds`` plus a prefix over blocks;
+    3. each segment is cut into a few aligned time ranges, whose number grows
+       with the logarithm of its length.  A range keeps its top ``k``, and the
+       top ``k`` at T is chosen among those of the ranges that hold T, one for
+       each level.
     """
     refresh_us = int(refresh_seconds * 1_000_000)
     block_us = int(block_seconds * 1_000_000)
-    if block_us % refresh_us:
-        raise ValueError("block length must be a multiple of the refresh interval")
-    us = lambda c: F.unix_micros(c)
-    t_of = lambda ts: us(ts) - F.pmod(us(ts), F.lit(refresh_us)) + F.lit(refresh_us)
-    block_of = lambda t: ((t - F.pmod(t, F.lit(block_us))) / F.lit(block_us)).cast("long")
+
+    def refresh_of(arrived: Column) -> Column:
+        """Number of the refresh, counted from the epoch, that first shows a message."""
+        return F.floor(F.unix_micros(arrived) / F.lit(refresh_us)) + 1
 
     # Both inputs below feed several branches; they are checkpointed once so
     # the topic is read and decoded a single time.
-    refresh_times = checkpointed(messages.select(t_of(F.col("arrived_at")).alias("t")).distinct()
-                                .withColumn("_block", block_of(F.col("t"))))
-
-    # 1. state per tag at each refresh time where it received messages.
-    usable = usable_tag_counts(messages).withColumn("t", t_of(F.col("arrived_at")))
+    times = checkpointed(messages.select(refresh_of(F.col("arrived_at")).alias("t")).distinct())
+    earliest, latest = times.agg(F.min("t"), F.max("t")).first()
+    origin, span = earliest or 0, (latest or 0) - (earliest or 0) + 1
+    levels = 0
+    while FANOUT ** levels < span:
+        levels += 1
+
+    # 1. state per tag at each refresh where it received messages.
+    usable = usable_tag_counts(messages).withColumn("t", refresh_of(F.col("arrived_at")))
     per_t = usable.groupBy("tag", "t").agg(F.max(F.struct("seq", "count")).alias("_last"),
                                            F.min("seq").alias("_first"))
     upto = Window.partitionBy("tag").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-    state = (per_t.withColumn("_best", F.max("_last").over(upto))
-             .withColumn("first_seen", F.min("_first").over(upto))
-             .select("tag", "t", F.col("_best.count").alias("count"), "first_seen"))
     step = Window.partitionBy("tag").orderBy("t")
+    state = (per_t.withColumn("count", F.max("_last").over(upto)["count"])
+             .withColumn("first_seen", F.min("_first").over(upto)).select("tag", "t", "count", "first_seen"))
     changes = checkpointed(
         state.withColumn("_prev_count", F.lag("count").over(step))
         .withColumn("_prev_first", F.lag("first_seen").over(step))
         .where(F.col("_prev_count").isNull() | (F.col("_prev_count") != F.col("count"))
                | (F.col("_prev_first") != F.col("first_seen")))
-        .withColumn("t_to", F.lead("t").over(step)))
-    segments = changes.select("tag", "count", "first_seen", F.col("t").alias("t_from"), "t_to")
+        .withColumn("_until", F.lead("t").over(step)))
 
     # 2. totals.
     deltas = changes.groupBy("t").agg(
         F.count(F.when(F.col("_prev_count").isNull(), True)).alias("_new"),
         F.sum(F.col("count") - F.coalesce(F.col("_prev_count"), F.lit(0))).alias("_occ"))
-    timeline = refresh_times.join(deltas, "t", "left").fillna(0, ["_new", "_occ"])
+    timeline = (times.join(deltas, "t", "left").fillna(0, ["_new", "_occ"])
+                .withColumn("_block", F.floor(F.col("t") * F.lit(refresh_us) / F.lit(block_us))))
     in_block = Window.partitionBy("_block").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     block_sums = timeline.groupBy("_block").agg(F.sum("_new").alias("_bn"), F.sum("_occ").alias("_bo"))
     before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -206,47 +235,20 @@ def board_refresh(messages: DataFrame, refresh_seconds: float = REFRESH_SECONDS,
               .select("t", (F.col("_rn") + F.col("_pn")).cast("long").alias("total_tags"),
                       (F.col("_ro") + F.col("_po")).cast("long").alias("total_occurrences")))
 
-    # 3. candidates per block.
-    last_block = refresh_times.select(F.max("_block")).scalar()
-    first_full = ((F.col("t_from") + F.lit(block_us - 1) - F.pmod(F.col("t_from") + F.lit(block_us - 1),
-                                                                 F.lit(block_us))) / F.lit(block_us)).cast("long")
-    last_full = F.coalesce(block_of(F.col("t_to")) - 1, last_block)
-    constant = (segments.where(first_full <= last_full)
-                .select("tag", "count", "first_seen",
-                        F.explode(F.sequence(first_full, last_full)).alias("_block"))
-                .join(refresh_times.select("_block").distinct(), "_block", "left_semi"))
-    constant_top = R.top_k_per_group(constant, ["_block"], k, board_order(), rank="_r")
-    constant_at_t = (refresh_times.join(constant_top, "_block")
-                     .select("t", "tag", "count", "first_seen"))
-
-    b_from = block_of(F.col("t_from"))
-    head_end = F.least(F.col("t_to"), (b_from + 1) * F.lit(block_us))  # least() skips NULL
-    head_partial = (F.col("t_from") > b_from * F.lit(block_us)) | (
-        F.col("t_to").isNotNull() & (F.col("t_to") < (b_from + 1) * F.lit(block_us)))
-    b_to = block_of(F.col("t_to") - 1)
-    tail_partial = (F.col("t_to").isNotNull() & (b_to > b_from)
-                    & (F.col("t_to") < (b_to + 1) * F.lit(block_us)))
-    ranges = segments.select(
-        "tag", "count", "first_seen",
-        F.explode(F.array(
-            F.when(head_partial, F.struct(F.col("t_from").alias("lo"), head_end.alias("hi"))),
-            F.when(tail_partial, F.struct((b_to * F.lit(block_us)).alias("lo"), F.col("t_to").alias("hi")))
-        )).alias("_r")).where(F.col("_r").isNotNull())
-    changing_at_t = (ranges.select("tag", "count", "first_seen",
-                                   F.explode(F.sequence(F.col("_r.lo"), F.col("_r.hi") - F.lit(refresh_us),
-                                                        F.lit(refresh_us))).alias("t"))
-                     .join(refresh_times.select("t"), "t"))
-
-    candidates = constant_at_t.unionByName(changing_at_t)
+    # 3. the top k of each time range, then of each refresh.
+    last = F.coalesce(F.col("_until") - origin, F.lit(FANOUT ** levels))
+    ranges = changes.select("tag", "count", "first_seen", F.explode(
+        _span_nodes(F.col("t") - origin, last, levels)).alias("_range")).select("_range.*", "tag", "count", "first_seen")
+    best = stored(R.top_k_per_group(ranges, ["level", "node"], k, board_order(), rank="_r").drop("_r"))
+    held = F.array(*[F.struct(F.lit(level).alias("level"), F.floor((F.col("t") - origin) / F.lit(FANOUT ** level)).alias("node"))
+                     for level in range(levels + 1)])
+    candidates = times.select("t", F.explode(held).alias("_range")).select("t", "_range.*").join(best, ["level", "node"])
     top = R.top_k_per_group(candidates, ["t"], k, board_order(), rank="_r")
-    top_arrays = top.groupBy("t").agg(F.array_sort(F.collect_list(
-        F.struct("_r", "tag", "count"))).alias("_top"))
-    empty = F.array().cast(f"array<{ENTRY}>")
+    top_arrays = top.groupBy("t").agg(F.array_sort(F.collect_list(F.struct("_r", "tag", "count"))).alias("_top"))
+    entries = F.transform("_top", lambda e: F.struct(e["tag"].alias("tag"), e["count"].alias("count")))
     return (totals.join(top_arrays, "t", "left")
-            .select(F.timestamp_micros("t").alias("refresh_at"), "total_tags", "total_occurrences",
-                    F.coalesce(F.transform("_top", lambda e: F.struct(e["tag"].alias("tag"),
-                                                                      e["count"].alias("count"))),
-                               empty).alias("top_tags")))
+            .select(F.timestamp_micros(F.col("t") * F.lit(refresh_us)).alias("refresh_at"), "total_tags",
+                    "total_occurrences", F.coalesce(entries, F.array().cast(f"array<{ENTRY}>")).alias("top_tags")))
 
 
 # Reference SQL (DuckDB) over the raw tables, used by the tests.

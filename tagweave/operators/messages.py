@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tagweave.functions import jsonfields as J
 from tagweave.functions import tags as TG
+from tagweave.operators import ranking as R
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     Later steps read fields from ``doc`` so each message is parsed once.
     """
-    return messages.withColumn("doc", J.strict_object(F.col("value")))
+    return J.with_parsed(messages, J.strict_object("value"), "doc")
 
 
 def with_message_tags(messages: DataFrame, distinct: bool = False) -> DataFrame:
@@ -56,3 +57,21 @@ def with_article_id(messages: DataFrame) -> DataFrame:
     """Add ``doc`` and ``id``: the integer id of a strict JSON object, else NULL."""
     parsed = parse_messages(messages)
     return parsed.withColumn("id", J.integer_field(F.col("doc"), "id"))
+
+
+def partitioned_topic_order(records: DataFrame) -> DataFrame:
+    """``partition``, ``offset``, ``position`` and ``value`` of a topic with several partitions.
+
+    ``records`` has ``partition``, ``offset``, ``timestamp`` and ``value``.  A
+    message's time is the greatest timestamp in its partition up to its own
+    offset, so one stamped too early doesn't pass those before it.  Positions
+    count from 1 by that time, then partition, then offset.  Only these keys
+    are sorted; the values are joined on afterwards.
+    """
+    keys = R.greatest_before(records.select("partition", "offset", "timestamp"), "timestamp", "offset", "_earlier",
+                             by=("partition",))
+    timed = keys.select("partition", "offset", F.greatest("timestamp", "_earlier").alias("_time"))
+    placed = R.global_rank(timed, [F.col("_time").asc(), F.col("partition").asc(), F.col("offset").asc()],
+                           "position", "bigint").drop("_time")
+    return (records.select("partition", "offset", "value").join(placed, ["partition", "offset"])
+            .select("partition", "offset", "position", "value"))

@@ -113,7 +113,7 @@ def published_instant(store: DataFrame) -> DataFrame:
     """Add ``published_ts``: the readable ``published_at`` of each document."""
     doc = J.strict_object(F.col("payload"))
     text = J.string_value(J.field(doc, "published_at"))
-    return store.withColumn("published_ts", TU.parse_utc_instant(text))
+    return J.with_parsed(store, TU.parse_utc_instant(text), "published_ts")
 
 
 def published_day_tag_trend(store: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@
   row per partition, so its size is bounded by the partition count) is
   broadcast back.  The sorted rows are checkpointed first so that partition
   ids stay fixed if an executor is lost and a task reruns.
+* :func:`greatest_before` gives each row the greatest value of all earlier
+  rows, from maxima of blocks, so no task holds the whole history.
 """
 
 from __future__ import annotations
@@ -40,10 +42,11 @@ def top_k_per_group(df: DataFrame, group: list[str], k: int, order: list[Column]
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k)
 
 
-def global_rank(df: DataFrame, order: list[Column], rank: str = "rank") -> DataFrame:
+def global_rank(df: DataFrame, order: list[Column], rank: str = "rank", rank_type: str = "int") -> DataFrame:
     """Add a 1-based, gap-free ``rank`` for a total ``order`` of ``df``.
 
-    ``order`` must be total (no ties) for the ranks to be deterministic.
+    ``order`` must be total (no ties) for the ranks to be deterministic.  Rank
+    messages and other unbounded rows with ``rank_type="bigint"``.
     """
     columns = df.columns
     staged = checkpointed(df.orderBy(*order)
@@ -54,4 +57,22 @@ def global_rank(df: DataFrame, order: list[Column], rank: str = "rank") -> DataF
                .select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")))
     local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
     return (staged.join(F.broadcast(offsets), "_part")
-            .select(*columns, (F.col("_offset") + local + 1).cast("int").alias(rank)))
+            .select(*columns, (F.col("_offset") + local + 1).cast(rank_type).alias(rank)))
+
+
+def greatest_before(df: DataFrame, value: str, order: str, result: str, by: tuple[str, ...] = (),
+                    block_size: int = 1_000_000) -> DataFrame:
+    """Add ``result``: the greatest ``value`` among rows of the same ``by`` with a smaller ``order``.
+
+    ``order`` is a unique whole number.  The maximum is taken inside blocks of
+    ``block_size`` consecutive numbers and over the maxima of earlier blocks,
+    one row per block.  Null if there is no earlier value.
+    """
+    keys = [*by, "_block"]
+    blocks = df.withColumn("_block", F.floor(F.col(order) / F.lit(block_size)))
+    earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = (blocks.groupBy(*keys).agg(F.max(value).alias("_greatest"))
+              .select(*keys, F.max("_greatest").over(earlier).alias("_before")))
+    inside = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (blocks.withColumn("_inside", F.max(value).over(inside)).join(before, keys)
+            .select(*df.columns, F.greatest("_inside", "_before").alias(result)))

@@ -185,51 +185,64 @@ def publication_time(doc: Column) -> Column:
     return F.when(full, TU.parse_utc_instant(text))
 
 
-def with_event_watermark(messages: DataFrame, delay_hours: float = 6.0,
-                         block_size: int = 1_000_000) -> DataFrame:
-    """``seq``, ``arrived_at``, ``tags``, ``event_time``, ``watermark`` and ``late`` of dated messages.
+def dated_messages(messages: DataFrame) -> DataFrame:
+    """``messages`` that name their publication time, with ``tags`` and ``event_time``.
 
     Messages with an invalid tag list have no tags, but their time counts.
+    """
+    return (M.with_message_tags(messages).withColumn("event_time", publication_time(F.col("doc")))
+            .where(F.col("event_time").isNotNull()).drop("doc", "valid"))
+
+
+def hours(number: float) -> Column:
+    """An interval of so many hours."""
+    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(number * 3600.0))
+
+
+def with_watermark(dated: DataFrame, delay_hours: float = 6.0, reached: Column | None = None) -> DataFrame:
+    """``dated`` messages with their ``watermark`` and whether they are ``late``.
 
     The watermark of a message is the greatest event time among messages with
-    a smaller ``seq``, minus the delay.  That prefix maximum is computed per
-    block of ``block_size`` consecutive seq values (a window inside each
-    block) plus the maxima of all earlier blocks (a window over one row per
-    block), so no task holds the whole topic.
+    a smaller ``seq``, minus the delay.  ``reached`` is the greatest event time
+    of messages before those given, if there are any.
+    """
+    greatest = F.greatest("_before", F.lit(None).cast("timestamp") if reached is None else reached)
+    return (R.greatest_before(dated, "event_time", "seq", "_before")
+            .withColumn("watermark", greatest - hours(delay_hours)).drop("_before")
+            .withColumn("late", F.coalesce(F.col("event_time") < F.col("watermark"), F.lit(False))))
+
+
+def with_event_watermark(messages: DataFrame, delay_hours: float = 6.0) -> DataFrame:
+    """``seq``, ``tags``, ``event_time``, ``watermark`` and ``late`` of dated messages.
+
+    The dated rows feed both the block maxima and each row's watermark, so they
+    are parsed once and checkpointed.
     """
-    tagged = M.with_message_tags(messages)
-    # The dated rows feed both the block maxima and the per-row watermark, so
-    # they are parsed once and checkpointed.
-    dated = checkpointed(tagged.withColumn("event_time", publication_time(F.col("doc")))
-                        .where(F.col("event_time").isNotNull())
-                        .select("seq", "arrived_at", "tags", "event_time",
-                                F.floor(F.col("seq") / F.lit(block_size)).alias("_block")))
-    block_max = dated.groupBy("_block").agg(F.max("event_time").alias("_bmax"))
-    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    block_prefix = block_max.select("_block", F.max("_bmax").over(earlier).alias("_before"))
-    inside = Window.partitionBy("_block").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    delay = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_hours * 3600.0))
-    return (dated.withColumn("_inside", F.max("event_time").over(inside))
-            .join(block_prefix, "_block", "left")
-            .withColumn("watermark", F.greatest("_inside", "_before") - delay)
-            .withColumn("late", F.coalesce(F.col("event_time") < F.col("watermark"), F.lit(False)))
-            .drop("_block", "_inside", "_before"))
+    return with_watermark(checkpointed(dated_messages(messages).select("seq", "tags", "event_time")), delay_hours)
+
+
+def window_counts(kept: DataFrame, window_hours: float = 1.0) -> DataFrame:
+    """``window_start``, ``tag``, ``count``: mentions per window of event time."""
+    return (kept.select(TU.floor_to(F.col("event_time"), window_hours * 3600).alias("window_start"),
+                        TG.explode_present("tags").alias("tag"))
+            .where(F.col("tag").isNotNull()).groupBy("window_start", "tag").agg(F.count(F.lit(1)).alias("count")))
+
+
+def ranked_windows(counts: DataFrame) -> DataFrame:
+    """Window counts with each tag's ``rank`` in its window."""
+    w = Window.partitionBy("window_start").orderBy(*R.count_desc_tag_asc())
+    return counts.select("window_start", "tag", "count", F.row_number().over(w).cast("int").alias("rank"))
 
 
 def windowed_trending_tags(messages: DataFrame, window_hours: float = 1.0,
                            delay_hours: float = 6.0) -> DataFrame:
     """Tag counts per event-time window with late messages dropped, ranked."""
-    kept = with_event_watermark(messages, delay_hours).where(~F.col("late"))
-    counts = (kept.select(TU.floor_to(F.col("event_time"), window_hours * 3600).alias("window_start"),
-                          TG.explode_present("tags").alias("tag"))
-              .where(F.col("tag").isNotNull()).groupBy("window_start", "tag").agg(F.count(F.lit(1)).alias("count")))
-    w = Window.partitionBy("window_start").orderBy(*R.count_desc_tag_asc())
-    return counts.select("window_start", "tag", "count", F.row_number().over(w).cast("int").alias("rank"))
+    return ranked_windows(window_counts(with_event_watermark(messages, delay_hours).where(~F.col("late")), window_hours))
 
 
 def late_messages(messages: DataFrame, delay_hours: float = 6.0) -> DataFrame:
     """Messages the event-time watermark drops, kept for inspection."""
-    late = with_event_watermark(messages, delay_hours).where(F.col("late")).drop("arrived_at")
+    late = with_event_watermark(messages, delay_hours).where(F.col("late"))
     return (messages.join(late, "seq")
             .select("seq", "arrived_at", "event_time", "watermark", "value"))
 

@@ -264,11 +264,6 @@ def tag_burst_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     return TR.tag_burst_detection(tb.article_messages(spark, base_dir))
 
 
-def windowed_trending_tags(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tag counts and ranks per hourly publication-time window, late messages dropped."""
-    return TR.windowed_trending_tags(tb.article_messages(spark, base_dir))
-
-
 def late_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages the event-time watermark drops as late, kept for inspection."""
     return TR.late_messages(tb.article_messages(spark, base_dir))

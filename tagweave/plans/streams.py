@@ -7,23 +7,28 @@ root, waits for completion, and returns what the job wrote.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagweave.operators import snapshots as S
+from tagweave.operators import trending as TR
 from tagweave.plans import jobs
 from tagweave.session import work_dir
 from tagweave.sources import tables as tb
 from tagweave.streaming import board as SB
 from tagweave.streaming import common
 from tagweave.streaming import counts as SC
+from tagweave.streaming import event_windows as SE
 from tagweave.streaming import popularity as SP
 from tagweave.streaming import trending as STR
 from tagweave.streaming import upsert as SU
 from tagweave.streaming import windows as SW
 
+log = logging.getLogger(__name__)
+
 
 def live_board_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Board state after streaming the whole tag-count topic."""
@@ -80,6 +85,35 @@ def deduplicated_daily_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     return SW.daily_article_tags(spark, os.path.join(run, "out"))
 
 
+def _event_windows(spark: SparkSession, base_dir: str, run: str) -> DataFrame:
+    """Every window of publication time after streaming the whole article topic."""
+    out = os.path.join(run, "out")
+    common.await_completion(SE.start_event_windows(
+        spark, tb.table_path(base_dir, "article_messages"), out, os.path.join(run, "checkpoint"), available_now=True))
+    return SE.emitted_windows(spark, out, at_end=True)
+
+
+def windowed_trending_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ranked tags per hour of publication, after streaming the article topic."""
+    return TR.ranked_windows(_event_windows(spark, base_dir, work_dir(spark, "hourly")))
+
+
+def windowed_trending_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tags per hour of publication with the message that closed each hour.
+
+    The counts are compared with a replay over the table; differences, of which
+    there should be none, are written beside the job's output.
+    """
+    run = work_dir(spark, "hourly")
+    emitted = _event_windows(spark, base_dir, run)
+    differences = SE.differences(emitted, TR.windowed_trending_tags(tb.article_messages(spark, base_dir)))
+    differences.write.parquet(os.path.join(run, "differences"))
+    found = spark.read.parquet(os.path.join(run, "differences")).count()
+    if found:
+        log.warning("%d window counts differ from the replay; see %s/differences", found, run)
+    return emitted
+
+
 def live_tag_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tag popularity of the store before and after streaming the article topic into it; saves it as the snapshot."""
     run = work_dir(spark, "popularity")

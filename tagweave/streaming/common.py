@@ -86,7 +86,7 @@ def read_batch(spark: SparkSession, root: str, batch_id: int, schema: str) -> Da
         return spark.createDataFrame([], schema)
 
 
-def last_batch(spark: SparkSession, root: str, schema: str) -> int | None:
+def last_batch(spark: SparkSession, root: str) -> int | None:
     """Number of the latest micro-batch that wrote below ``root``, from the folder names."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -116,7 +116,7 @@ def run_to_completion(spark: SparkSession, source: str | DataFrame, out_dir: str
     """Process everything in ``source`` now, then publish the intervals still open."""
     common.await_completion(start_trending_tags(spark, source, out_dir, checkpoint, interval, k, True,
                                                 max_files_per_trigger, kafka))
-    last = common.last_batch(spark, os.path.join(out_dir, "open"), OPEN)
+    last = common.last_batch(spark, os.path.join(out_dir, "open"))
     if last is not None:
         _publish(spark, out_dir, last, spark.createDataFrame([], OPEN), k, kafka, at_end=True)
 

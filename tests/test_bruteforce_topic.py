@@ -11,6 +11,7 @@ import datetime as dt
 import json
 import re
 from collections import Counter, defaultdict
+from random import Random
 
 import pytest
 
@@ -198,3 +199,20 @@ def test_approximations_stay_in_bounds(spark, topic):
         assert abs(c - mentions[t]) <= 0.005 * total
     cumulative = {r.tag: r["count"] for r in TR.cumulative_tag_counts(msgs).collect()}
     assert cumulative == dict(mentions)
+
+
+def test_order_of_a_partitioned_topic(spark):
+    random = Random(3)
+    start = dt.datetime(2026, 3, 1, tzinfo=UTC)
+    rows = [(p, o, start + dt.timedelta(seconds=random.randrange(60)), random.choice(["a", "b", None]))
+            for p in range(3) for o in range(20 * p + 1)]
+    clock, timed = {}, []
+    for p, o, stamp, _ in rows:
+        clock[p] = max(stamp, clock.get(p, stamp))
+        timed.append((clock[p], p, o))
+    expected = {(p, o): i + 1 for i, (_, p, o) in enumerate(sorted(timed))}
+    random.shuffle(rows)
+    records = spark.createDataFrame(rows, "partition int, offset bigint, timestamp timestamp, value string")
+    got = M.partitioned_topic_order(records).collect()
+    assert {(r.partition, r.offset): r.position for r in got} == expected and len(got) == len(rows)
+    assert {(r.partition, r.offset): r.value for r in got} == {(p, o): value for p, o, _, value in rows}

@@ -159,3 +159,28 @@ def test_sliding_and_daily_streams_equal_replay(spark, sf001, scratch):
     daily = SW.daily_article_tags(spark, out)
     cols = ["day", "tag", "articles"]
     assert _rows(daily, cols) == _rows(TR.deduplicated_daily_tags(messages), cols)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_event_windows_close_once(spark, sf001, scratch, folder):
+    from tagweave.streaming import event_windows as SE
+    base = os.path.join(os.path.dirname(sf001), folder)
+    files = _split(tables.table_path(base, "article_messages"), scratch)
+    topic, out, ck = (os.path.join(scratch, x) for x in ("topic", "out", "ck"))
+    closed = set()
+    for upto in (1, 3, PARTS):
+        _release(files, topic, upto)
+        common.await_completion(SE.start_event_windows(spark, topic, out, ck, available_now=True, max_files_per_trigger=1))
+        now = set(_rows(SE.emitted_windows(spark, out), ["window_start", "tag", "count", "closed_by"]))
+        assert closed <= now
+        closed = now
+    messages = tables.article_messages(spark, base)
+    result = SE.emitted_windows(spark, out, at_end=True)
+    assert SE.differences(result, TR.windowed_trending_tags(messages)).isEmpty()
+    cols = ["seq", "arrived_at", "event_time", "watermark", "value"]
+    assert _rows(SE.late_messages(spark, out), cols) == _rows(TR.late_messages(messages), cols)
+    times = [(r.seq, r.us) for r in TR.dated_messages(messages).selectExpr("seq", "unix_micros(event_time) us").collect()]
+    ends = {r.start: r.closed_by for r in result.selectExpr("unix_micros(window_start) start", "closed_by").distinct().collect()}
+    hour = 3_600_000_000
+    assert ends == {start: min((seq for seq, us in times if us >= start + 7 * hour), default=None) for start in ends}
+    assert len(closed) > 0
