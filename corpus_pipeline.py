@@ -16,7 +16,8 @@ from tagweave.llm.queries import SHARDS, mixture_levels
 from tagweave.session import stored
 from tagweave.sources.tables import table_path
 
-MIXED_SHARE = 0.9  # part of the tokens that the mixture may spend
+MIXED_SHARE = 2.0  # tokens of the mixture for each token there is: room to repeat small groups instead of cutting large ones
+MIXED_EPOCHS = 4  # times a document may come at most
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,12 +37,13 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents drawn to target weights of domain, language and source, each at most once.
+    """Documents drawn to target weights of domain, language and source, with their ``epoch``.
 
-    The budget is ``MIXED_SHARE`` of all tokens, so only groups far above their
-    weight lose documents.
+    Groups below their weight come up to ``MIXED_EPOCHS`` times.  The budget is
+    ``MIXED_SHARE`` times all tokens, so a group loses documents only if it holds
+    more than that many times its part of the mixture.
     """
-    return mixing.mix(docs, mixture_levels(), share=MIXED_SHARE, max_epochs=1).drop("epoch")
+    return mixing.mix(docs, mixture_levels(), share=MIXED_SHARE, max_epochs=MIXED_EPOCHS)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
