@@ -194,6 +194,18 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE,
             .mapInArrow(_search_nodes(max_distance), "a bigint, b bigint"))
 
 
+def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each ``fingerprint`` with its ``group``, the group's smallest fingerprint, and its ``component_id``."""
+    owners = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    linked = connected_components(near_links(owners.select("fingerprint"), max_distance), "a", "b")
+    named = linked.join(owners, F.col("node") == F.col("fingerprint"))
+    smallest = stored(named.groupBy("component").agg(F.min("first_id").alias("component_id")))
+    moved = linked.join(smallest, "component").select(F.col("node").alias("fingerprint"), "component", "component_id")
+    return stored(owners.join(moved, "fingerprint", "left")
+                  .select("fingerprint", F.coalesce("component", "fingerprint").alias("group"),
+                          F.coalesce("component_id", "first_id").alias("component_id")))
+
+
 def near_copy_groups(documents: DataFrame, width: int = SHINGLE_WORDS,
                      max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` of every document.
@@ -203,23 +215,29 @@ def near_copy_groups(documents: DataFrame, width: int = SHINGLE_WORDS,
     ignored in that minimum.  Repeated rows give repeated results.
     """
     prints = stored(documents.select("doc_id", fingerprint("text", width).alias("fingerprint")))
-    owners = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    linked = connected_components(near_links(owners.select("fingerprint"), max_distance), "a", "b")
-    named = linked.join(owners, F.col("node") == F.col("fingerprint"))
-    smallest = stored(named.groupBy("component").agg(F.min("first_id").alias("component_id")))
-    moved = linked.join(smallest, "component").select(F.col("node").alias("fingerprint"), "component_id")
-    groups = stored(owners.join(moved, "fingerprint", "left")
-                    .select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id")))
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(_groups(prints, max_distance), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_per_group(documents: DataFrame, width: int = SHINGLE_WORDS,
                        max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """The documents without near copies: of each group the one with the smallest ``doc_id`` stays.
+    """The documents without near copies: one row of each group stays, that with the smallest ``doc_id``.
 
-    Columns are unchanged.  Rows that repeat the id of a document that stays
-    stay as well.
+    Columns are unchanged.  A null id comes after all others, and among rows of
+    one id a hash of their columns decides, so ids may repeat or be missing.
     """
-    groups = near_copy_groups(documents, width, max_distance)
-    extra = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return documents.join(extra, "doc_id", "left_anti")
+    # Spark can't hash maps.
+    row_hash = F.xxhash64(*[F.col(f"`{name}`") for name, kind in documents.dtypes if "map<" not in kind])
+    prints = stored(documents.select("doc_id", row_hash.alias("_hash"), fingerprint("text", width).alias("fingerprint")))
+    first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_hash")
+    kept = stored(prints.join(_groups(prints, max_distance), "fingerprint").groupBy("group").agg(F.min(first).alias("_first"))
+                  .select(F.col("_first.doc_id").alias("_kept_id"), F.col("_first._hash").alias("_kept_hash")))
+    same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_hash") == F.col("_kept_hash"))
+    repeated = stored(prints.join(kept, same, "left_semi").groupBy("doc_id", "_hash").agg(F.count(F.lit(1)).alias("rows"))
+                      .where(F.col("rows") > 1).select(F.col("doc_id").alias("_kept_id"), F.col("_hash").alias("_kept_hash")))
+    rows = documents.withColumn("_hash", row_hash)
+    if repeated.isEmpty():
+        return rows.join(kept, same, "left_semi").drop("_hash")
+    single = kept.join(repeated, kept["_kept_id"].eqNullSafe(repeated["_kept_id"])
+                       & (kept["_kept_hash"] == repeated["_kept_hash"]), "left_anti")
+    once = rows.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "_hash"])
+    return rows.join(single, same, "left_semi").unionByName(once).drop("_hash")
