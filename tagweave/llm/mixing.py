@@ -7,7 +7,9 @@ leaves over goes to its siblings first; only when a whole branch runs short does
 the rest go to the branch's own siblings.
 
 Each leaf then takes whole epochs and, in the last one, the first documents of a
-seeded order until its budget is spent.  The order's cut is found from totals of
+seeded order until its budget is spent.  Documents larger than what is left for
+that epoch are passed over, and one document more is taken if that brings the
+leaf closer to its budget.  The order's cut is found from totals of
 hash ranges and one range per leaf, so a leaf that holds a third of all
 documents is never sorted in one task.  Everything runs as Spark expressions.
 """
@@ -82,7 +84,8 @@ def mix(documents: DataFrame, levels: list[Level], share: float = 1.0, max_epoch
 
     The budget is ``share`` times the tokens there are.  A document drawn in
     several epochs comes several times.  In its last epoch a leaf takes
-    documents while they fit its budget.  Null groups are groups of their own.
+    documents while they fit its budget, and one more if it then misses the
+    budget by less.  Null groups are groups of their own.
     Documents without tokens cost nothing and come with every epoch begun.
     Rows equal in id and size are drawn together.
     """
@@ -112,26 +115,39 @@ def mix(documents: DataFrame, levels: list[Level], share: float = 1.0, max_epoch
     leaf = [f"{p}_leaf" for p in path]
     ordered = (in_leaf(small.select("doc_id", "tokens", *path), budgets).withColumn("_place", place("tokens"))
                .withColumn("_range", F.shiftright("_place", 54)).drop(*path))
-    ranges = ordered.groupBy(*leaf, "_range").agg(F.sum("tokens").alias("_tokens"), F.max("rest").alias("rest"))
+    fits = F.col("tokens") <= F.col("rest")
+    ranges = stored(ordered.where(F.col("rest") > 0).groupBy(*leaf, "_range").agg(
+        F.coalesce(F.sum(F.when(fits, F.col("tokens"))), F.lit(0)).alias("_tokens"), F.max("rest").alias("rest"),
+        F.min(F.when(~fits, F.struct("tokens", "_place", "_range"))).alias("_large")))
     running = Window.partitionBy(*leaf).orderBy("_range")
     # The first range that doesn't fit holds the cut; ranges before it are taken whole.
     cut_range = (ranges.withColumn("_ends", F.sum("_tokens").over(running)).where(F.col("_ends") > F.col("rest"))
                  .groupBy(*leaf).agg(F.min_by(F.struct("_range", (F.col("rest") - F.col("_ends") + F.col("_tokens"))
-                                                       .alias("room")), "_range").alias("_cut"))
-                 .select(*[F.col(name).alias(f"{name}_cut") for name in leaf], "_cut.*")
-                 .withColumnRenamed("_range", "_cut_range"))
-    cut_range = stored(cut_range)
+                                                       .alias("room")), "_range").alias("_cut")))
+    # Where all that fit are taken, the smallest of the larger documents may still bring the leaf closer.
+    spare = ranges.groupBy(*leaf).agg((F.max("rest") - F.sum("_tokens")).alias("room"), F.min("_large").alias("_large"))
+    cut_range = stored(cut_range.select(*leaf, "_cut._range", "_cut.room", F.lit(None).cast("bigint").alias("_only"))
+                       .unionByName(spare.where((F.col("room") >= 0) & F.col("_large").isNotNull())
+                                    .select(*leaf, "_large._range", "room", F.col("_large._place").alias("_only")))
+                       .withColumnsRenamed({**{name: f"{name}_cut" for name in leaf}, "_range": "_cut_range"}))
     same_leaf = reduce(and_, [F.col(name).eqNullSafe(F.col(f"{name}_cut")) for name in leaf])
-    inside = Window.partitionBy(*leaf).orderBy("_place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = Window.partitionBy(*leaf).orderBy("_place")
+    missed = F.col("room") - F.col("_ends") + F.col("_here")  # without the document at the cut
     cuts = (ordered.join(cut_range, same_leaf & (F.col("_range") == F.col("_cut_range")))
-            .withColumn("_ends", F.sum("tokens").over(inside)).where(F.col("_ends") > F.col("room"))
-            .groupBy(*leaf).agg(F.min("_place").alias("cut")))
-    cuts = cuts.select(*[F.col(name).alias(f"{name}_cut") for name in leaf], "cut")
+            .where(F.when(F.col("_only").isNull(), fits).otherwise(F.col("_place") == F.col("_only")))
+            .groupBy(*leaf, "_place", "_only", "room").agg(F.sum("tokens").alias("_here"))
+            .withColumn("_ends", F.sum("_here").over(inside)).where(F.col("_ends") > F.col("room"))
+            .withColumn("_closer", F.col("_ends") - F.col("room") < missed)
+            .groupBy(*leaf).agg(F.min(F.struct("_place", "_only", "_closer")).alias("_at")))
+    cuts = cuts.select(*[F.col(name).alias(f"{name}_cut") for name in leaf],
+                       F.when(F.col("_at._only").isNull(), F.col("_at._place")).alias("cut"),
+                       F.when(F.col("_at._closer"), F.col("_at._place")).alias("also"))
     table = stored(budgets.join(cuts, same_leaf, "left").drop(*[f"{name}_cut" for name in leaf]))
 
     rows = documents.drop("epoch").select(F.struct(*documents.drop("epoch").columns).alias("_row"), "doc_id",
                                           tokens.alias("_size"), *[column.alias(name) for name, column in groups.items()])
-    in_last = (F.col("rest") > 0) & (F.col("cut").isNull() | (place("_size") < F.col("cut")))
+    before_cut = (F.col("_size") <= F.col("rest")) & (F.col("cut").isNull() | (place("_size") < F.col("cut")))
+    in_last = (F.col("rest") > 0) & (before_cut | F.coalesce(place("_size") == F.col("also"), F.lit(False)))
     drawn = F.col("epochs") + in_last.cast("int")
     return (in_leaf(rows, table).withColumn("_drawn", drawn).where(F.col("_drawn") > 0)
             .select("_row.*", F.explode(F.sequence(F.lit(1), F.col("_drawn"))).alias("epoch")))
