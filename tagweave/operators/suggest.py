@@ -4,8 +4,8 @@ Training data are the stored articles that carry tags.  Each article
 contributes its distinct words (title and description, lower-cased, letters
 and digits only) and its distinct normalised tags.  A tag's score for an article
 is its share of all training articles plus, for each word of the article, how
-much larger its share is among the articles with that word.  Only word-tag pairs
-with such positive evidence are kept.  Tags without evidence compete by their
+much larger its share is among the articles with that word.  Evidence from few
+articles weighs less, but always something.  Tags without evidence compete by their
 overall share alone, so the most popular ones stand for all of them, and
 articles without any known word get suggestions too.
 """
@@ -22,6 +22,7 @@ from tagweave.operators import ranking as R
 from tagweave.session import stored
 
 WORD_PATTERN = r"[^\p{L}\p{N}]+"  # anything that is not a letter or digit separates words
+HALF_WEIGHT = 3.0  # standard deviations above chance at which evidence counts half
 
 
 def article_words(store: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def training_pairs(store: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def fit(train: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Word evidence (``word``, ``tag``, ``gain``) and each tag's ``share`` of the training articles."""
+    """Word evidence (``word``, ``tag``, ``gain``, ``share``) and each tag's ``share`` of the training articles."""
     n_docs = train.select(F.count(F.lit(1))).scalar()
     shares = stored(train.select(TG.explode_present("tags").alias("tag")).where(F.col("tag").isNotNull())
                     .groupBy("tag").agg((F.count(F.lit(1)) / n_docs).alias("share")))
@@ -51,20 +52,37 @@ def fit(train: DataFrame) -> tuple[DataFrame, DataFrame]:
     known = words.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     pairs = (words.select("word", TG.explode_present("tags").alias("tag")).where(F.col("tag").isNotNull())
              .groupBy("word", "tag").agg(F.count(F.lit(1)).alias("both")))
-    # Two standard deviations below what was seen together: a few chance meetings prove nothing.
-    gain = (F.col("both") - 2 * F.sqrt("both")) / F.col("df") - F.col("share")
-    evidence = pairs.join(known, "word").join(shares, "tag").select("word", "tag", gain.alias("gain"))
-    return evidence.where(F.col("gain") > 0), shares
+    excess = F.col("both") - F.col("df") * F.col("share")  # articles beyond those expected by chance
+    weight = excess * excess / (excess * excess + HALF_WEIGHT ** 2 * F.col("both"))
+    evidence = (pairs.join(known, "word").join(shares, "tag").where(excess > 0)
+                .select("word", "tag", (excess / F.col("df") * weight).alias("gain"), "share"))
+    return stored(evidence), shares
 
 
 def suggest(model: tuple[DataFrame, DataFrame], articles: DataFrame, k: int = 3) -> DataFrame:
-    """Top ``k`` tags for each article (``id``, ``words``): id, rank, tag, score."""
+    """Top ``k`` tags for each article (``id``, ``words``): id, rank, tag, score.
+
+    A tag must reach the ``k``-th largest share to be suggested.  So one of the
+    article's words must bring at least an equal part of what the tag lacks, and
+    only tags with such a word are scored.  Articles are matched by the power of
+    two that their number of words stays within.
+    """
     evidence, shares = model
     words = articles.select("id", TG.explode_present("words").alias("word")).where(F.col("word").isNotNull())
-    gains = words.join(evidence, "word").groupBy("id", "tag").agg(F.sum("gain").alias("score"))
     popular = R.top_k(shares, k, [F.col("share").desc(), F.col("tag").asc()])
-    usual = (popular.agg(F.collect_list("tag").alias("tags")).select("tags").scalar())
-    fallback = articles.select("id", F.explode(usual).alias("tag"), F.lit(0.0).alias("score"))
+    usual, found, least = popular.agg(F.collect_list("tag"), F.count(F.lit(1)), F.min("share")).first()
+    power = F.ceil(F.log2(F.greatest(F.size("words"), F.lit(1)))).cast("int")
+    largest = articles.agg(F.max(power)).first()[0] or 0
+    lacking = F.lit(float(least) if found == k else 0.0) - F.col("share")
+    # The least power of two words among which this one brings an equal part.
+    enough = F.when(lacking > 0, F.greatest(F.lit(0), F.ceil(F.log2(lacking / F.col("gain")) - 1e-9))).otherwise(0).cast("int")
+    strong = (evidence.withColumn("enough", enough).where(F.col("enough") <= largest)
+              .select("word", "tag", F.explode(F.sequence("enough", F.lit(largest))).alias("power")))
+    sized = articles.select("id", power.alias("power"), TG.explode_present("words").alias("word"))
+    candidates = sized.join(strong, ["word", "power"]).select("id", "tag").distinct()
+    gains = (candidates.join(words, "id").join(evidence.drop("share"), ["word", "tag"])
+             .groupBy("id", "tag").agg(F.sum("gain").alias("score")))
+    fallback = articles.select("id", F.explode(F.array(*map(F.lit, usual)).cast("array<string>")).alias("tag"), F.lit(0.0).alias("score"))
     scores = (gains.unionByName(fallback).groupBy("id", "tag").agg(F.sum("score").alias("score"))
               .join(shares, "tag").select("id", "tag", (F.col("score") + F.col("share")).alias("score")))
     ranked = R.top_k_per_group(scores, ["id"], k, [F.col("score").desc(), F.col("tag").asc()])

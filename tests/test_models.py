@@ -50,6 +50,15 @@ def test_suggestions_beat_popularity_on_planted_signal(spark):
     assert len(suggestions) == 80 and all(s.rank == 1 for s in suggestions)
 
 
+def test_a_rare_tag_is_suggested_by_its_word(spark):
+    # Made-up articles: all four with the word "kiln" carry a tag that no other article has.
+    docs = [{"title": f"kiln notes {i}", "tags": "pottery"} for i in range(4)]
+    docs += [{"title": f"notes {i}", "tags": f"common{i % 5}"} for i in range(4, 100)] + [{"title": "my kiln"}]
+    rows = [(i, 0, T0, json.dumps({"id": i, **doc})) for i, doc in enumerate(docs)]
+    suggestions = SG.tag_suggestion(spark.createDataFrame(rows, tables.STORED_ARTICLES)).collect()
+    assert {s.rank: s.tag for s in suggestions}[1] == "pottery" and len(suggestions) == 3
+
+
 def test_suggestions_on_real_articles(spark, sf001):
     store = tables.stored_articles(spark, sf001)
     result = SG.held_out_evaluation(store).first()
