@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagweave.llm import (
-    chat_format, decontamination, line_dedup, mixing, quality_classifier, quality_rules, secret_scan, sharding,
-    simhash_dedup, url_filter,
+    chat_format, decontamination, line_dedup, manifest, mixing, quality_classifier, quality_rules, secret_scan, sharding,
+    simhash_dedup, spelling, url_filter, vector_search,
 )
 from tagweave.sources.tables import table_path
 
 SHARDS = 24
+NEIGHBOURS = 20
 FOLDS = 5  # one document in five is held out from the classifier's labels
 
 
@@ -135,3 +136,26 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
 
     formatted = chat_format.format_conversations(turns)
     return formatted.select("conv_id", read_back("formatted", "loss_spans").alias("_read")).select("conv_id", "_read.*")
+
+
+def spelling_variants(documents: DataFrame) -> DataFrame:
+    """Every frequent enough word of the documents with its standard form and group of variants."""
+    return spelling.spelling_variants(spelling.vocabulary(documents))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    embeddings = _table(spark, base_dir, "embeddings").select("vec_id", "embedding")
+    return vector_search.nearest(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), NEIGHBOURS)
+
+
+def manifest_proofs(documents: DataFrame) -> DataFrame:
+    """Leaf, roots and proof of every document, and whether what was found of it (``found_n_chars``) still gives the root."""
+    def leaf(n_chars: str) -> Column:
+        return manifest.digest(manifest.leaf_text(*[F.col(name) for name in ("doc_id", "source", "lang", n_chars, "text")]))
+
+    rows = documents.select(F.col("lang").alias("part"), F.col("doc_id").alias("id"), leaf("n_chars").alias("leaf"),
+                            leaf("found_n_chars").alias("changed_leaf"))
+    return manifest.manifest(rows).select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", "root", manifest.digest(F.col("siblings")).alias("proof_sha256"),
+        F.col("changed_root").alias("folded_root"), (F.col("changed_root") == F.col("root")).alias("verified"))
