@@ -35,11 +35,11 @@ MIN_COUNT = 2  # occurrences below which a word isn't looked at
 MUCH_MORE = 10  # how many times as frequent a word's standard form is at least
 FILTER_WORDS = 1 << 22  # words in one broadcast filter
 CELL_WORDS = 2  # words to a 64-bit cell of the filter, on average
-WORDS_AT_ONCE = 4096
+HASH_BITS = 4  # bits a word sets in its cell
+WORDS_AT_ONCE = 512  # keeps the edits of a letter's place in the processor's cache
 COUNTED_AT_ONCE = 1 << 18  # different words a task counts before it passes the counts on
 
 WORD = re.compile(rb"(?:[A-Za-z]|\xC3[\x80-\xBF])+")  # letters of Latin-1, in UTF-8
-LETTERS = np.array([*range(ord("a"), ord("z") + 1), *range(0xC0, 0x100)], np.uint64)
 BASE = 0x9E3779B97F4A7C15  # any odd number has an inverse modulo 2**64
 INVERSE = np.uint64(pow(BASE, -1, 1 << 64))
 
@@ -84,29 +84,35 @@ def _by_length(words: pa.Array) -> Iterator[np.ndarray]:
             yield np.frombuffer(b"".join(some), np.uint8).reshape(len(some), length).astype(np.uint64)
 
 
-def _place(hashes: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each hash a number to divide the vocabulary by, its cell and its four bits in the cell."""
-    x = hashes ^ (hashes >> np.uint64(32))
-    x = x * np.uint64(0xD6E8FEB86659FD93)
-    x ^= x >> np.uint64(32)
-    x = x * np.uint64(0xD6E8FEB86659FD93)
-    cell = ((x >> np.uint64(32)) * np.uint64(cells)) >> np.uint64(32)
-    one, low = np.uint64(1), np.uint64(63)
-    bits = (one << (x & low)) | (one << (x >> np.uint64(6) & low)) | (one << (x >> np.uint64(12) & low)) | (
-        one << (x >> np.uint64(18) & low))
-    return x >> np.uint64(24) & np.uint64(0xFF), cell, bits
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    return (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def _filter(words: DataFrame, sizes: dict[int, int], part: int, parts: int) -> dict[int, np.ndarray]:
-    """Bloom filter of one part of the words: an array of cells for each word length."""
+def _cell(mixed: np.ndarray, cells: int) -> np.ndarray:
+    return (mixed >> np.uint64(32)) * np.uint64(cells) >> np.uint64(32)
+
+
+def _bit(mixed: np.ndarray, nth: int) -> np.ndarray:
+    """Number of a hash's ``nth`` bit in its cell."""
+    return mixed >> np.uint64(2 + 6 * nth) & np.uint64(63)
+
+
+def _round(hashes: np.ndarray, rounds: int) -> np.ndarray:
+    """The round in which a word is in the filter."""
+    return (hashes >> np.uint64(40)) % np.uint64(rounds)
+
+
+def _filter(words: DataFrame, sizes: dict[int, int], nth: int, rounds: int) -> dict[int, np.ndarray]:
+    """Bloom filter of the words of one round: an array of cells for each word length."""
     def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for letters in _by_length(batch.column(0)):
                 length = letters.shape[1]
-                which, cell, bits = _place((letters * _powers(length)[:-1]).sum(1, dtype=np.uint64), sizes[length])
-                own = which % np.uint64(parts) == part
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(own.sum(), length, np.int32)), pa.array(
-                    cell[own].view(np.int64)), pa.array(bits[own].view(np.int64))], names=["length", "cell", "bits"])
+                hashes = (letters * _powers(length)[:-1]).sum(1, dtype=np.uint64)
+                mixed = _mixed(hashes[_round(hashes, rounds) == nth])
+                bits = np.bitwise_or.reduce([np.uint64(1) << _bit(mixed, i) for i in range(HASH_BITS)])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(bits), length, np.int32)), pa.array(
+                    _cell(mixed, sizes[length]).view(np.int64)), pa.array(bits.view(np.int64))], names=["length", "cell", "bits"])
 
     cells = (words.select("word").mapInArrow(fill, "length int, cell bigint, bits bigint")
              .groupBy("length", "cell").agg(F.bit_or("bits").alias("bits")).toArrow())
@@ -119,8 +125,8 @@ def _filter(words: DataFrame, sizes: dict[int, int], part: int, parts: int) -> d
     return shards
 
 
-def _edits(letters: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Edits of words of one length, position by position: length, hashes, which count, and the letters put in.
+def _edits(letters: np.ndarray, alphabet: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Edits of words of one length: the place, the new length, hashes, which of them count, and the letters put in.
 
     Each pair of neighbours comes up once: a letter is only replaced by a later
     one, and of equal letters in a row only the first is left out.
@@ -131,31 +137,31 @@ def _edits(letters: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, n
     upto = np.cumsum(terms, axis=1, dtype=np.uint64)
     whole = upto[:, -1]
     for at in range(length):
-        old = letters[:, at, None]
-        yield length, whole[:, None] + (LETTERS - old) * powers[at], old < LETTERS, LETTERS
+        yield at, length, (whole - terms[:, at])[:, None] + alphabet * powers[at], letters[:, at, None] < alphabet, alphabet
         rest = upto[:, at] - terms[:, at] + (whole - upto[:, at]) * INVERSE
         first = letters[:, at] != letters[:, at - 1] if at else np.ones(len(letters), bool)
-        yield length - 1, rest[:, None], first[:, None], np.zeros(1, np.uint64)
+        yield at, length - 1, rest[:, None], first[:, None], np.zeros(1, np.uint64)
 
 
-def _probe(shards: Broadcast, part: int, parts: int):
+def _probe(shards: Broadcast, alphabet: np.ndarray, nth: int, rounds: int):
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for letters in _by_length(batch.column(0)):
-                words, likely = [], []
-                for step, (length, hashes, counts, inserted) in enumerate(_edits(letters)):
-                    cells = shards.value.get(length)
-                    if cells is None:
-                        continue
-                    which, cell, bits = _place(hashes, len(cells))
-                    found = counts & (cells[cell] & bits == bits) & (which % np.uint64(parts) == part)
-                    at = step // 2
-                    for row, put in np.argwhere(found).tolist():
-                        word = letters[row].astype(np.uint8).tobytes()
-                        new = bytes([int(inserted[put])]) if inserted[put] else b""
-                        words.append(word.decode("latin-1"))
-                        likely.append((word[:at] + new + word[at + 1:]).decode("latin-1"))
-                yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(likely, pa.string())], names=["word", "near"])
+        for letters in (letters for batch in batches for letters in _by_length(batch.column(0))):
+            words, likely = [], []
+            for at, length, hashes, counts, inserted in _edits(letters, alphabet):
+                if (cells := shards.value.get(length)) is None:
+                    continue
+                mixed = _mixed(hashes)
+                held = cells[_cell(mixed, len(cells))]
+                row, put = np.nonzero((held >> _bit(mixed, 0)) & counts)  # most edits fail at the first bit
+                mixed, held = mixed[row, put], held[row, put]
+                found = _round(hashes[row, put], rounds) == nth
+                for i in range(1, HASH_BITS):
+                    found &= (held >> _bit(mixed, i) & np.uint64(1)).astype(bool)
+                for word, new in zip(letters[row[found]].astype(np.uint8), inserted[put[found]].tolist(), strict=True):
+                    text = word.tobytes().decode("latin-1")
+                    words.append(text)
+                    likely.append(text[:at] + (chr(new) if new else "") + text[at + 1:])
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(likely, pa.string())], names=["word", "near"])
 
     return probe
 
@@ -168,13 +174,15 @@ def near_words(words: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
     """
     counts = {row["length"]: row["words"] for row in
               words.groupBy(F.length("word").alias("length")).agg(F.count(F.lit(1)).alias("words")).collect()}
-    parts = max(1, -(-sum(counts.values()) // filter_words))
-    if parts > 256:
-        raise ValueError("the vocabulary is too large for 256 rounds; raise filter_words")
-    sizes = {length: n // (CELL_WORDS * parts) + 1 for length, n in counts.items()}
+    alphabet = np.array(sorted(ord(row[0]) for row in words.select(F.explode(F.split("word", ""))).distinct().collect()), np.uint64)
+    rounds = max(1, -(-sum(counts.values()) // filter_words))
+    sizes = {length: n // (CELL_WORDS * rounds) + 1 for length, n in counts.items()}
     context = words.sparkSession.sparkContext
-    likely = [stored(words.select("word").mapInArrow(_probe(context.broadcast(_filter(words, sizes, part, parts)), part, parts),
-                                                     "word string, near string")) for part in range(parts)]
+    likely = []
+    for nth in range(rounds):
+        shards = context.broadcast(_filter(words, sizes, nth, rounds))
+        likely.append(stored(words.select("word").mapInArrow(_probe(shards, alphabet, nth, rounds), "word string, near string")))
+        shards.unpersist()
     pairs = (reduce(DataFrame.unionByName, likely).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
              .join(words, "word"))
     return (pairs.select(F.explode(F.array(
