@@ -39,7 +39,7 @@ HASH_BITS = 4  # bits a word sets in its cell
 WORDS_AT_ONCE = 512  # keeps the edits of a letter's place in the processor's cache
 COUNTED_AT_ONCE = 1 << 18  # different words a task counts before it passes the counts on
 
-WORD = re.compile(rb"(?:[A-Za-z]|\xC3[\x80-\xBF])+")  # letters of Latin-1, in UTF-8
+WORD = re.compile("[A-Za-z\u00C0-\u00FF]+")
 BASE = 0x9E3779B97F4A7C15  # any odd number has an inverse modulo 2**64
 INVERSE = np.uint64(pow(BASE, -1, 1 << 64))
 
@@ -54,18 +54,18 @@ def vocabulary(documents: DataFrame, min_letters: int = MIN_LETTERS, min_count:
         counts = Counter()
 
         def counted() -> pa.RecordBatch:
-            words = {w.decode(): n for w, n in counts.items() if len(w) >= min_letters}
+            words = {word: n for word, n in counts.items() if len(word) >= min_letters}
             counts.clear()
             return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(words.values(), pa.int64())], names=["word", "n"])
 
         for batch in batches:
             for text in utf8(batch.column(0)):
-                counts.update(WORD.findall(text.lower()))
+                counts.update(WORD.findall(text.lower().decode()))
                 if len(counts) > COUNTED_AT_ONCE:
                     yield counted()
         yield counted()
 
-    return (documents.select("text").mapInArrow(count, "word string, n bigint").where(F.length("word") >= min_letters)
+    return (documents.select("text").mapInArrow(count, "word string, n bigint")
             .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
 
 
