@@ -20,9 +20,11 @@ from tagweave.session import work_dir
 from tagweave.sources import tables as tb
 from tagweave.streaming import board as SB
 from tagweave.streaming import common
+from tagweave.streaming import confirmations as SF
 from tagweave.streaming import counts as SC
 from tagweave.streaming import event_windows as SE
 from tagweave.streaming import popularity as SP
+from tagweave.streaming import runs as SR
 from tagweave.streaming import trending as STR
 from tagweave.streaming import upsert as SU
 from tagweave.streaming import windows as SW
@@ -126,3 +128,31 @@ def live_tag_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
     snapshot = S.assemble_snapshot(current, SU.current_store(spark, os.path.join(out, "store")))
     jobs.save_snapshot(spark, snapshot, os.path.join(run, "snapshots"))
     return counts
+
+
+def unconfirmed_publications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logged tag counts whose message didn't reach the tag-count topic in time, after streaming log and topic."""
+    run = work_dir(spark, "confirmations")
+    out, checkpoint = os.path.join(run, "out"), os.path.join(run, "checkpoint")
+    common.await_completion(SF.start_publication_check(
+        spark, tb.table_path(base_dir, "tag_publish_log"), tb.table_path(base_dir, "tag_count_messages"), out, checkpoint,
+        available_now=True))
+    return SF.unconfirmed_publications(spark, out, ended=checkpoint)
+
+
+def silent_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every time a tag went without a mention for a day, after streaming the article topic."""
+    run = work_dir(spark, "silences")
+    common.await_completion(SR.start_silent_tags(
+        spark, tb.table_path(base_dir, "article_messages"), os.path.join(run, "out"), os.path.join(run, "checkpoint"),
+        available_now=True))
+    return SR.silent_tags(spark, os.path.join(run, "out"), at_end=True)
+
+
+def redelivery_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bursts in which the topic delivers an article again and again, after streaming the article topic."""
+    run = work_dir(spark, "bursts")
+    common.await_completion(SR.start_redelivery_bursts(
+        spark, tb.table_path(base_dir, "article_messages"), os.path.join(run, "out"), os.path.join(run, "checkpoint"),
+        available_now=True))
+    return SR.redelivery_bursts(spark, os.path.join(run, "out"), at_end=True)

@@ -79,11 +79,42 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
 
 
 def read_batch(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
-    """The rows of one micro-batch; none if it wrote nothing."""
-    try:
-        return spark.read.schema(schema).parquet(batch_path(root, batch_id))
-    except AnalysisException:
+    """The rows of one micro-batch; none before the first one.
+
+    A missing folder is an error: going on without it would lose what the
+    stream has seen so far.
+    """
+    if batch_id < 0:
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(batch_path(root, batch_id))
+
+
+class KeptRows:
+    """Rows that a stream hands from each micro-batch to the next, below a folder of their own.
+
+    Only the last two micro-batches are kept: a retry starts from the one before
+    it.  Older folders go when they were written by this object; those that an
+    earlier run left stay.
+    """
+
+    def __init__(self, root: str, schema: str):
+        self.root, self.schema, self._written = root, schema, set()
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        return read_batch(spark, self.root, batch_id - 1, self.schema)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        write_batch(rows, self.root, batch_id)
+        self._written.add(batch_id)
+        for old in [done for done in self._written if done < batch_id - 1]:
+            path = rows.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(batch_path(self.root, old))
+            path.getFileSystem(rows.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            self._written.remove(old)
+
+    def last(self, spark: SparkSession) -> DataFrame:
+        """The rows after the latest micro-batch."""
+        last = last_batch(spark, self.root)
+        return read_batch(spark, self.root, -1 if last is None else last, self.schema)
 
 
 def last_batch(spark: SparkSession, root: str) -> int | None:
