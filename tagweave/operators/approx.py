@@ -7,6 +7,8 @@
   a threshold computed as a scalar subquery;
 * quantiles of per-tag counts use ``percentile_approx`` (a mergeable
   Greenwald-Khanna summary);
+* distinct articles over a range of days merge one stored HyperLogLog sketch
+  per tag and day, so no message is read again;
 * tag shares come from a Bernoulli sample of messages, scaled back up, with a
   binomial standard error.
 """
@@ -21,6 +23,7 @@ from tagweave.functions import timeutil as TU
 from tagweave.operators import messages as M
 from tagweave.operators import popularity as P
 
+REACH_PRECISION = 14  # log2 of a sketch's registers: a relative standard error of 0.8%
 RELATIVE_SD = 0.01  # HyperLogLog++ target relative standard deviation
 
 
@@ -84,3 +87,30 @@ def sampled_tag_shares(messages: DataFrame, fraction: float = 0.1, seed: int = 1
             .select("tag", "sample_mentions", "share",
                     F.sqrt(F.col("share") * (1 - F.col("share")) / total).alias("std_error"),
                     F.round(F.col("sample_mentions") / F.lit(fraction)).cast("long").alias("estimated_mentions")))
+
+
+def daily_reach(messages: DataFrame) -> DataFrame:
+    """``day``, ``tag`` and ``articles``: a mergeable sketch of the articles that mentioned the tag on that day.
+
+    Every day with a message of any kind has a row without a tag besides, so that
+    days can be told from the summaries alone.
+    """
+    day = TU.utc_date(F.col("arrived_at")).alias("day")
+    ided = M.with_article_id(messages).where(F.col("id").isNotNull() & TG.message_valid(F.col("doc")))
+    mentions = ided.select(day, "id", TG.explode_present(TG.message_tags(F.col("doc"), distinct=True)).alias("tag"))
+    sketches = (mentions.where(F.col("tag").isNotNull()).groupBy("day", "tag")
+                .agg(F.hll_sketch_agg("id", REACH_PRECISION).alias("articles")))
+    return sketches.unionByName(messages.select(day).distinct(), allowMissingColumns=True)
+
+
+def reach_upto(summaries: DataFrame, days: int = 7) -> DataFrame:
+    """``day``, ``tag`` and ``approx_articles``: different articles that mentioned the tag in the ``days`` up to each day.
+
+    Only the stored summaries are read.  Each one counts for the days whose
+    range holds it, and their sketches are merged.
+    """
+    reached = F.explode(F.sequence("day", F.date_add("day", days - 1)))
+    spread = summaries.where(F.col("tag").isNotNull()).select(reached.alias("day"), "tag", "articles")
+    known = summaries.select("day").distinct()
+    return (spread.join(known, "day", "left_semi").groupBy("day", "tag")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("articles")).alias("approx_articles")))

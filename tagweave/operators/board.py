@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tagweave.functions import jsonfields as J
 from tagweave.functions import timeutil as TU
+from tagweave.operators import messages as M
 from tagweave.operators import ranking as R
 from tagweave.session import checkpointed, stored
 
@@ -142,6 +143,24 @@ def published_board(counts: DataFrame) -> DataFrame:
     return placed.select("tag", "count", "last_batch", "publications", F.col("first_seen").cast("bigint").alias("first_seen"))
 
 
+def board_count_at_arrival(messages: DataFrame, tag_counts: DataFrame, block_hours: float = 1.0) -> DataFrame:
+    """``seq``, ``tag``, ``board_count`` and ``board_seq``: each message's tags with their count on the board when it came.
+
+    An as-of join: messages and board changes of a tag are put on one time line,
+    and each message takes the greatest ``seq`` among earlier changes.  The line
+    is cut into blocks of ``block_hours``, so a tag in a large share of all
+    messages is spread over many tasks.  Changes at the same instant as a message
+    aren't earlier.
+    """
+    changes = (usable_tag_counts(tag_counts).groupBy("tag", F.unix_micros("arrived_at").alias("at"))
+               .agg(F.max(F.struct("seq", "count")).alias("board")))
+    mentions = M.tag_mentions(messages, distinct=True).select("seq", "tag", F.unix_micros("arrived_at").alias("at"))
+    line = stored(mentions.unionByName(changes, allowMissingColumns=True))
+    joined = R.greatest_before(line, "board", "at", "_shown", by=("tag",), block_size=int(block_hours * 3_600_000_000))
+    return (joined.where(F.col("seq").isNotNull())
+            .select("seq", "tag", F.col("_shown.count").alias("board_count"), F.col("_shown.seq").alias("board_seq")))
+
+
 def _span_nodes(first: Column, end: Column, levels: int) -> Column:
     """The fewest aligned ranges that make up ``[first, end)``, as an array of (level, node).
 

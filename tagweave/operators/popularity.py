@@ -127,6 +127,29 @@ def published_day_tag_trend(store: DataFrame) -> DataFrame:
                                              F.count(F.lit(1)).alias("articles"))
 
 
+def tag_mention_rollup(store: DataFrame) -> DataFrame:
+    """Mentions and articles per day, per month and in total, for each tag and for all tags together.
+
+    One pass over grouping sets.  Documents without a readable publication time
+    have a null ``period_start`` at the levels ``day`` and ``month``.  A document
+    has one row per tag, and its first one counts it for all tags together.
+    """
+    dated = published_instant(store).select("id", TU.utc_date(F.col("published_ts")).alias("day"),
+                                            TG.stored_tags(F.col("payload")).alias("tags"))
+    mentions = dated.select("day", F.posexplode_outer(F.array_distinct("tags")).alias("at", "tag"), "tags").where(F.col("tag").isNotNull())
+    rows = mentions.select(
+        "day", F.trunc("day", "month").alias("month"), "tag", (F.col("at") == 0).cast("int").alias("document"),
+        F.size(F.filter("tags", lambda t: t == F.col("tag"))).alias("n"))
+    day, month, tag = (F.col(name) for name in ("day", "month", "tag"))
+    sums = rows.groupingSets([[day, tag], [day], [month, tag], [month], [tag], []], day, month, tag).agg(
+        F.grouping("day").alias("_no_day"), F.grouping("month").alias("_no_month"), F.grouping("tag").alias("_all"),
+        F.sum("n").alias("mentions"), F.count(F.lit(1)).alias("_rows"), F.sum("document").alias("_documents"))
+    return (sums.where(F.col("mentions").isNotNull())
+            .select(F.when(F.col("_no_day") == 0, "day").when(F.col("_no_month") == 0, "month").otherwise("total").alias("level"),
+                    F.coalesce("day", "month").alias("period_start"), "tag", "mentions",
+                    F.when(F.col("_all") == 1, F.col("_documents")).otherwise(F.col("_rows")).alias("articles")))
+
+
 def tag_popularity_window(store: DataFrame, start=None, end=None) -> DataFrame:
     """Tag counts over documents published in ``[start, end)``, ranked.
 
@@ -199,7 +222,7 @@ SELECT CAST(n AS INTEGER) AS n, CAST(sum(a) AS BIGINT) AS articles, CAST(sum(d)
 FROM a GROUP BY n
 """
 
-PUBLISHED_DAY_TAG_TREND_SQL = rf"""
+PUBLISHED_TAGS_SQL = rf"""
 WITH s AS ({STORED_TAGS_SQL}),
 p AS (
   SELECT id, CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT'
@@ -212,7 +235,18 @@ d AS (
         THEN CAST(try_strptime(pub, '%Y-%m-%dT%H:%M:%SZ') AS DATE)
       WHEN regexp_full_match(pub, '\d{{4}}-\d{{2}}-\d{{2}}') THEN CAST(try_strptime(pub, '%Y-%m-%d') AS DATE)
     END AS day
-  FROM p),
-m AS (SELECT d.day, s.id, unnest(s.tags) AS tag FROM s JOIN d ON s.id = d.id WHERE d.day IS NOT NULL)
-SELECT day, tag, count(*) AS count, count(DISTINCT id) AS articles FROM m GROUP BY day, tag
+  FROM p)
+SELECT d.day, s.id, unnest(s.tags) AS tag FROM s JOIN d ON s.id = d.id
+"""
+
+PUBLISHED_DAY_TAG_TREND_SQL = f"""
+SELECT day, tag, count(*) AS count, count(DISTINCT id) AS articles
+FROM ({PUBLISHED_TAGS_SQL}) WHERE day IS NOT NULL GROUP BY day, tag
+"""
+
+TAG_MENTION_ROLLUP_SQL = f"""
+WITH m AS (SELECT *, CAST(date_trunc('month', day) AS DATE) AS month FROM ({PUBLISHED_TAGS_SQL}))
+SELECT CASE WHEN grouping(day) = 0 THEN 'day' WHEN grouping(month) = 0 THEN 'month' ELSE 'total' END AS level,
+       coalesce(day, month) AS period_start, tag, count(*) AS mentions, count(DISTINCT id) AS articles
+FROM m GROUP BY GROUPING SETS ((day, tag), (day), (month, tag), (month), (tag), ()) HAVING count(*) > 0
 """

@@ -64,15 +64,16 @@ def greatest_before(df: DataFrame, value: str, order: str, result: str, by: tupl
                     block_size: int = 1_000_000) -> DataFrame:
     """Add ``result``: the greatest ``value`` among rows of the same ``by`` with a smaller ``order``.
 
-    ``order`` is a unique whole number.  The maximum is taken inside blocks of
-    ``block_size`` consecutive numbers and over the maxima of earlier blocks,
-    one row per block.  Null if there is no earlier value.
+    ``order`` is a whole number; rows equal in it don't see each other.  The
+    maximum is taken inside blocks of ``block_size`` consecutive numbers and over
+    the maxima of earlier blocks, one row per block.  Null if there is no earlier
+    value.
     """
     keys = [*by, "_block"]
     blocks = df.withColumn("_block", F.floor(F.col(order) / F.lit(block_size)))
     earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     before = (blocks.groupBy(*keys).agg(F.max(value).alias("_greatest"))
               .select(*keys, F.max("_greatest").over(earlier).alias("_before")))
-    inside = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
     return (blocks.withColumn("_inside", F.max(value).over(inside)).join(before, keys)
             .select(*df.columns, F.greatest("_inside", "_before").alias(result)))

@@ -16,12 +16,14 @@ from tagweave.operators import board as B
 from tagweave.operators import details as D
 from tagweave.operators import forecast as FC
 from tagweave.operators import graph as G
+from tagweave.operators import history as H
 from tagweave.operators import ingest as I
 from tagweave.operators import messages as M
 from tagweave.operators import popularity as P
 from tagweave.operators import snapshots as S
 from tagweave.operators import store as ST
 from tagweave.operators import suggest as SG
+from tagweave.operators import tagsets as TS
 from tagweave.operators import trending as TR
 from tagweave.plans import jobs, versions
 from tagweave.sources import csvfiles
@@ -317,6 +319,40 @@ def store_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     return versions.read_latest(spark, root, documents.schema)
 
 
+def article_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every past state of each article into a fresh history; return it with the span of each state."""
+    return jobs.run_article_history(spark, os.path.join(work_dir(spark, "history"), "articles"), tb.article_messages(spark, base_dir),
+                                    tb.stored_articles(spark, base_dir))
+
+
+def tag_mention_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mentions per tag that articles gained and lost through the message log."""
+    return H.tag_mention_changes(tb.stored_articles(spark, base_dir), tb.article_messages(spark, base_dir))
+
+
+def tag_mention_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mentions by day, by month and in total, per tag and for all tags together."""
+    return P.tag_mention_rollup(tb.stored_articles(spark, base_dir))
+
+
+def frequent_tag_sets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sets of three or more tags that at least two stored articles carry together."""
+    return TS.frequent_tag_sets(tb.stored_articles(spark, base_dir))
+
+
+def weekly_tag_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store a summary per tag and day, and estimate from them how many articles mentioned each tag in the week up to each day."""
+    summaries = AX.daily_reach(tb.article_messages(spark, base_dir))
+    folder = os.path.join(work_dir(spark, "reach"), "summaries")
+    summaries.write.parquet(folder)
+    return AX.reach_upto(spark.read.schema(summaries.schema).parquet(folder))
+
+
+def board_count_at_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How popular each message's tags were on the live board when it arrived."""
+    return B.board_count_at_arrival(tb.article_messages(spark, base_dir), tb.tag_count_messages(spark, base_dir))
+
+
 def batch_stream_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per tag, how far stream mentions, latest deliveries and the merged store disagree."""
     return ST.reconcile_mentions(tb.stored_articles(spark, base_dir), tb.article_messages(spark, base_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tagweave.operators import history as H
 from tagweave.operators import ingest as I
 from tagweave.operators import popularity as P
 from tagweave.operators import snapshots as S
@@ -159,6 +160,14 @@ def run_ingest_job(spark: SparkSession, pages: DataFrame, store: DataFrame, out_
     return IngestRun(logged, path)
 
 
+def _quarantine(rejects: DataFrame, folder: str, again: bool) -> None:
+    """Append rejected messages to ``folder``; with ``again``, only those it doesn't hold yet."""
+    if again:
+        known = rejects.sparkSession.read.schema(REJECT_SCHEMA).parquet(folder).select("seq")
+        rejects = checkpointed(rejects.join(known, "seq", "left_anti").select("seq", "arrived_at", "value"))
+    rejects.write.mode("append").parquet(folder)
+
+
 def run_store_merge_job(spark: SparkSession, store_root: str, messages: DataFrame,
                         initial_store: DataFrame | None = None) -> str:
     """Merge an article message log into the latest committed store version.
@@ -172,16 +181,37 @@ def run_store_merge_job(spark: SparkSession, store_root: str, messages: DataFram
     current = versions.read_latest(spark, store_root, STORE_VERSION_SCHEMA)
     base = current if current is not None else initial_store.select("id", "last_seq", "payload")
     deliveries, rejects = ST.parse_deliveries(messages)
-    quarantine = os.path.join(store_root, "_quarantine")
-    if current is not None:  # a log merged again adds no reject twice
-        known = spark.read.schema(REJECT_SCHEMA).parquet(quarantine).select("seq")
-        rejects = checkpointed(rejects.join(known, "seq", "left_anti").select("seq", "arrived_at", "value"))
-    rejects.write.mode("append").parquet(quarantine)
+    _quarantine(rejects, os.path.join(store_root, "_quarantine"), again=current is not None)
     merged = ST.merge_store(base, deliveries)
     version = (versions.latest_version(spark, store_root) or 0) + 1
     return versions.write_version(merged, store_root, version)
 
 
+def run_article_history(spark: SparkSession, root: str, messages: DataFrame, initial_store: DataFrame) -> DataFrame:
+    """Extend the article history at ``root`` by an article message log and return all of it.
+
+    The first run begins with ``initial_store``; later ones go on from the
+    latest states.  Each run adds only the states it found, so earlier ones are
+    never rewritten, and a log that comes again adds nothing.  Deliveries that
+    can't be applied go to ``<root>/_quarantine``.
+    """
+    states = os.path.join(root, "states")
+    again = versions.latest_version(spark, states) is not None
+    _, rejects = ST.parse_deliveries(messages)
+    _quarantine(rejects, os.path.join(root, "_quarantine"), again)
+    if again:
+        found = H.new_states(H.current_states(versions.read_all(spark, states, H.STATE)), messages)
+    else:
+        found = H.first_states(initial_store).unionByName(H.new_states(initial_store, messages))
+    versions.append(found, states)
+    return read_article_history(spark, root)
+
+
+def read_article_history(spark: SparkSession, root: str) -> DataFrame:
+    """``id``, ``valid_from``, ``valid_to`` and ``payload`` of every state written at ``root``."""
+    return H.with_end(versions.read_all(spark, os.path.join(root, "states"), H.STATE))
+
+
 def replace_snapshot(spark: SparkSession, snapshot_dir: str, store: DataFrame, as_of=None) -> bool:
     """Write a new tag_popularity snapshot into a snapshot table, if the store has articles.
 

@@ -52,6 +52,17 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
     return path
 
 
+def append(df: DataFrame, root: str) -> str:
+    """Write ``df`` as one more part of the table at ``root`` and commit it."""
+    return write_version(df, root, (latest_version(df.sparkSession, root) or 0) + 1)
+
+
+def read_all(spark: SparkSession, root: str, schema) -> DataFrame:
+    """All committed parts of a table written with :func:`append`; no rows before the first one."""
+    parts = [version_path(root, row.version) for row in committed_versions(spark, root).select("version").distinct().collect()]
+    return spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
+
+
 def read_latest(spark: SparkSession, root: str, schema) -> DataFrame | None:
     """The latest committed version of the table at ``root``, or ``None``."""
     version = latest_version(spark, root)
