@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tagweave.functions import jsonfields as J
 from tagweave.functions import tags as TG
 from tagweave.operators import messages as M
-from tagweave.session import checkpointed
+from tagweave.session import checkpointed, stored
 
 
 def _fields(doc) -> F.Column:
@@ -121,13 +121,13 @@ def merge_store(store: DataFrame, deliveries: DataFrame) -> DataFrame:
     id.  Deliveries apply in seq order, so a field's final value is that of
     its greatest-seq delivery, provided that delivery applies.  The per-field
     latest values are therefore computed first (hot ids collapse map-side),
-    checkpointed, and compared with ``last_seq`` in the per-id step.  Only
+    stored, and compared with ``last_seq`` in the per-id step.  Only
     stored documents of ids with deliveries enter that step; the rest pass
     through a left-anti join unchanged, and when the touched ids are few the
     adaptive planner broadcasts them so the store is not shuffled at all.
     Returns ``id``, ``last_seq``, ``payload``.
     """
-    latest = checkpointed(latest_fields(deliveries, "seq"))
+    latest = stored(latest_fields(deliveries, "seq"))
     touched = latest.select("id").distinct()
     base = (store.join(touched, "id", "left_semi")
             .select("id", F.col("last_seq").alias("base_ord"), "payload"))

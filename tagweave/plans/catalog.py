@@ -29,6 +29,7 @@ from tagweave.plans import jobs, versions
 from tagweave.sources import csvfiles
 from tagweave.sources import tables as tb
 from tagweave.session import work_dir
+from tagweave.streaming import upsert as SU
 
 # Publication window used by the windowed popularity query when none is given.
 POPULARITY_WINDOW = ("2026-02-01", "2026-03-01")
@@ -312,11 +313,9 @@ def article_store_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def store_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fold the streaming store's committed versions into one fresh table; return that table."""
-    root = os.path.join(work_dir(spark, "store"), "compacted")
-    documents = ST.committed_documents(tb.store_versions(spark, base_dir), tb.store_commits(spark, base_dir))
-    versions.write_version(documents, root, 1)
-    return versions.read_latest(spark, root, documents.schema)
+    """Fold the streaming store's committed versions into one fresh base; return its documents."""
+    return SU.compact(spark, os.path.join(work_dir(spark, "store"), "compacted"), tb.table_path(base_dir, "store_versions"),
+                      tb.table_path(base_dir, "store_commits"))
 
 
 def article_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -472,10 +471,8 @@ def trending_publication_lag(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_to_board(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ingest the landed pages, count the tags of each interval of arrival, and return the board they leave."""
-    pages = tb.feed_pages(spark, base_dir)
-    deliveries = jobs.run_feed_ingest(spark, pages, work_dir(spark, "feed"))
-    return B.published_board(TR.batch_top_tags(I.arriving_messages(pages, deliveries)))
+    """Run landed pages through ingest, interval counts and the tag-count topic; return the board they leave."""
+    return jobs.run_feed_to_board(spark, tb.feed_pages(spark, base_dir), work_dir(spark, "feed"))
 
 
 def tag_publication_stats(spark: SparkSession, base_dir: str) -> DataFrame:

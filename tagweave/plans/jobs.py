@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tagweave.functions import jsonfields as J
+from tagweave.operators import board as B
 from tagweave.operators import history as H
 from tagweave.operators import ingest as I
+from tagweave.operators import messages as M
 from tagweave.operators import popularity as P
 from tagweave.operators import snapshots as S
 from tagweave.operators import store as ST
 from tagweave.operators import trending as TR
 from tagweave.plans import versions
-from tagweave.session import checkpointed
+from tagweave.session import checkpointed, stored
 from tagweave.sources import tables as tb
 from tagweave.sources import topics
 
@@ -160,6 +163,34 @@ def run_ingest_job(spark: SparkSession, pages: DataFrame, store: DataFrame, out_
     return IngestRun(logged, path)
 
 
+TAG_TOPIC_SCHEMA = "batch_start TIMESTAMP, rank INT, key STRING, value STRING"
+
+
+def run_feed_to_board(spark: SparkSession, pages: DataFrame, out_dir: str) -> DataFrame:
+    """Everything from landed feed pages to the live board, and the board's tags as the result.
+
+    Besides what :func:`run_feed_ingest` writes, ``out_dir`` gets
+
+    * ``quarantine/messages`` - deliveries whose tags can't be read;
+    * ``topic/tag_counts``    - the top tags of each interval of arrival, keyed by tag;
+    * ``board``               - the payload that the board shows its viewers.
+
+    The board is folded from the tag-count topic as written.  A rerun replaces
+    all three.
+    """
+    deliveries = run_feed_ingest(spark, pages, out_dir)
+    messages = stored(I.arriving_messages(pages, deliveries))
+    M.rejected_messages(messages).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", "messages"))
+    topic = os.path.join(out_dir, "topic", "tag_counts")
+    TR.trending_tag_messages(messages).write.mode("overwrite").parquet(topic)
+    sent = spark.read.schema(TAG_TOPIC_SCHEMA).parquet(topic)
+    counts = sent.select("batch_start", "rank", F.col("key").alias("tag"),
+                         J.integer_field(J.strict_object("value"), "count").alias("count"))
+    board = stored(B.published_board(counts))
+    B.board_payload(board.select("tag", "count", "first_seen")).write.mode("overwrite").parquet(os.path.join(out_dir, "board"))
+    return board
+
+
 def _quarantine(rejects: DataFrame, folder: str, again: bool) -> None:
     """Append rejected messages to ``folder``; with ``again``, only those it doesn't hold yet."""
     if again:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import logging
 import os
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,12 +89,37 @@ def stored(df: DataFrame) -> DataFrame:
     Like :func:`checkpointed` this cuts the lineage and survives lost
     executors.  A table read back also has a known size, so a join can choose
     to broadcast it, and no fixed partitioning, so Spark can split a skewed key
-    of a later join.  The table is removed when the application ends.
+    of a later join.  The table is removed when the application ends, or at the
+    end of a block of :func:`short_lived_tables`.
     """
     spark = df.sparkSession
     path = work_dir(spark, "table")
+    getattr(_blocks, "paths", []).append(path)
     df.write.parquet(path)
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
+
+
+_blocks = threading.local()  # paths of the tables stored in the current block of this thread
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`stored` writes in this block, in this thread, when it ends.
+
+    For jobs that never end, such as streams: what a micro-batch stores for
+    itself would otherwise pile up.  Nothing read from those tables may be used
+    after the block.
+    """
+    outer, _blocks.paths = getattr(_blocks, "paths", []), []
+    try:
+        yield
+    finally:
+        for path in _blocks.paths:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+            files.delete(folder, True)
+            files.cancelDeleteOnExit(folder)
+        _blocks.paths = outer

@@ -94,10 +94,10 @@ class KeptRows:
 
     Only the last two micro-batches are kept: a retry starts from the one before
     it.  Older folders go when they were written by this object; those that an
-    earlier run left stay.
+    earlier run left stay.  Rows that nobody here reads back need no ``schema``.
     """
 
-    def __init__(self, root: str, schema: str):
+    def __init__(self, root: str, schema: str = ""):
         self.root, self.schema, self._written = root, schema, set()
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame:

@@ -56,8 +56,10 @@ def start_event_windows(spark: SparkSession, source: str | DataFrame, out_dir: s
     def folder(name: str) -> str:
         return os.path.join(out_dir, name)
 
+    opened, reached = common.KeptRows(folder("open"), COUNTS), common.KeptRows(folder("reached"), REACHED)
+
     def reached_before(session: SparkSession, batch_id: int) -> Column:
-        row = common.read_batch(session, folder("reached"), batch_id - 1, REACHED).first()
+        row = reached.before(session, batch_id).first()
         return F.timestamp_micros(F.lit(row and row.event_us).cast("bigint"))
 
     def record(batch: DataFrame, batch_id: int) -> None:
@@ -68,15 +70,15 @@ def start_event_windows(spark: SparkSession, source: str | DataFrame, out_dir: s
         try:
             late = judged.where(F.col("late")).select("seq", "event_time", "watermark")
             common.write_batch(batch.select("seq", "arrived_at", "value").join(late, "seq"), folder("late"), batch_id)
-            counts = (common.read_batch(session, folder("open"), batch_id - 1, COUNTS)
+            counts = (opened.before(session, batch_id)
                       .unionByName(TR.window_counts(judged.where(~F.col("late")), window_hours))
                       .groupBy("window_start", "tag").agg(F.sum("count").alias("count")))
             closers = _closers(counts.select("window_start").distinct(), judged, window_hours, delay_hours)
             settled = counts.join(closers, "window_start").select("window_start", "tag", "count", "closed_by")
             common.write_batch(settled.where(F.col("closed_by").isNotNull()), folder("emitted"), batch_id)
-            common.write_batch(settled.where(F.col("closed_by").isNull()).drop("closed_by"), folder("open"), batch_id)
+            opened.write(settled.where(F.col("closed_by").isNull()).drop("closed_by"), batch_id)
             latest = F.greatest(F.unix_micros(F.max("event_time")), F.unix_micros(before))
-            common.write_batch(judged.agg(latest.alias("event_us")), folder("reached"), batch_id)
+            reached.write(judged.agg(latest.alias("event_us")), batch_id)
         finally:
             judged.unpersist()
             batch.unpersist()

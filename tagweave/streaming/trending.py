@@ -15,7 +15,12 @@ Below ``out_dir``:
 
 An interval is published once, after a message of a later interval has come or,
 with a finite input, at its end.  Messages that come later still correct
-:func:`results`; they don't publish the interval again.
+:func:`results`; they don't publish the interval again.  Counts not yet published
+(``waiting``) and the intervals published lately (``sent``) are handed from each
+micro-batch to the next, so none of them reads the history of the topic.
+
+The files of a retried micro-batch are overwritten.  Kafka gets its messages at
+least once: if a micro-batch fails after sending them, its retry sends them again.
 """
 
 from __future__ import annotations
@@ -31,6 +36,7 @@ from tagweave.functions import timeutil as TU
 from tagweave.operators import messages as M
 from tagweave.operators import ranking as R
 from tagweave.operators import trending as TR
+from tagweave.session import short_lived_tables, stored
 from tagweave.sources import tables as tb
 from tagweave.sources import topics
 from tagweave.streaming import common
@@ -38,7 +44,8 @@ from tagweave.streaming import common
 COUNTS = "batch_start TIMESTAMP, tag STRING, count BIGINT"
 MESSAGES = "batch_start TIMESTAMP, articles BIGINT, rejects BIGINT"
 TOPIC = "batch_start TIMESTAMP, rank INT, key STRING, value STRING"
-OPEN = "batch_start TIMESTAMP"
+SENT = "batch_start TIMESTAMP"
+SENT_HOURS = 48.0  # how long a published interval is remembered; messages later than that publish nothing
 
 
 def _top(counts: DataFrame, k: int) -> DataFrame:
@@ -48,36 +55,39 @@ def _top(counts: DataFrame, k: int) -> DataFrame:
                          TR.tag_count_value(F.col("tag"), F.col("count")).alias("value"))
 
 
-def _publish(spark: SparkSession, out_dir: str, batch_id: int, touched: DataFrame, k: int,
-             kafka: tuple[str, str] | None, at_end: bool) -> None:
-    """Publish the finished intervals that no earlier micro-batch has published.
+def _kept(out_dir: str) -> tuple[common.KeptRows, common.KeptRows]:
+    return common.KeptRows(os.path.join(out_dir, "waiting"), COUNTS), common.KeptRows(os.path.join(out_dir, "sent"), SENT)
 
-    Candidates are the intervals left open before plus those touched now, so
-    the work doesn't grow with the history of the topic.
-    """
-    label = f"{batch_id}-end" if at_end else str(batch_id)
-    before = common.read_batch(spark, os.path.join(out_dir, "open"), batch_id if at_end else batch_id - 1, OPEN)
-    waiting = before.unionByName(touched.select("batch_start")).distinct().persist()
+
+def _send(due: DataFrame, out_dir: str, label: int | str, k: int, kafka: tuple[str, str] | None) -> None:
+    """Publish the top ``k`` of the intervals in ``due`` (counts)."""
+    messages = (_top(due.where(F.col("tag").isNotNull()), k)
+                .select("batch_start", "rank", F.col("tag").alias("key"), "value"))
+    common.write_batch(messages, os.path.join(out_dir, "topic", "tag_counts"), label)
+    if kafka is not None:
+        topics.publish_to_kafka(messages.orderBy("batch_start", "rank"), *kafka)
+
+
+def _publish(counts: DataFrame, out_dir: str, kept: tuple[common.KeptRows, common.KeptRows], batch_id: int, k: int,
+             kafka: tuple[str, str] | None) -> None:
+    """Publish the finished intervals among those waiting and those counted now; ``counts`` has a row for each interval seen."""
+    spark, (waiting, sent) = counts.sparkSession, kept
+    known = sent.before(spark, batch_id).persist()
+    open_counts = waiting.before(spark, batch_id).unionByName(counts).join(known, "batch_start", "left_anti").persist()
     try:
-        first, last = waiting.agg(F.min("batch_start"), F.max("batch_start")).first()
-        if first is None:
-            common.write_batch(waiting, os.path.join(out_dir, "open"), batch_id)
-            return
-        inside = F.col("batch_start").between(F.lit(first), F.lit(last))
-        sent = (common.read_batches(spark, os.path.join(out_dir, "topic", "tag_counts"), TOPIC)
-                .where(inside & (F.col("batch_id") != label)).select("batch_start").distinct())
-        unsent = waiting.join(sent, "batch_start", "left_anti")
-        due = unsent if at_end else unsent.where(F.col("batch_start") < F.lit(last))
-        counts = common.read_batches(spark, os.path.join(out_dir, "counts"), COUNTS).where(inside)
-        messages = (_top(counts.join(due, "batch_start", "left_semi"), k)
-                    .select("batch_start", "rank", F.col("tag").alias("key"), "value"))
-        common.write_batch(messages, os.path.join(out_dir, "topic", "tag_counts"), label)
-        if kafka is not None:
-            topics.publish_to_kafka(messages.orderBy("batch_start", "rank"), *kafka)
-        if not at_end:
-            common.write_batch(unsent.where(F.col("batch_start") >= F.lit(last)), os.path.join(out_dir, "open"), batch_id)
+        newest_sent = known.agg(F.max("batch_start")).first()[0]
+        if newest_sent is not None:
+            open_counts = open_counts.where(F.col("batch_start") > F.lit(newest_sent) - TR.hours(SENT_HOURS))
+        newest_open = open_counts.agg(F.max("batch_start")).first()[0]
+        newest = F.greatest(*[F.lit(time).cast("timestamp") for time in (newest_sent, newest_open)])
+        finished = F.col("batch_start") < newest
+        _send(open_counts.where(finished), out_dir, batch_id, k, kafka)
+        done = known.unionByName(open_counts.where(finished).select("batch_start").distinct())
+        sent.write(done.where(F.col("batch_start") > newest - TR.hours(SENT_HOURS)), batch_id)
+        waiting.write(open_counts.where(~finished), batch_id)
     finally:
-        waiting.unpersist()
+        open_counts.unpersist()
+        known.unpersist()
 
 
 def start_trending_tags(spark: SparkSession, source: str | DataFrame, out_dir: str, checkpoint: str,
@@ -91,6 +101,7 @@ def start_trending_tags(spark: SparkSession, source: str | DataFrame, out_dir: s
     stream = common.topic_stream(spark, source, tb.ARTICLE_MESSAGES, max_files_per_trigger)
     tagged = (M.with_message_tags(stream).withColumn("batch_start", TU.floor_to(F.col("arrived_at"), interval))
               .select("batch_start", "seq", "arrived_at", "value", "valid", "tags"))
+    kept = _kept(out_dir)
 
     def record(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -103,7 +114,8 @@ def start_trending_tags(spark: SparkSession, source: str | DataFrame, out_dir: s
             common.write_batch(seen, os.path.join(out_dir, "messages"), batch_id)
             common.write_batch(batch.where(~F.col("valid")).select("seq", "arrived_at", "value"),
                                os.path.join(out_dir, "quarantine"), batch_id)
-            _publish(batch.sparkSession, out_dir, batch_id, seen, k, kafka, at_end=False)
+            intervals = seen.select("batch_start", F.lit(None).cast("string").alias("tag"), F.lit(0).cast("bigint").alias("count"))
+            _publish(counts.unionByName(intervals), out_dir, kept, batch_id, k, kafka)
         finally:
             batch.unpersist()
 
@@ -116,9 +128,14 @@ def run_to_completion(spark: SparkSession, source: str | DataFrame, out_dir: str
     """Process everything in ``source`` now, then publish the intervals still open."""
     common.await_completion(start_trending_tags(spark, source, out_dir, checkpoint, interval, k, True,
                                                 max_files_per_trigger, kafka))
-    last = common.last_batch(spark, os.path.join(out_dir, "open"))
+    waiting, sent = _kept(out_dir)
+    last = common.last_batch(spark, waiting.root)
     if last is not None:
-        _publish(spark, out_dir, last, spark.createDataFrame([], OPEN), k, kafka, at_end=True)
+        with short_lived_tables(spark):
+            due, before = stored(waiting.last(spark)), stored(sent.last(spark))
+            _send(due, out_dir, f"{last}-end", k, kafka)
+            sent.write(before.unionByName(due.select("batch_start")).distinct(), last)
+            waiting.write(due.limit(0), last)
 
 
 def results(spark: SparkSession, out_dir: str, k: int = TR.TOP_K) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tagweave.operators import store as ST
 from tagweave.plans import versions
-from tagweave.session import checkpointed
+from tagweave.session import short_lived_tables, stored
 from tagweave.sources import tables as tb
 from tagweave.streaming import common
 
@@ -37,9 +37,9 @@ def bucket_of(article_id: Column) -> Column:
     return F.pmod(F.xxhash64(article_id), F.lit(BUCKETS)).cast("int")
 
 
-def _commits(spark: SparkSession, root: str) -> DataFrame:
+def _commits(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     try:
-        return spark.read.schema(tb.STORE_COMMITS).parquet(os.path.join(root, "commits"))
+        return spark.read.schema(tb.STORE_COMMITS).parquet(path or os.path.join(root, "commits"))
     except AnalysisException:
         return spark.createDataFrame([], tb.STORE_COMMITS)
 
@@ -58,16 +58,19 @@ def _write_layer(documents: DataFrame, root: str, version: int) -> None:
     commit.write.mode("overwrite").parquet(os.path.join(root, "commits", f"attempt={version}"))
 
 
-def _store(spark: SparkSession, root: str, wanted: DataFrame | None = None) -> DataFrame:
+def _store(spark: SparkSession, root: str, wanted: DataFrame | None = None, layers_path: str | None = None,
+           commits_path: str | None = None) -> DataFrame:
     """``id``, ``version``, ``last_seq``, ``payload`` of all documents, or of the ids in ``wanted``."""
-    base_root = os.path.join(root, "base")
-    upto = versions.latest_version(spark, base_root)
-    base = versions.read_latest(spark, base_root, BASE_SCHEMA)
-    newer = _commits(spark, root).where(F.col("version") > upto)
+    upto = versions.latest_version(spark, os.path.join(root, "base"))
+    base = versions.read_latest(spark, os.path.join(root, "base"), BASE_SCHEMA)
+    if base is None:
+        base, upto = spark.createDataFrame([], BASE_SCHEMA), -1
+    newer = _commits(spark, root, commits_path).where(F.col("version") > upto)
     if newer.isEmpty():
         layers = spark.createDataFrame([], tb.STORE_VERSIONS)
     else:
-        layers = spark.read.schema(tb.STORE_VERSIONS).parquet(os.path.join(root, "versions")).where(F.col("version") > upto)
+        layers = (spark.read.schema(tb.STORE_VERSIONS).parquet(layers_path or os.path.join(root, "versions"))
+                  .where(F.col("version") > upto))
     if wanted is not None:
         base, layers = (part.join(wanted, "id", "left_semi") for part in (base, layers))
     changed = ST.committed_documents(layers, newer)
@@ -96,30 +99,35 @@ def start_store_upsert(spark: SparkSession, source: str | DataFrame, store_root:
         common.write_batch(rejects, os.path.join(store_root, "quarantine"), batch_id)
         deliveries = deliveries.persist()
         try:
-            touched = _store(spark, store_root, deliveries.select("id").distinct()).drop("version")
-            merged = ST.merge_store(touched, deliveries)
-            if on_change is not None:
-                merged = checkpointed(merged)
-                on_change(touched, merged, batch_id)
-            _write_layer(merged, store_root, version)
+            with short_lived_tables(spark):
+                touched = _store(spark, store_root, deliveries.select("id").distinct()).drop("version")
+                merged = ST.merge_store(touched, deliveries)
+                if on_change is not None:
+                    merged = stored(merged)
+                    on_change(touched, merged, batch_id)
+                _write_layer(merged, store_root, version)
         finally:
             deliveries.unpersist()
 
     return common.start(stream, checkpoint, merge, available_now, trigger_seconds)
 
 
-def compact(spark: SparkSession, store_root: str) -> int:
-    """Fold all committed layers into a new base and return its version.
+def compact(spark: SparkSession, store_root: str, layers_path: str | None = None, commits_path: str | None = None) -> DataFrame:
+    """Fold all committed layers into a new base; return its ``id``, ``version``, ``last_seq`` and ``payload``.
 
     Layers committed meanwhile stay on top of it.  Until the base is committed,
-    readers use the old one.  Compacting again changes no document.
+    readers use the old one.  Compacting again changes no document.  The paths
+    are for a store whose layers and commit log lie outside ``store_root``.
     """
-    upto = _commits(spark, store_root).agg(F.max("version")).first()[0]
-    if upto is not None and upto > versions.latest_version(spark, os.path.join(store_root, "base")):
-        _write_base(_store(spark, store_root).where(F.col("version") <= upto), store_root, upto)
-    return versions.latest_version(spark, os.path.join(store_root, "base"))
+    base = os.path.join(store_root, "base")
+    upto, before = _commits(spark, store_root, commits_path).agg(F.max("version")).first()[0], versions.latest_version(spark, base)
+    if before is None or (upto is not None and upto > before):
+        # A document changed since then is whole in its newer layer.
+        documents = _store(spark, store_root, None, layers_path, commits_path).where(F.col("version") <= F.lit(upto))
+        _write_base(documents, store_root, -1 if upto is None else upto)
+    return versions.read_latest(spark, base, BASE_SCHEMA).drop("bucket")
 
 
-def current_store(spark: SparkSession, store_root: str) -> DataFrame:
+def current_store(spark: SparkSession, store_root: str, layers_path: str | None = None, commits_path: str | None = None) -> DataFrame:
     """The store as of the latest commit: ``id``, ``last_seq``, ``payload``."""
-    return _store(spark, store_root).drop("version")
+    return _store(spark, store_root, None, layers_path, commits_path).drop("version")
