@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 
 from tagweave.session import stored
 
-RANGES = 1024  # hash ranges a leaf's seeded order is cut in
-
 
 @dataclass(frozen=True)
 class Level:
@@ -63,14 +61,19 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], total: Column, max_epochs
 
     ``leaves`` has a row for each leaf with its ``tokens``, a column for each
     level and a column ``<level>_weight``.  Weights count relative to siblings;
-    a weight of 0 gives nothing.
+    a group whose weight is 0, negative or null gets nothing, and what it holds is
+    no supply of the groups above it.
     """
     result = leaves.withColumn("above", total.cast("double"))
+    for depth, name in enumerate(levels):
+        own = F.max(f"{name}_weight").over(Window.partitionBy(*levels[:depth + 1]))
+        result = result.withColumn(f"{name}_weight", F.greatest(own.cast("double"), F.lit(0.0)))
     for depth, name in enumerate(levels):
         path = levels[:depth + 1]
+        drawn = reduce(and_, [F.col(f"{below}_weight") > 0 for below in levels[depth + 1:]], F.lit(True))
         groups = (result.groupBy(*path).agg(
-            (F.sum("tokens") * F.lit(float(max_epochs))).alias("supply"),
-            F.max(f"{name}_weight").cast("double").alias("weight"), F.max("above").alias("above"))
+            (F.sum(F.when(drawn, F.col("tokens")).otherwise(0)) * F.lit(float(max_epochs))).alias("supply"),
+            F.max(f"{name}_weight").alias("weight"), F.max("above").alias("above"))
             .withColumn("group", F.col(name)))
         shared = _shared(groups, levels[:depth] or [F.lit(0)]).select(*[F.col(p).alias(f"_{p}") for p in path], "budget")
         same = reduce(and_, [F.col(p).eqNullSafe(F.col(f"_{p}")) for p in path])
