@@ -18,6 +18,7 @@ from tagweave.operators import forecast as FC
 from tagweave.operators import graph as G
 from tagweave.operators import history as H
 from tagweave.operators import ingest as I
+from tagweave.operators import languages as L
 from tagweave.operators import messages as M
 from tagweave.operators import popularity as P
 from tagweave.operators import snapshots as S
@@ -334,6 +335,11 @@ def tag_mention_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.tag_mention_rollup(tb.stored_articles(spark, base_dir))
 
 
+def popularity_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tag mentions per language of the article text, with declared and found counts of held-out articles."""
+    return L.popularity_by_language(tb.market_articles(spark, base_dir))
+
+
 def frequent_tag_sets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sets of three or more tags that at least two stored articles carry together."""
     return TS.frequent_tag_sets(tb.stored_articles(spark, base_dir))

@@ -80,7 +80,14 @@ STORE_COMMITS = T.StructType([
     T.StructField("buckets", T.ArrayType(T.IntegerType())),
 ])
 
+MARKET_ARTICLES = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("language", T.StringType()),
+    T.StructField("payload", T.StringType()),
+])
+
 SCHEMAS = {
+    "market_articles": MARKET_ARTICLES,
     "tag_publish_log": TAG_PUBLISH_LOG,
     "store_versions": STORE_VERSIONS,
     "store_commits": STORE_COMMITS,
@@ -147,3 +154,7 @@ def store_versions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def store_commits(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "store_commits")
+
+
+def market_articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "market_articles")
