@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from tagweave.functions import jsonfields as J
 from tagweave.functions import tags as TG
+from tagweave.functions import timeutil as TU
+from tagweave.operators import messages as M
 from tagweave.operators import popularity as P
 from tagweave.operators import store as ST
-from tagweave.session import checkpointed
+from tagweave.session import checkpointed, stored
 
 STATE = "id bigint, valid_from bigint, payload string"
 BLOCK_SEQS = 100_000
@@ -113,3 +115,48 @@ def tag_mention_changes(store: DataFrame, messages: DataFrame) -> DataFrame:
     changes = sides[0].unionByName(sides[1]).groupBy("id", "tag").agg(F.sum("n").alias("n")).where(F.col("n") != 0)
     return changes.groupBy("tag").agg(F.sum(F.greatest("n", F.lit(0))).cast("bigint").alias("gained"),
                                       F.sum(F.greatest(-F.col("n"), F.lit(0))).cast("bigint").alias("lost"))
+
+
+def message_days(messages: DataFrame) -> DataFrame:
+    """``day``: the UTC dates on which at least one message arrived."""
+    return messages.select(TU.utc_date(F.col("arrived_at")).alias("day")).distinct()
+
+
+def daily_popularity(store: DataFrame, messages: DataFrame) -> DataFrame:
+    """``day``, ``tag`` and ``count``: tag popularity of the store at the end of every day with messages.
+
+    A day's store holds what arrived up to then, applied by ``seq``; a message
+    that arrives later never changes it.  Only the ``tags`` field matters, so an
+    article has at most one state a day: the setting of ``tags`` with the
+    greatest ``seq`` so far.  Each new state takes away the mentions of the one
+    before and adds its own, and running totals of those changes give the counts.
+    """
+    tags = J.field("doc", "tags")
+    settings = (M.with_article_id(messages).where(F.col("id").isNotNull() & tags.isNotNull())
+                .select("id", TU.utc_date(F.col("arrived_at")).alias("day"), "seq", J.json_text(tags).alias("_tags"))
+                .groupBy("id", "day").agg(F.max("seq").alias("seq"), F.max_by("_tags", "seq").alias("_tags")))
+    settings = stored(settings.select("id", "day", "seq", F.lit(False).alias("kept"), TG.stored_tags(
+        F.concat(F.lit('{"tags":'), "_tags", F.lit("}"))).alias("tags")))
+    before = (store.join(settings.select("id").distinct(), "id", "left_semi")
+              .select("id", F.lit(None).cast("date").alias("day"), F.col("last_seq").alias("seq"), F.lit(True).alias("kept"),
+                      TG.stored_tags("payload").alias("tags")))
+    # A delivery that isn't newer than the stored document doesn't apply.
+    by_day = Window.partitionBy("id").orderBy(F.col("day").asc_nulls_first())
+    states = (settings.unionByName(before)
+              .withColumn("_now", F.max(F.struct("seq", "kept", "tags")).over(by_day)).withColumn("_old", F.lag("_now").over(by_day))
+              .where(F.col("day").isNotNull() & ~F.col("_now").eqNullSafe(F.col("_old"))))
+
+    def signed(state: str, sign: int):
+        return F.transform(F.coalesce(F.col(state)["tags"], TG.empty_tags()), lambda tag: F.struct(tag.alias("tag"), F.lit(sign).alias("n")))
+
+    changes = (states.select("day", F.explode_outer(F.concat(signed("_old", -1), signed("_now", 1))).alias("change"))
+               .select("day", "change.*").where(F.col("tag").isNotNull()).groupBy("day", "tag").agg(F.sum("n").alias("n"))
+               .where(F.col("n") != 0))
+    first = P.tag_popularity(store).select(F.lit(None).cast("date").alias("day"), "tag", F.col("count").alias("n"))
+    of_tag = Window.partitionBy("tag").orderBy(F.col("day").asc_nulls_first())
+    spans = (changes.unionByName(first).withColumn("count", F.sum("n").over(of_tag)).withColumn("_until", F.lead("day").over(of_tag))
+             .where(F.col("count") > 0))
+    days = message_days(messages).agg(F.collect_set("day")).scalar()  # one entry a day
+    inside = F.filter(F.col("_days"), lambda day: (F.col("day").isNull() | (day >= F.col("day")))
+                      & (F.col("_until").isNull() | (day < F.col("_until"))))
+    return spans.withColumn("_days", days).select(F.explode(inside).alias("day"), "tag", "count")

@@ -44,6 +44,20 @@ def assemble_snapshot(counts: DataFrame, articles: DataFrame, as_of=None) -> Dat
         tag_counts.alias("tag_counts"), F.size("_e").cast("long").alias("total_tags"))
 
 
+def daily_snapshots(counts: DataFrame, days: DataFrame) -> DataFrame:
+    """One tag_popularity snapshot for each of ``days`` from ``counts`` (day, tag, count).
+
+    Dated with the last millisecond of its UTC day.  A day without counts gets
+    an empty snapshot.
+    """
+    entries = counts.select("day", F.struct((-F.col("count")).alias("k"), "tag", "count").alias("e"))
+    every = entries.unionByName(days.select("day"), allowMissingColumns=True)
+    tag_counts = F.transform("_e", lambda e: F.struct(e["tag"].alias("tag"), e["count"].alias("count")))
+    return every.groupBy("day").agg(F.sort_array(F.collect_list("e")).alias("_e")).select(
+        F.timestamp_millis((F.unix_date("day") + 1).cast("bigint") * 86_400_000 - 1).alias("analysis_date"),
+        F.lit(POPULARITY).alias("analysis_type"), tag_counts.alias("tag_counts"), F.size("_e").cast("long").alias("total_tags"))
+
+
 def popularity_snapshot(store: DataFrame, as_of=None) -> DataFrame:
     return assemble_snapshot(P.tag_popularity(store), store, as_of)
 

@@ -335,6 +335,12 @@ def tag_mention_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.tag_mention_rollup(tb.stored_articles(spark, base_dir))
 
 
+def popularity_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Save and return the popularity snapshot of every past day of the article topic."""
+    return jobs.run_popularity_history(spark, work_dir(spark, "snapshots"), tb.article_messages(spark, base_dir),
+                                       tb.stored_articles(spark, base_dir))
+
+
 def popularity_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tag mentions per language of the article text, with declared and found counts of held-out articles."""
     return L.popularity_by_language(tb.market_articles(spark, base_dir))

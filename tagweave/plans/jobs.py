@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagweave.functions import jsonfields as J
+from tagweave.functions import timeutil as TU
 from tagweave.operators import board as B
 from tagweave.operators import history as H
 from tagweave.operators import ingest as I
@@ -243,6 +244,22 @@ def read_article_history(spark: SparkSession, root: str) -> DataFrame:
     return H.with_end(versions.read_all(spark, os.path.join(root, "states"), H.STATE))
 
 
+def run_popularity_history(spark: SparkSession, snapshot_dir: str, messages: DataFrame, initial_store: DataFrame) -> DataFrame:
+    """Save a popularity snapshot for every day of an article message log; return ``day``, ``tag``, ``count`` and ``rank``.
+
+    Snapshots of the same days are replaced in one commit.  Other days and other
+    analysis types stay.  The rows returned are those of the days in ``messages``.
+    """
+    days = stored(H.message_days(messages))
+    found = S.daily_snapshots(H.daily_popularity(initial_store, messages), days)
+    old = read_snapshots(spark, snapshot_dir)
+    replaced = F.col("analysis_type").eqNullSafe(S.POPULARITY) & (TU.utc_date(F.col("analysis_date")) == F.col("day"))
+    version = (versions.latest_version(spark, snapshot_dir) or 0) + 1
+    versions.write_version(old.join(days, replaced, "left_anti").unionByName(found.select(*old.columns)), snapshot_dir, version)
+    rows = S.snapshot_tag_counts(read_snapshots(spark, snapshot_dir)).withColumn("day", TU.utc_date(F.col("analysis_date")))
+    return rows.join(days, "day", "left_semi").select("day", "tag", "count", F.col("position").alias("rank"))
+
+
 def replace_snapshot(spark: SparkSession, snapshot_dir: str, store: DataFrame, as_of=None) -> bool:
     """Write a new tag_popularity snapshot into a snapshot table, if the store has articles.
 
