@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagweave.llm.texts import utf8
+from tagweave.llm.texts import unused, utf8
 from tagweave.session import stored
 
 WINDOW_WORDS = 10
@@ -217,18 +217,19 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, width: int = WIND
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = 1 + int(total) // block_bytes
     documents = documents.drop("n_words", "n_hit", "matches")
-    for number in range(n_blocks):
+    columns = unused(documents, *[f"_found{number}" for number in range(n_blocks)])
+    for number, column in enumerate(columns):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow()
         block = documents.sparkSession.sparkContext.broadcast(
             block_of(list(zip(own["item_id"].to_pylist(), utf8(own["text"].combine_chunks()), strict=True)), width))
-        documents = documents.withColumn(f"_found{number}", _found(block)(F.col("text")))
+        documents = documents.withColumn(column, _found(block)(F.col("text")))
         if n_blocks > 1:
             documents = stored(documents)  # a task holds one block at a time
-    every = [F.col(f"_found{number}") for number in range(n_blocks)]
+    every = [F.col(column) for column in columns]
     return (documents.withColumn("n_words", every[0]["n_words"])
             .withColumn("n_hit", _union_length(F.concat(*[each["ranges"] for each in every])))
             .withColumn("matches", F.concat(*[each["matches"] for each in every]))
-            .drop(*[f"_found{number}" for number in range(n_blocks)]))
+            .drop(*columns))
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:

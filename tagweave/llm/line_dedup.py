@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagweave.llm.texts import utf8
+from tagweave.llm.texts import unused, utf8
 from tagweave.session import stored
 
 MIN_CHARS = 40  # code points of a key; shorter lines are never dropped
@@ -74,10 +74,12 @@ def drop_common_lines(documents: DataFrame, min_chars: int = MIN_CHARS,
     lines = stored(documents.select("doc_id", F.explode(_hashes(min_chars)("text")).alias("line")))
     common = stored(lines.groupBy("line").agg(F.count(F.lit(1)).alias("holders"), F.max("doc_id").alias("keeper"))
                     .where(F.col("holders") >= min_documents).select("line", "keeper"))
+    documents = documents.drop("n_lines", "n_dropped")
+    holder, gone, left = unused(documents, "_id", "_dropped", "_left")
     dropped = (lines.join(common, "line").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
-               .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_dropped")))
-    result = (documents.drop("n_lines", "n_dropped")
-              .join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-              .withColumn("_left", _without(min_chars)("text", "_dropped")))
-    return (result.withColumn("text", F.col("_left.text"))
-            .select("*", "_left.n_lines", "_left.n_dropped").drop("_id", "_dropped", "_left"))
+               .groupBy(F.col("doc_id").alias(holder)).agg(F.collect_set("line").alias(gone)))
+    result = (documents.join(dropped, F.col("doc_id").eqNullSafe(F.col(holder)), "left")
+              .withColumn(left, _without(min_chars)("text", gone)))
+    return (result.withColumn("text", F.col(left)["text"])
+            .select("*", F.col(left)["n_lines"].alias("n_lines"), F.col(left)["n_dropped"].alias("n_dropped"))
+            .drop(holder, gone, left))

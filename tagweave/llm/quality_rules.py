@@ -18,10 +18,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagweave.llm.texts import labelled_sample, utf8
+from tagweave.llm.texts import labelled_sample, unused, utf8
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -98,8 +99,9 @@ def counts_of(text: Column | str) -> Column:
 
 def with_counts(documents: DataFrame) -> DataFrame:
     """``documents`` with one long column per count; columns of those names are replaced."""
-    return (documents.drop(*COUNTS, "_counts").withColumn("_counts", counts_of("text"))
-            .select("*", "_counts.*").drop("_counts"))
+    documents = documents.drop(*COUNTS)
+    [counts] = unused(documents, "_counts")
+    return documents.withColumn(counts, counts_of("text")).select("*", f"{counts}.*").drop(counts)
 
 
 def measures() -> dict[str, Column]:
@@ -204,7 +206,8 @@ def learn(table: dict[str, np.ndarray], poor: np.ndarray, min_precision: float =
         while len(rule) > 1 and worth(rule[:-1]) >= worth(rule):
             rule = rule[:-1]
         caught = left & _covered(rule, table, len(poor))
-        if not rule or not (poor & caught).any() or (poor & caught).sum() < min_precision * caught.sum():
+        tested = caught & pruning
+        if not rule or not (poor & tested).any() or (poor & tested).sum() < min_precision * tested.sum():
             break
         rules.append(rule)
         left &= ~caught
@@ -219,9 +222,10 @@ def train(documents: DataFrame, labels: DataFrame, max_rows: int = SAMPLE_ROWS)
     """
     names = measures()
     rows = (with_counts(labelled_sample(documents.select("doc_id", "text"), labels, "quality", max_rows))
-            .where(~base_failed())
-            .select(*(column.alias(name) for name, column in names.items()), (F.col("quality") == 0).alias("poor"))
-            .toArrow())
+            .select(*(column.alias(name) for name, column in names.items()), (F.col("quality") == 0).alias("poor"),
+                    base_failed().alias("failed")).toArrow())
+    # Filtered here: Spark would move the filter below the join and count the words of every document for it.
+    rows = rows.filter(pc.invert(rows["failed"]))
     return learn({name: rows[name].to_numpy() for name in names}, rows["poor"].to_numpy().astype(bool))
 
 

@@ -21,6 +21,7 @@ from re import _parser as regex_parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagweave.llm.texts import unused
 from tagweave.session import stored
 
 MOST_STRINGS = 64  # alternatives kept while deriving a query; beyond that a part asks for nothing
@@ -148,15 +149,15 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
     queries = {rule.kind: query for rule in rules if (query := trigram_query(rule.pattern))}
     trigrams = sorted({t for query in queries.values() for clause in query for together in clause for t in together})
     documents = documents.drop("secrets")
+    holder, held = unused(documents, "_id", "_kinds")
     text = F.coalesce(F.col("text"), F.lit(""))
     if trigrams:
-        likely = stored(candidates(build_index(documents, trigrams), queries)).withColumnRenamed("doc_id", "_id")
-        documents = documents.join(likely.withColumnRenamed("kinds", "_kinds"),
-                                   F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+        likely = stored(candidates(build_index(documents, trigrams), queries)).toDF(holder, held)
+        documents = documents.join(likely, F.col("doc_id").eqNullSafe(F.col(holder)), "left")
     none = F.array().cast("array<struct<start:int,rule:int,end:int,kind:string>>")
-    spans = [F.when(F.array_contains("_kinds", rule.kind), _spans(text, rule, number)).otherwise(none)
+    spans = [F.when(F.array_contains(held, rule.kind), _spans(text, rule, number)).otherwise(none)
              if rule.kind in queries else _spans(text, rule, number) for number, rule in enumerate(rules)]
-    return documents.withColumn("secrets", F.sort_array(F.concat(*spans))).drop("_id", "_kinds")
+    return documents.withColumn("secrets", F.sort_array(F.concat(*spans))).drop(holder, held)
 
 
 def redact(documents: DataFrame, mark: str = "[secret]", rules: tuple[Rule, ...] = RULES) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tagweave.llm.texts import utf8
+from tagweave.llm.texts import unused, utf8
 from tagweave.operators.graph import connected_components
 from tagweave.session import stored
 
@@ -234,10 +234,13 @@ def keep_one_per_group(documents: DataFrame, width: int = SHINGLE_WORDS,
     same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_hash") == F.col("_kept_hash"))
     repeated = stored(prints.join(kept, same, "left_semi").groupBy("doc_id", "_hash").agg(F.count(F.lit(1)).alias("rows"))
                       .where(F.col("rows") > 1).select(F.col("doc_id").alias("_kept_id"), F.col("_hash").alias("_kept_hash")))
-    rows = documents.withColumn("_hash", row_hash)
+    own_hash, kept_id, kept_hash = unused(documents, "_hash", "_kept_id", "_kept_hash")
+    rows = documents.withColumn(own_hash, row_hash)
+    kept, repeated = kept.toDF(kept_id, kept_hash), repeated.toDF(kept_id, kept_hash)
+    same = F.col("doc_id").eqNullSafe(F.col(kept_id)) & (F.col(own_hash) == F.col(kept_hash))
     if repeated.isEmpty():
-        return rows.join(kept, same, "left_semi").drop("_hash")
-    single = kept.join(repeated, kept["_kept_id"].eqNullSafe(repeated["_kept_id"])
-                       & (kept["_kept_hash"] == repeated["_kept_hash"]), "left_anti")
-    once = rows.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "_hash"])
-    return rows.join(single, same, "left_semi").unionByName(once).drop("_hash")
+        return rows.join(kept, same, "left_semi").drop(own_hash)
+    single = kept.join(repeated, kept[kept_id].eqNullSafe(repeated[kept_id])
+                       & (kept[kept_hash] == repeated[kept_hash]), "left_anti")
+    once = rows.join(repeated, same, "left_semi").dropDuplicates(["doc_id", own_hash])
+    return rows.join(single, same, "left_semi").unionByName(once).drop(own_hash)

@@ -22,6 +22,17 @@ def utf8(column: pa.Array) -> Iterator[bytes]:
             yield text or b""
 
 
+def unused(rows: DataFrame, *names: str) -> list[str]:
+    """Each of ``names``, with underscores put before it until no column of ``rows`` is called so."""
+    taken, free = {column.lower() for column in rows.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name = "_" + name
+        taken.add(name.lower())
+        free.append(name)
+    return free
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """About ``max_rows`` of the documents that ``labels`` marks, with the ``label`` column.
 

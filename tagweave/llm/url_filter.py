@@ -8,9 +8,8 @@ interval that begins is pushed on a stack, one that ends is popped, and a URL
 takes the rule on top, which is the longest.  The stack has a column per depth.
 
 A URL is looked up under its own host and each parent domain that rules can
-name.  Rules are copied to ``spread`` parts of each host, so one host or domain
-with most of the URLs is swept by many tasks.  Everything runs as Spark
-expressions.
+name.  A domain with very many URLs is cut into parts with a copy of its rules
+each, so that many tasks sweep it.  Everything runs as Spark expressions.
 """
 
 from __future__ import annotations
@@ -20,6 +19,8 @@ from pyspark.sql import functions as F
 
 from tagweave.session import stored
 
+PART_URLS = 1_000_000  # URLs of one domain that one task sweeps, about
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -57,7 +58,7 @@ _RULE = "struct<length:int,host_length:int,rule:string,verdict:string>"
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_column: str = "page_id",
-               spread: int | None = None) -> DataFrame:
+               part_urls: int = PART_URLS) -> DataFrame:
     """``id_column``, ``host``, ``path``, ``rule`` and ``verdict`` of every page's ``url``.
 
     ``rules`` has ``host``, ``path`` and ``verdict``; of the rules that fit, the
@@ -65,9 +66,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
     given twice takes the greater verdict, so ``block`` wins over ``allow``.
     Pages that no rule fits get a null ``rule`` and the ``default`` verdict.  A
     URL without ``://`` has an empty host and path.  Repeated rows stay.
-    ``spread`` is the session's number of shuffle partitions unless given.
+    A domain with more than ``part_urls`` URLs is swept in parts.
     """
-    spread = spread or int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     intervals = stored(_intervals(rules))
     sweep = Window.partitionBy("domain").orderBy("at", F.desc("step"))
     deepest, most_labels = (intervals.withColumn("depth", F.sum("step").over(sweep))
@@ -77,13 +77,19 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
     labels = _reversed_labels(F.col("host"))
     domains = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most_labels or 1))),
                           lambda n: F.array_join(F.slice(labels, F.lit(1), n), "."))
+    # At most one row for every ``part_urls`` lookups.
+    crowded = stored(urls.select(F.explode(domains).alias("domain")).groupBy("domain").agg(F.count(F.lit(1)).alias("urls"))
+                     .where(F.col("urls") > part_urls).select("domain", F.ceil(F.col("urls") / part_urls).cast("int").alias("parts")))
+    parts = F.coalesce("parts", F.lit(1))
     asked = (urls.withColumn("_domains", domains)
              .select("*", F.size("_domains").alias("_asked"), F.explode("_domains").alias("domain")).drop("_domains")
-             .select("domain", F.pmod(F.xxhash64("_id", "path"), F.lit(spread)).cast("int").alias("part"),
+             .join(crowded, "domain", "left")
+             .select("domain", F.pmod(F.xxhash64("_id", "path"), parts).cast("int").alias("part"),
                      F.col("path").cast("binary").alias("at"), F.lit(0).alias("step"), F.lit(None).cast(_RULE).alias("_rule"),
                      F.struct("_id", "host", "path", "_asked").alias("_url")))
-    ends = intervals.select("domain", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("part"), "at", "step",
-                            F.col("rule").alias("_rule"), F.lit(None).cast(asked.schema["_url"].dataType).alias("_url"))
+    ends = intervals.join(crowded, "domain", "left").select(
+        "domain", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), "at", "step", F.col("rule").alias("_rule"),
+        F.lit(None).cast(asked.schema["_url"].dataType).alias("_url"))
 
     # A rule that begins where a URL lies comes first; inner intervals end before outer ones.
     sweep = Window.partitionBy("domain", "part").orderBy("at", F.desc("step")).rowsBetween(

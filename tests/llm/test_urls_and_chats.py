@@ -14,7 +14,8 @@ RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.
          ("net", "/fr/", "block"), ("net", "/fr/", "allow"), (None, "/", "block")]
 
 
-def test_url_rules(spark):
+@pytest.mark.parametrize("part_urls", [7, 1_000_000])
+def test_url_rules(spark, part_urls):
     pick = random.Random(4)
     urls = [None, "", "no scheme/en/", "http://", "http://com/", "http://com,example/en/", "http://WWW.Example.COM/en/x?y://z/#q", "a://b\n.net/fr/\nx",
             "http://example.com/en/news/older", "http://xexample.com/en/", "http://example.com", "http://a.b.c.d.net/fr/"]
@@ -32,7 +33,7 @@ def test_url_rules(spark):
         return host, path, best[1], best[2]
 
     result = url_filter.judge_urls(spark.createDataFrame(pages, "page_id bigint, url string"),
-                                   spark.createDataFrame(RULES, "host string, path string, verdict string"), "default", spread=3)
+                                   spark.createDataFrame(RULES, "host string, path string, verdict string"), "default", part_urls=part_urls)
     assert sorted(map(str, result.collect())) == sorted(
         f"Row(page_id={i}, host={h!r}, path={p!r}, rule={r!r}, verdict={v!r})" for i, u in pages for h, p, r, v in [expected(u)])
     empty = url_filter.judge_urls(result.selectExpr("page_id", "host url"), spark.createDataFrame(
