@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import duckdb
 
@@ -54,3 +56,24 @@ def differences(left: Counter, right: Counter, limit: int = 5):
     only_left = list((left - right).elements())[:limit]
     only_right = list((right - left).elements())[:limit]
     return only_left, only_right
+
+
+@contextmanager
+def shuffled_files(spark) -> Iterator[dict[str, int]]:
+    """Sizes of the shuffle and spill files that Spark writes inside the block, filled in at its end.
+
+    No table is broadcast meanwhile, as if all were too large for it.
+    """
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def files():
+        return {os.path.join(top, name): os.path.getsize(os.path.join(top, name))
+                for folder in folders for top, _, names in os.walk(folder) for name in names}
+
+    before, written, limit = files(), {}, spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        yield written
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    written.update({path: size for path, size in files().items() if path not in before})

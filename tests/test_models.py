@@ -8,6 +8,8 @@ import math
 import random
 from collections import Counter
 
+import pytest
+
 from tagweave.functions import tags as TG
 from tagweave.operators import approx as AX
 from tagweave.operators import forecast as FC
@@ -15,6 +17,7 @@ from tagweave.operators import messages as M
 from tagweave.operators import popularity as P
 from tagweave.operators import suggest as SG
 from tagweave.sources import tables
+from tests.compare import shuffled_files
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 1, tzinfo=UTC)
@@ -59,6 +62,42 @@ def test_a_rare_tag_is_suggested_by_its_word(spark):
     assert {s.rank: s.tag for s in suggestions}[1] == "pottery" and len(suggestions) == 3
 
 
+def _wordy_store(spark, tagged=800, untagged=200):
+    """Made-up articles: each has half of 100 words, and tagged ones 40 of 200 tags, all at random."""
+    rng = random.Random(5)
+    docs = [{"title": " ".join(f"word{i}" for i in rng.sample(range(100), 50)),
+             "tags": ",".join(f"tag{i}" for i in rng.sample(range(200), 40)) if at < tagged else ""} for at in range(tagged + untagged)]
+    return spark.createDataFrame([(i, 0, T0, json.dumps({"id": i, **doc})) for i, doc in enumerate(docs)], tables.STORED_ARTICLES)
+
+
+def test_evaluation_does_not_shuffle_scores_of_single_words(spark):
+    store = _wordy_store(spark)
+    with shuffled_files(spark) as written:
+        assert SG.held_out_evaluation(store).first().articles > 100
+    assert 0 < sum(written.values()) < 5_000_000
+
+
+@pytest.mark.parametrize("pairs", [60, 10 ** 6])
+def test_suggestions_match_plain_scores(spark, monkeypatch, pairs):
+    monkeypatch.setattr(SG, "BLOCK_PAIRS", pairs)
+    store = _planted_store(spark, 150)
+    train, untagged = SG.training_pairs(store)
+    texts = [(set(r.words), set(r.tags)) for r in train.collect()]
+    share = {t: n / len(texts) for t, n in Counter(t for _, tags in texts for t in tags).items()}
+    expected = {}
+    for article in untagged.collect():
+        score = dict(share)
+        for word in article.words:
+            holders = [tags for words, tags in texts if word in words]
+            for tag, both in Counter(t for tags in holders for t in tags).items():
+                excess = both - len(holders) * share[tag]
+                if excess > 0:
+                    score[tag] += excess / len(holders) * excess ** 2 / (excess ** 2 + SG.HALF_WEIGHT ** 2 * both)
+        for rank, (tag, value) in enumerate(sorted(score.items(), key=lambda e: (-round(e[1], 12), e[0]))[:3], 1):
+            expected[article.id, rank] = (tag, pytest.approx(value))
+    assert {(r.id, r.rank): (r.tag, r.score) for r in SG.suggest(SG.fit(train), untagged).collect()} == expected
+
+
 def test_suggestions_on_real_articles(spark, sf001):
     store = tables.stored_articles(spark, sf001)
     result = SG.held_out_evaluation(store).first()
