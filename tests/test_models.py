@@ -77,6 +77,13 @@ def test_evaluation_does_not_shuffle_scores_of_single_words(spark):
     assert 0 < sum(written.values()) < 5_000_000
 
 
+def test_suggestions_do_not_shuffle_scores_of_single_words(spark):
+    store = _wordy_store(spark)
+    with shuffled_files(spark) as written:
+        assert SG.tag_suggestion(store).count() == 600
+    assert 0 < sum(written.values()) < 5_000_000
+
+
 @pytest.mark.parametrize("pairs", [60, 10 ** 6])
 def test_suggestions_match_plain_scores(spark, monkeypatch, pairs):
     monkeypatch.setattr(SG, "BLOCK_PAIRS", pairs)
