@@ -20,6 +20,7 @@ from tagweave.operators import store as ST
 from tagweave.operators import tagsets as TS
 from tagweave.plans import jobs
 from tagweave.sources import tables
+from tests.compare import shuffled_files
 from tests.test_bruteforce_store_board import _int_id, _strict_object
 
 
@@ -74,6 +75,18 @@ def test_states_do_not_depend_on_blocks(spark, base):
     assert whole == cut and whole
 
 
+def test_states_of_deliveries_far_apart_shuffle_each_delivery_once(spark):
+    # Made-up articles: ten deliveries each, as far apart as in a very long log; one field changes every time.
+    rows = [(at * 250_000 + article, dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc),
+             json.dumps({"id": article, "n": at, **{f"field{i}": f"{article * 7919 * i:040x}" for i in range(15)}}))
+            for article in range(300) for at in range(10)]
+    messages = spark.createDataFrame(rows, tables.ARTICLE_MESSAGES)
+    with shuffled_files(spark) as written:
+        states = H.new_states(spark.createDataFrame([], tables.STORED_ARTICLES), messages).collect()
+    assert {(r.id, r.valid_from): json.loads(r.payload) for r in states} == {(json.loads(v)["id"], seq): json.loads(v) for seq, _, v in rows}
+    assert 0 < sum(written.values()) < sum(len(value) for _, _, value in rows)
+
+
 def test_mention_changes(spark, base):
     store, messages = tables.stored_articles(spark, base), tables.article_messages(spark, base)
     before, after = ({r.id: Counter(r.tags) for r in P.stored_tags(side).collect()}
