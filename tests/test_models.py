@@ -84,6 +84,26 @@ def test_suggestions_do_not_shuffle_scores_of_single_words(spark):
     assert 0 < sum(written.values()) < 5_000_000
 
 
+def test_suggestions_shuffle_a_few_times_the_texts_at_most(spark):
+    # Made-up articles: 10 to 20 of 2,000 words and up to 3 of 500 tags each, at random.
+    rng = random.Random(11)
+    docs = [{"title": " ".join(f"word{i}" for i in rng.sample(range(2000), rng.randint(10, 20))),
+             "tags": ",".join(f"tag{i}" for i in rng.sample(range(500), at % 4))} for at in range(12_000)]
+    store = spark.createDataFrame([(i, 0, T0, json.dumps({"id": i, **doc})) for i, doc in enumerate(docs)], tables.STORED_ARTICLES)
+    with shuffled_files(spark) as written:
+        assert SG.tag_suggestion(store).count() == 9000
+    assert 0 < sum(written.values()) < 4 * sum(len(doc["title"]) for doc in docs)
+
+
+def test_articles_of_one_id_share_their_words_and_tags(spark):
+    # Made-up articles: two rows of id 1, one without tags, and a row without an id.
+    rows = [(1, {"title": "kiln", "tags": "pottery"}), (1, {"title": "clay"}), (2, {"title": "oven", "tags": "baking"}), (None, {"title": "lost", "tags": "x"})]
+    store = spark.createDataFrame([(i, 0, T0, json.dumps(doc)) for i, doc in rows], tables.STORED_ARTICLES)
+    train, untagged = SG.training_pairs(store)
+    assert sorted((r.id, *r.words, *r.tags) for r in train.collect()) == [(1, "clay", "pottery"), (1, "kiln", "pottery"), (2, "oven", "baking")]
+    assert sorted((r.id, *r.words) for r in untagged.collect()) == [(1, "clay"), (1, "kiln")]
+
+
 @pytest.mark.parametrize("pairs", [60, 10 ** 6])
 def test_suggestions_match_plain_scores(spark, monkeypatch, pairs):
     monkeypatch.setattr(SG, "BLOCK_PAIRS", pairs)
